@@ -13,6 +13,7 @@ from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.operators.documents import mutations
 from alertflow.operators.fold import ordered_mutations
 from alertflow.operators.validation import validate
+from alertflow.session import materialize
 from alertflow.sources.files import routed_lines
 from alertflow.sources.tables import FeedTables, load_feed_tables
 
@@ -22,8 +23,12 @@ def tables(spark: SparkSession, base_dir: str) -> FeedTables:
 
 
 def validated_lines(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every line of every routed object, once, with its parsed document and verdict."""
-    return validate(routed_lines(t.objects, t.lines, cfg))
+    """Every line of every routed object, once, with its parsed document and verdict.
+
+    Parsing and checking is the costliest step and most plans use its result
+    more than once, so it is computed once and checkpointed.
+    """
+    return materialize(validate(routed_lines(t.objects, t.lines, cfg)))
 
 
 def all_mutations(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -47,4 +52,5 @@ def object_order(muts: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
 
 
 def keyed_mutations(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    return object_order(all_mutations(t, cfg), cfg)
+    """Keyed mutations in landing order, checkpointed: the fold reads them in several branches."""
+    return materialize(object_order(all_mutations(t, cfg), cfg))

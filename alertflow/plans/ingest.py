@@ -161,3 +161,50 @@ def quarantine_null_keys(spark: SparkSession, base_dir: str, cfg: JobConfig = DE
 def alert_messages(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """object_uri, line_no, entity_pos, value: one outbound JSON message per mutation."""
     return wrap_messages(all_mutations(spark, base_dir, cfg)).select("object_uri", "line_no", "entity_pos", "value")
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# The same notice-level results stated in DuckDB SQL over the input tables, used by the
+# tests as an independent statement of what these plans return.
+
+DECODED_NOTICES_SQL = """
+SELECT notice_id, publish_time, event_type, data,
+       CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
+                 AND json_type(data, '$.bucket') = 'VARCHAR' AND json_type(data, '$.name') = 'VARCHAR'
+            THEN 'gs://' || (data ->> '$.bucket') || '/' || (data ->> '$.name') END AS path
+FROM landing_notices
+"""
+
+ROUTE_BY_FILE_NAME_SQL = """
+CASE WHEN strpos(regexp_extract(path, '[^/]*$'), 'CM_UPDATES_EVENTS-EVENT') > 0 THEN 'arrival'
+     WHEN strpos(regexp_extract(path, '[^/]*$'), 'CM_UPDATES_EVENTS-STATUS') > 0 THEN 'status'
+     ELSE 'unmatched' END
+"""
+
+NOTIFICATION_PATHS_SQL = f"""
+WITH decoded AS ({DECODED_NOTICES_SQL})
+SELECT notice_id, publish_time, path FROM decoded WHERE path IS NOT NULL
+"""
+
+ROUTE_FILES_SQL = f"""
+WITH decoded AS ({DECODED_NOTICES_SQL})
+SELECT notice_id, path, {ROUTE_BY_FILE_NAME_SQL} AS feed FROM decoded WHERE path IS NOT NULL
+"""
+
+UNMATCHED_FILE_ERRORS_SQL = f"""
+WITH routed AS ({ROUTE_FILES_SQL})
+SELECT path AS input_file_name, 'alert_current_state' AS target_table_name,
+       'FILE NAME NOT MATCHING PATTERN' AS error_message, 'FILE NAME NOT MATCHING PATTERN' AS event_data,
+       'file' AS contract
+FROM routed WHERE feed = 'unmatched'
+"""
+
+NOTIFIED_LINES_SQL = f"""
+WITH routed AS ({ROUTE_FILES_SQL})
+SELECT r.notice_id, r.path, r.feed, l.line_no,
+       CASE WHEN ends_with(l.line, chr(13)) THEN left(l.line, length(l.line) - 1) ELSE l.line END AS line
+FROM routed r
+JOIN landed_objects o ON o.object_uri = r.path
+JOIN landed_lines l ON l.object_uri = r.path
+WHERE r.feed <> 'unmatched'
+"""

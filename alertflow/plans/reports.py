@@ -555,3 +555,32 @@ def reopened_cases(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_
         F.max_by("alert_operational_state", order).alias("current_state"),
     )
     return per_key.where(F.col("reopens") > 0)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+
+_NOTICE_PATHS_SQL = """
+SELECT notice_id, publish_time, event_type,
+       CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
+                 AND json_type(data, '$.bucket') = 'VARCHAR' AND json_type(data, '$.name') = 'VARCHAR'
+            THEN 'gs://' || (data ->> '$.bucket') || '/' || (data ->> '$.name') END AS path
+FROM landing_notices
+"""
+
+NOTICE_LATENCY_SQL = f"""
+WITH p AS ({_NOTICE_PATHS_SQL}),
+per_path AS (SELECT path, count(*) AS notices, min(publish_time) AS first_publish FROM p
+             WHERE path IS NOT NULL GROUP BY path)
+SELECT o.object_uri, coalesce(pp.notices, 0) AS notices, pp.first_publish,
+       epoch_ms(pp.first_publish) - epoch_ms(o.created_at) AS latency_ms,
+       coalesce(pp.notices, 0) > 0 AS notified
+FROM landed_objects o LEFT JOIN per_path pp ON pp.path = o.object_uri
+"""
+
+REPEATED_FILE_NOTICES_SQL = f"""
+WITH p AS ({_NOTICE_PATHS_SQL})
+SELECT path, count(*) AS notice_rows, count(DISTINCT notice_id) AS distinct_notices,
+       list_sort(list(DISTINCT event_type) FILTER (WHERE event_type IS NOT NULL)) AS event_types,
+       min(publish_time) AS first_publish, max(publish_time) AS last_publish
+FROM p WHERE path IS NOT NULL GROUP BY path HAVING count(*) >= 2
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "alertflow") -> SparkSession:
@@ -30,3 +30,26 @@ def shared_work_dir(spark: SparkSession) -> str:
     if not path:
         raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
     return path.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the session's ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = shared_work_dir(spark)
+    sc.setCheckpointDir(path)
+    return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where one intermediate result feeds several branches of a plan
+    (validated lines, ordered mutations), so the expensive parse is not
+    repeated per branch and a lost executor does not force a recompute from
+    the raw files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
