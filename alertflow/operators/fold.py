@@ -73,7 +73,8 @@ def _fold_input(state: DataFrame, muts: DataFrame, write_time: Column) -> DataFr
         F.lit("seed").alias("kind"),
         *[F.lit(None).cast(muts.schema[c].dataType).alias(c) for c in ROW_REF],
         F.struct(F.lit(0).alias("tier"), F.lit(None).cast(chunk_type).alias("c")).alias("chunk"),
-        F.lit(None).cast(pos_type).alias("pos"),
+        # A non-null position (with null fields) so ordered aggregates do not skip the stored row.
+        F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in pos_type.fields]).alias("pos"),
     )
     applied = muts.select(
         *[c for c in STATE_COLUMNS if c != "updatedtimestamp"],
