@@ -26,7 +26,7 @@ def shared_work_dir(spark: SparkSession) -> str:
     It must be on storage every executor can reach; no machine-local default
     is assumed.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
     return path.rstrip("/")
@@ -53,3 +53,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def default_checkpoint_dir(spark: SparkSession, path: str) -> str:
+    """Use ``path`` as the checkpoint folder only when the session names none (local runs and tests)."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(path)
+    return shared_work_dir(spark)

@@ -74,7 +74,7 @@ def scan_notified_lines(paths: DataFrame, objects: DataFrame, lines: DataFrame)
     existing = objects.select(F.col("object_uri").alias("path"))
     routed = paths.where(F.col("feed") != "unmatched").join(existing, "path", "left_semi")
     return routed.join(
-        lines.select(F.col("object_uri").alias("path"), "line_no", "line"), "path"
+        spread(lines).select(F.col("object_uri").alias("path"), "line_no", "line"), "path"
     ).withColumn("text", strip_one_cr(F.col("line")))
 
 

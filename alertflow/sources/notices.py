@@ -70,9 +70,13 @@ def routed_paths(notices: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFra
 
 def quarantine_notices(notices: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """One error record per notice whose body does not qualify."""
+    return notice_errors(decode_notices(notices, cfg), cfg)
+
+
+def notice_errors(decoded: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Error records for already decoded notices whose body does not qualify."""
     return (
-        decode_notices(notices, cfg)
-        .where(F.col("notice_error").isNotNull())
+        decoded.where(F.col("notice_error").isNotNull())
         .select(
             F.lit(None).cast("string").alias("input_file_name"),
             F.lit(cfg.state_table_name).alias("target_table_name"),

@@ -76,13 +76,14 @@ class AlertJob:
         try:
             paths = decoded.where(F.col("path").isNotNull())
             errors = [
-                N.quarantine_notices(notices, cfg),
+                N.notice_errors(decoded, cfg),
                 S.quarantine_files(paths, cfg),
                 S.quarantine_missing_files(paths, self.objects, cfg),
             ]
             lines = S.scan_notified_lines(paths, self.objects, self.lines).withColumnRenamed("path", "object_uri")
             validated = validate(lines).persist(StorageLevel.MEMORY_AND_DISK)
             try:
+                errors.append(quarantine_records(validated, cfg))
                 self._emit(validated, errors, batch_id)
             finally:
                 validated.unpersist()
@@ -91,8 +92,17 @@ class AlertJob:
 
     def _emit(self, validated: DataFrame, errors: list[DataFrame], batch_id: int) -> None:
         cfg = self.cfg
-        muts = mutations(validated, cfg, keep=["notice_id", "publish_time", "text", "feed"])
-        errors.append(quarantine_records(validated, cfg))
+        # Read by the error, message and state sinks, and twice inside the fold.
+        muts = mutations(validated, cfg, keep=["notice_id", "publish_time", "text", "feed"]).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        try:
+            self._emit_mutations(muts, errors, batch_id)
+        finally:
+            muts.unpersist()
+
+    def _emit_mutations(self, muts: DataFrame, errors: list[DataFrame], batch_id: int) -> None:
+        cfg = self.cfg
         errors.append(
             muts.where(F.col(KEY).isNull()).select(
                 F.col("object_uri").alias("input_file_name"),

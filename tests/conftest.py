@@ -26,10 +26,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="alertflow-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    from alertflow.session import default_checkpoint_dir
+
+    default_checkpoint_dir(session, tempfile.mkdtemp(prefix="alertflow-tests-"))
     yield session
 
 
@@ -52,5 +51,6 @@ def sf0001(data_root) -> str:
 @pytest.fixture()
 def scratch(spark) -> str:
     """A fresh folder under the session's shared scratch folder."""
-    base = spark.conf.get("spark.checkpoint.dir")
-    return tempfile.mkdtemp(prefix="case-", dir=base)
+    from alertflow.session import shared_work_dir
+
+    return f"{shared_work_dir(spark)}/case-{os.getpid()}-{id(object())}"
