@@ -467,15 +467,22 @@ def sampled_line_audit(
 ) -> DataFrame:
     """Up to ``k`` distinct lines drawn uniformly at random from every routed file; a seed fixes the draw.
 
-    Each line gets a pseudo-random score from a hash of its position and the
-    seed; the ``k`` lowest per file are kept (a per-file top-k, so one task
-    sees one file).
+    Each line gets a pseudo-random score from a hash of the seed and its
+    position, and the ``k`` lowest scores per file are kept.  That top-k runs in
+    two exact levels: the ``k`` lowest per slice of ``cfg.chunk_lines`` lines,
+    then the ``k`` lowest of those candidates per file, so even a file holding a
+    large share of all lines is ranked by many tasks.
     """
     t = tables(spark, base_dir)
     lines = t.lines.join(FS.routed_objects(t.objects, cfg).select("object_uri"), "object_uri", "left_semi")
-    score = F.xxhash64(F.lit(seed), F.col("object_uri"), F.col("line_no"))
-    ranked = lines.withColumn("r", F.row_number().over(Window.partitionBy("object_uri").orderBy(score, "line_no")))
-    return ranked.where(F.col("r") <= k).select("object_uri", "line_no", "line")
+    scored = lines.withColumn("score", F.xxhash64(F.lit(seed), F.col("object_uri"), F.col("line_no"))).withColumn(
+        "slice", F.floor(F.col("line_no") / F.lit(cfg.chunk_lines))
+    )
+    in_slice = Window.partitionBy("object_uri", "slice").orderBy("score", "line_no")
+    candidates = scored.withColumn("r", F.row_number().over(in_slice)).where(F.col("r") <= k)
+    in_file = Window.partitionBy("object_uri").orderBy("score", "line_no")
+    chosen = candidates.withColumn("r", F.row_number().over(in_file)).where(F.col("r") <= k)
+    return chosen.select("object_uri", "line_no", "line")
 
 
 # ---- from notices -------------------------------------------------------------------------

@@ -64,3 +64,26 @@ def test_scores_every_undecided_entity(spark, sf001):
     feats = model.entity_features(spark, sf001)
     assert scored.count() == feats.where(F.col("label").isNull()).count()
     assert scored.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
+
+
+def test_audit_sample_is_real_distinct_and_repeatable(spark, sf001):
+    from alertflow.config import JobConfig
+    from alertflow.plans import reports
+
+    small_slices = JobConfig(chunk_lines=7)
+    a = reports.sampled_line_audit(spark, sf001, k=5, seed=1, cfg=small_slices).collect()
+    b = reports.sampled_line_audit(spark, sf001, k=5, seed=1, cfg=small_slices).collect()
+    assert sorted(a) == sorted(b)
+    lines = {(r.object_uri, r.line_no): r.line for r in spark.read.parquet(f"{sf001}/landed_lines.parquet").collect()}
+    per_file = {}
+    for r in a:
+        assert lines[(r.object_uri, r.line_no)] == r.line
+        per_file.setdefault(r.object_uri, set()).add(r.line_no)
+    counts = {}
+    for uri, _ in lines:
+        counts[uri] = counts.get(uri, 0) + 1
+    for uri, chosen in per_file.items():
+        assert len(chosen) == min(5, counts[uri])
+    # The two-level ranking picks exactly what one ranking per file picks.
+    whole = reports.sampled_line_audit(spark, sf001, k=5, seed=1).collect()
+    assert sorted(whole) == sorted(a)
