@@ -163,7 +163,7 @@ def alert_messages(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_
     return wrap_messages(all_mutations(spark, base_dir, cfg)).select("object_uri", "line_no", "entity_pos", "value")
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- the same results in DuckDB SQL--------------------------------------------------------
 # The same notice-level results stated in DuckDB SQL over the input tables, used by the
 # tests as an independent statement of what these plans return.
 

@@ -254,7 +254,7 @@ def decision_sla_stream(spark: SparkSession, base_dir: str, hours: int = 24, cfg
 
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- the same results in DuckDB SQL--------------------------------------------------------
 
 DELIVERED_NOTICES_SQL = """
 SELECT notice_id, publish_time, event_type, data FROM landing_notices

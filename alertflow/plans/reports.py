@@ -564,7 +564,7 @@ def reopened_cases(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_
     return per_key.where(F.col("reopens") > 0)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------------
+# ---- the same results in DuckDB SQL--------------------------------------------------------
 
 _NOTICE_PATHS_SQL = """
 SELECT notice_id, publish_time, event_type,

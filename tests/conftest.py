@@ -54,3 +54,36 @@ def scratch(spark) -> str:
     from alertflow.session import shared_work_dir
 
     return f"{shared_work_dir(spark)}/case-{os.getpid()}-{id(object())}"
+
+
+def _records(path: str, name: str) -> list[dict]:
+    import math
+
+    import pandas as pd
+
+    df = pd.read_parquet(f"{path}/{name}.parquet")
+    return [
+        {k: (None if (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v) for k, v in r.items()}
+        for r in df.to_dict("records")
+    ]
+
+
+@pytest.fixture(scope="session")
+def model(sf001):
+    """The feed at sf0.01 folded one mutation at a time by the Python model."""
+    import pandas as pd
+
+    from tests import brute_force as bf
+
+    objects = _records(sf001, "landed_objects")
+    lines = _records(sf001, "landed_lines")
+    initial = {}
+    for r in _records(sf001, "alert_state"):
+        initial[r[bf.KEY]] = {c: r[c] for c in bf.STATE_VALUES}
+        for c in ("alert_create_timestamp", "alert_update_timestamp"):
+            v = initial[r[bf.KEY]][c]
+            initial[r[bf.KEY]][c] = None if v is None or pd.isna(v) else int(v)
+    muts = bf.batch_mutations(objects, lines)
+    keyed = [m for m in muts if m[bf.KEY] is not None]
+    final, verdicts = bf.fold(initial, keyed)
+    return {"objects": objects, "lines": lines, "muts": muts, "keyed": keyed, "final": final, "verdicts": verdicts}

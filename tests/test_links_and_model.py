@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from alertflow.plans import links, model
-from tests.test_against_model import model as feed_model  # noqa: F401  (module fixture)
 
 
-def test_groups_match_union_find(spark, sf001, feed_model):
+def test_groups_match_union_find(spark, sf001, model):
     parent = {}
 
     def find(x):
@@ -24,7 +23,7 @@ def test_groups_match_union_find(spark, sf001, feed_model):
             parent[max(ra, rb)] = min(ra, rb)
 
     hubs = {}
-    for m in feed_model["keyed"]:
+    for m in model["keyed"]:
         key = m["alert_entity_value"]
         find(key)
         if m["kind"] != "arrival":
