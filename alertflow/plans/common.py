@@ -22,18 +22,21 @@ def tables(spark: SparkSession, base_dir: str) -> FeedTables:
     return load_feed_tables(spark, base_dir)
 
 
-def validated_lines(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
+def validated_lines(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG, reuse: bool = False) -> DataFrame:
     """Every line of every routed object, once, with its parsed document and verdict.
 
-    Parsing and checking is the costliest step and most plans use its result
-    more than once, so it is computed once and checkpointed.
+    Parsing and checking is the costliest step.  A plan that reads the result
+    in more than one branch passes ``reuse=True`` so it is computed once and
+    checkpointed; a plan that reads it once streams it straight through.
     """
-    return materialize(validate(routed_lines(t.objects, t.lines, cfg)))
+    validated = validate(routed_lines(t.objects, t.lines, cfg))
+    return materialize(validated) if reuse else validated
 
 
-def all_mutations(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All mutations (null keys included), with the object's ``created_at``."""
-    return mutations(validated_lines(t, cfg), cfg, keep=["created_at"])
+def all_mutations(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG, reuse: bool = False) -> DataFrame:
+    """All mutations (null keys included), with the object's ``created_at``; checkpointed with ``reuse``."""
+    muts = mutations(validated_lines(t, cfg), cfg, keep=["created_at"])
+    return materialize(muts) if reuse else muts
 
 
 def object_order(muts: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -30,8 +30,8 @@ def _current(spark: SparkSession, base_dir: str, cfg: JobConfig) -> DataFrame:
     return S.alert_current_state(spark, base_dir, cfg)
 
 
-def _muts(spark: SparkSession, base_dir: str, cfg: JobConfig) -> DataFrame:
-    return all_mutations(tables(spark, base_dir), cfg)
+def _muts(spark: SparkSession, base_dir: str, cfg: JobConfig, reuse: bool = False) -> DataFrame:
+    return all_mutations(tables(spark, base_dir), cfg, reuse)
 
 
 # ---- from the current state ---------------------------------------------------------------
@@ -174,7 +174,10 @@ def _first_after(muts: DataFrame, created: DataFrame, cond: Column, cols: list[s
 
 def time_to_decision(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per alert: creation time, first fraud decision at or after it, its state and the latency."""
-    muts = _muts(spark, base_dir, cfg)
+    return _time_to_decision(_muts(spark, base_dir, cfg, reuse=True))
+
+
+def _time_to_decision(muts: DataFrame) -> DataFrame:
     out = _first_after(muts, _created(muts), F.col("kind") == "fraud", ["alert_update_timestamp", "alert_fraud_state"])
     return out.select(
         KEY,
@@ -188,7 +191,7 @@ def time_to_decision(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAUL
 
 def time_to_close(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per alert: creation time, first close of its case at or after it, and the latency."""
-    muts = _muts(spark, base_dir, cfg)
+    muts = _muts(spark, base_dir, cfg, reuse=True)
     cond = (F.col("kind") == "operational") & (F.col("alert_operational_state") == "closed")
     out = _first_after(muts, _created(muts), cond, ["alert_update_timestamp"])
     return out.select(
@@ -302,8 +305,8 @@ def approx_distinct_customers(spark: SparkSession, base_dir: str, cfg: JobConfig
 
 def approx_latency_quantiles(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approximate p50, p90 and p99 of time to first fraud decision, per channel of the first arrival."""
-    muts = _muts(spark, base_dir, cfg)
-    ttd = time_to_decision(spark, base_dir, cfg).where(F.col("latency_ms").isNotNull())
+    muts = _muts(spark, base_dir, cfg, reuse=True)
+    ttd = _time_to_decision(muts).where(F.col("latency_ms").isNotNull())
     arrivals = muts.where((F.col("kind") == "arrival") & F.col(KEY).isNotNull())
     channel = arrivals.groupBy(KEY, "alert_id").agg(
         F.min_by("alert_type", F.struct("created_at", "object_uri", "line_no", "entity_pos")).alias("alert_type")
@@ -331,7 +334,7 @@ def heavy_hitter_entities(
     Counts are combined per task before the shuffle, so memory per task is
     bounded by the keys it sees, and only keys above the threshold are kept.
     """
-    muts = _muts(spark, base_dir, cfg).where(F.col("kind").isin(*STATUS_KINDS) & F.col(KEY).isNotNull())
+    muts = _muts(spark, base_dir, cfg, reuse=True).where(F.col("kind").isin(*STATUS_KINDS) & F.col(KEY).isNotNull())
     counts = muts.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(total * share)).select(
@@ -409,12 +412,12 @@ def file_ingest_summary(spark: SparkSession, base_dir: str, cfg: JobConfig = DEF
     """Per routed landed file: lines, rejected lines and mutations of each kind."""
     t = tables(spark, base_dir)
     objects = FS.routed_objects(t.objects, cfg)
-    v = validated_lines(t, cfg)
+    v = validated_lines(t, cfg, reuse=True)
     per_line = v.groupBy("object_uri").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(~F.col("valid"), 1)).alias("invalid_lines")
     )
     per_kind = (
-        all_mutations(t, cfg)
+        D.mutations(v, cfg)
         .groupBy("object_uri")
         .agg(*[F.count(F.when(F.col("kind") == k, 1)).alias(f"{k}_mutations") for k in ("arrival", "fraud", "operational")])
     )
