@@ -269,7 +269,8 @@ def status_sessions(
     (chunks are hours of clock time), so a hot entity is sessionised by many
     tasks rather than one.
     """
-    muts = _muts(spark, base_dir, cfg).where(
+    # The chunked scans below read their input twice, so the mutations are checkpointed.
+    muts = _muts(spark, base_dir, cfg, reuse=True).where(
         F.col("kind").isin(*STATUS_KINDS) & F.col(KEY).isNotNull() & F.col("alert_update_timestamp").isNotNull()
     )
     rows = muts.select(

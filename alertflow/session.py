@@ -23,12 +23,20 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state between micro-batches write under it.
-    It must be on storage every executor can reach; no machine-local default
-    is assumed.
+    On a cluster it must be on storage every executor can reach and must be
+    set; only a local-mode session, where one machine runs every task, falls
+    back to a temporary folder of its own.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # One machine runs every task in local mode, so its own temporary folder is shared.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="alertflow-local-"))
+        path = sc.getCheckpointDir()
     if not path:
-        raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
+        raise ValueError("spark.checkpoint.dir is not set; point it at storage every executor can reach")
     return path.rstrip("/")
 
 
