@@ -35,6 +35,7 @@ from alertflow.schemas import ERROR_COLUMNS, KEY
 from alertflow.sinks import outputs
 from alertflow.sources import files as S
 from alertflow.sources import notices as N
+from alertflow.sources.objects import read_object_lines
 from alertflow.sources.tables import as_instants
 from alertflow.streaming.state_table import StateTable
 
@@ -62,6 +63,9 @@ class AlertJob:
     # Called after messages are published and before state is committed; for
     # monitoring and for fault-injection tests of the retry path.
     between_sinks: Callable[[int], None] | None = None
+    # Read line content from the objects themselves (paths of the batch only)
+    # instead of from the ``lines`` table.
+    read_store: bool = False
     state: StateTable = field(init=False)
 
     def __post_init__(self) -> None:
@@ -80,7 +84,9 @@ class AlertJob:
                 S.quarantine_files(paths, cfg),
                 S.quarantine_missing_files(paths, self.objects, cfg),
             ]
-            lines = S.scan_notified_lines(paths, self.objects, self.lines).withColumnRenamed("path", "object_uri")
+            lines = S.scan_notified_lines(paths, self.objects, self._lines_for(paths)).withColumnRenamed(
+                "path", "object_uri"
+            )
             validated = validate(lines).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 errors.append(quarantine_records(validated, cfg))
@@ -90,6 +96,18 @@ class AlertJob:
         finally:
             decoded.unpersist()
 
+    def _lines_for(self, paths: DataFrame) -> DataFrame:
+        """Lines of the batch's routed, listed objects: from the table, or read from the store."""
+        if not self.read_store:
+            return self.lines
+        listed = self.objects.select(F.col("object_uri").alias("path"))
+        wanted = paths.where(F.col("feed") != "unmatched").join(listed, "path", "left_semi").select("path").distinct()
+        # One row per file of this micro-batch; its size is bounded by the trigger.
+        names = [r.path for r in wanted.collect()]
+        if not names:
+            return self.lines.limit(0)
+        return read_object_lines(self.spark, names)
+
     def _emit(self, validated: DataFrame, errors: list[DataFrame], batch_id: int) -> None:
         cfg = self.cfg
         # Read by the error, message and state sinks, and twice inside the fold.

@@ -48,14 +48,6 @@ def sf0001(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@pytest.fixture()
-def scratch(spark) -> str:
-    """A fresh folder under the session's shared scratch folder."""
-    from alertflow.session import shared_work_dir
-
-    return f"{shared_work_dir(spark)}/case-{os.getpid()}-{id(object())}"
-
-
 def _records(path: str, name: str) -> list[dict]:
     import math
 
