@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "alertflow") -> SparkSession:
-    """A session with the settings the job assumes: UTC, adaptive execution, no UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "alertflow", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session with the settings the job assumes: UTC, adaptive execution, no UI.
+
+    ``checkpoint_dir`` names the shared scratch folder (``spark.checkpoint.dir``);
+    it can only be given when the session is created.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
