@@ -66,6 +66,9 @@ class AlertJob:
     # Read line content from the objects themselves (paths of the batch only)
     # instead of from the ``lines`` table.
     read_store: bool = False
+    # Write a full snapshot of the state after every this many batches, so
+    # readers scan a bounded number of change folders (0 disables).
+    snapshot_every: int = 50
     state: StateTable = field(init=False)
 
     def __post_init__(self) -> None:
@@ -143,6 +146,8 @@ class AlertJob:
         seeds = self.state.as_of(batch_id, keys=keyed.select(KEY))
         changed = fold.current_state(seeds, keyed)
         self.state.commit(batch_id, changed)
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self.state.snapshot(batch_id)
 
     def _write_errors(self, errors: DataFrame, batch_id: int) -> None:
         if self.outputs.error_table:
