@@ -161,11 +161,12 @@ STATUS_ENTITY = Obj(
     )
 )
 
-# The entity of an arrival document (key ``id``); its ``timestamp`` is not checked.
+# The entity of an arrival document (key ``id``); its ``timestamp`` is declared but not checked.
 ARRIVAL_ENTITY = Obj(
     (
         Prop("channelId", Str(), True),
         Prop("identifier", Str(), True),
+        Prop("timestamp", Anything()),
         Prop("payload", Obj((Prop("schema", SCHEMA, True),)), True),
     )
 )

@@ -46,20 +46,15 @@ def fraud_state_counts_by_portfolio(
         F.col("customer_portfolio_product").alias("product"),
         F.col("alert_fraud_state").alias("fraud_state"),
     )
-    rolled = cur.cube("region", "product", "fraud_state").agg(
+    sets = [["region", "product", "fraud_state"], ["region", "fraud_state"], ["fraud_state"], []]
+    rolled = cur.groupingSets(sets, "region", "product", "fraud_state").agg(
         F.count(F.lit(1)).alias("keys"),
         F.grouping_id("region", "product", "fraud_state").alias("gid"),
     )
-    # grouping_id bits (region, product, fraud_state): 0 = all grouped, 2 = product rolled up,
-    # 6 = region and product rolled up, 7 = grand total.
-    level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 2, 1).when(F.col("gid") == 6, 2).when(
-        F.col("gid") == 7, 3
-    )
-    return (
-        rolled.withColumn("level", level)
-        .where(F.col("level").isNotNull())
-        .select(F.col("level").cast("int"), "region", "product", "fraud_state", "keys")
-    )
+    # grouping_id bits are (region, product, fraud_state): 0, 2 (product rolled up),
+    # 6 (region and product rolled up) and 7 (grand total) are levels 0 to 3.
+    level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 2, 1).when(F.col("gid") == 6, 2).otherwise(3)
+    return rolled.select(level.cast("int").alias("level"), "region", "product", "fraud_state", "keys")
 
 
 def customer_alert_summary(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -161,3 +161,41 @@ def test_time_to_decision(spark, sf001, model):
         for r in reports.time_to_decision(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_portfolio_counts_with_subtotals(spark, sf001, model):
+    from collections import Counter
+
+    rows = list(model["final"].values())
+    want = Counter()
+    for r in rows:
+        reg, prod, fs = r["customer_portfolio_region"], r["customer_portfolio_product"], r["alert_fraud_state"]
+        want[(0, reg, prod, fs)] += 1
+        want[(1, reg, None, fs)] += 1
+        want[(2, None, None, fs)] += 1
+        want[(3, None, None, None)] += 1
+    got = {
+        (r.level, r.region, r.product, r.fraud_state): r["keys"]
+        for r in reports.fraud_state_counts_by_portfolio(spark, sf001).collect()
+    }
+    assert got == dict(want)
+
+
+def test_customer_summary(spark, sf001, model):
+    want = {}
+    for r in model["final"].values():
+        w = want.setdefault(r["customer_id"], [0, 0, 0, set(), None])
+        w[0] += 1
+        w[1] += r["alert_fraud_state"] == "fraud"
+        w[2] += r["alert_operational_state"] != "closed"
+        if r["alert_type"] is not None:
+            w[3].add(r["alert_type"])
+        c = r["alert_update_timestamp"]
+        if c is not None:
+            w[4] = c if w[4] is None else max(w[4], c)
+    want = {k: (a, b, c, len(d), e) for k, (a, b, c, d, e) in want.items()}
+    got = {
+        r.customer_id: (r.entities, r.fraud_entities, r.open_entities, r.channels, r.last_update)
+        for r in reports.customer_alert_summary(spark, sf001).collect()
+    }
+    assert got == want
