@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -59,10 +60,11 @@ MUTATION_OUTPUT_COLUMNS = ["object_uri", "line_no", "entity_pos", "kind", *MUTAT
 ERROR_COLUMNS = ["input_file_name", "target_table_name", "error_message", "event_data", "contract"]
 ERROR_SCHEMA = StructType([StructField(c, StringType()) for c in ERROR_COLUMNS])
 
+# As delivered: publish times are zone-less UTC wall-clock values (readers turn them into instants).
 NOTICE_SCHEMA = StructType(
     [
         StructField("notice_id", LongType()),
-        StructField("publish_time", TimestampType()),
+        StructField("publish_time", TimestampNTZType()),
         StructField("event_type", StringType()),
         StructField("data", StringType()),
     ]
