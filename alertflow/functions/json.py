@@ -63,7 +63,8 @@ def is_json_null(v: Column) -> Column:
 
 
 def is_string(v: Column) -> Column:
-    return json_type(v) == "STRING"
+    """True only for a JSON string; false for other types, null and an absent key."""
+    return F.coalesce(json_type(v) == "STRING", F.lit(False))
 
 
 def is_string_or_null(v: Column) -> Column:

@@ -208,3 +208,30 @@ JOIN landed_objects o ON o.object_uri = r.path
 JOIN landed_lines l ON l.object_uri = r.path
 WHERE r.feed <> 'unmatched'
 """
+
+MISSING_FILE_ERRORS_SQL = f"""
+WITH routed AS ({ROUTE_FILES_SQL})
+SELECT r.path AS input_file_name, 'alert_current_state' AS target_table_name,
+       'missing: object not found' AS error_message, CAST(NULL AS VARCHAR) AS event_data, r.feed AS contract
+FROM routed r
+WHERE r.feed <> 'unmatched' AND NOT EXISTS (SELECT 1 FROM landed_objects o WHERE o.object_uri = r.path)
+"""
+
+NOTICE_ERRORS_SQL = """
+WITH typed AS (
+  SELECT data,
+         CASE WHEN json_valid(data) THEN json_type(data) END AS doc_type,
+         CASE WHEN json_valid(data) THEN json_type(data, '$.bucket') END AS bucket_type,
+         CASE WHEN json_valid(data) THEN json_type(data, '$.name') END AS name_type
+  FROM landing_notices),
+judged AS (
+  SELECT data,
+         CASE WHEN doc_type IS NULL THEN 'parse: data is not a single JSON document'
+              WHEN doc_type <> 'OBJECT' THEN 'type: $ must be an object'
+              WHEN bucket_type IS DISTINCT FROM 'VARCHAR' THEN 'required: $.bucket must be a string'
+              WHEN name_type IS DISTINCT FROM 'VARCHAR' THEN 'required: $.name must be a string' END AS error_message
+  FROM typed)
+SELECT CAST(NULL AS VARCHAR) AS input_file_name, 'alert_current_state' AS target_table_name,
+       error_message, data AS event_data, 'notification' AS contract
+FROM judged WHERE error_message IS NOT NULL
+"""

@@ -259,3 +259,23 @@ def decision_sla_stream(spark: SparkSession, base_dir: str, hours: int = 24, cfg
 DELIVERED_NOTICES_SQL = """
 SELECT notice_id, publish_time, event_type, data FROM landing_notices
 """
+
+HOURLY_FEED_VOLUME_SQL = """
+WITH decoded AS (
+  SELECT publish_time,
+         CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
+                   AND json_type(data, '$.bucket') = 'VARCHAR' AND json_type(data, '$.name') = 'VARCHAR'
+              THEN 'gs://' || (data ->> '$.bucket') || '/' || (data ->> '$.name') END AS path
+  FROM landing_notices),
+routed AS (
+  SELECT publish_time, path,
+         CASE WHEN strpos(regexp_extract(path, '[^/]*$'), 'CM_UPDATES_EVENTS-EVENT') > 0 THEN 'arrival'
+              WHEN strpos(regexp_extract(path, '[^/]*$'), 'CM_UPDATES_EVENTS-STATUS') > 0 THEN 'status'
+              ELSE 'unmatched' END AS feed
+  FROM decoded WHERE path IS NOT NULL),
+line_counts AS (SELECT object_uri, count(*) AS n FROM landed_lines GROUP BY object_uri)
+SELECT date_trunc('hour', r.publish_time) AS window_start, r.feed, count(*) AS notices,
+       CAST(coalesce(sum(lc.n), 0) AS BIGINT) AS lines
+FROM routed r LEFT JOIN line_counts lc ON lc.object_uri = r.path
+GROUP BY 1, 2
+"""

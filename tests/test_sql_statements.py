@@ -17,10 +17,15 @@ CASES = [
     (reports.notice_latency, reports.NOTICE_LATENCY_SQL),
     (reports.repeated_file_notices, reports.REPEATED_FILE_NOTICES_SQL),
     (jobs.notification_stream, jobs.DELIVERED_NOTICES_SQL),
+    (ingest.quarantine_missing_files, ingest.MISSING_FILE_ERRORS_SQL),
+    (ingest.quarantine_notices, ingest.NOTICE_ERRORS_SQL),
+    (jobs.feed_volume_windows, jobs.HOURLY_FEED_VOLUME_SQL),
 ]
 
 
 def _norm(v):
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, list):
