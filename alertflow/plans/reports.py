@@ -15,10 +15,10 @@ from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.functions import json as J
 from alertflow.functions.text import MS_PER_DAY, is_blank, utc_date_of_ms, utc_date_of_ts
 from alertflow.operators import documents as D
-from alertflow.operators import scan
+from alertflow.operators import fold, scan
 from alertflow.operators.contracts import ARRIVAL_CONTRACT, STATUS_CONTRACT, Arr, Obj
 from alertflow.plans import state as S
-from alertflow.plans.common import all_mutations, tables, validated_lines
+from alertflow.plans.common import all_mutations, keyed_mutations, tables, validated_lines
 from alertflow.schemas import KEY, PORTFOLIO
 from alertflow.sources import files as FS
 from alertflow.sources import notices as N
@@ -525,9 +525,6 @@ def repeated_file_notices(spark: SparkSession, base_dir: str, cfg: JobConfig = D
 
 def _history_with_previous(spark: SparkSession, base_dir: str, cfg: JobConfig) -> DataFrame:
     t = tables(spark, base_dir)
-    from alertflow.operators import fold
-    from alertflow.plans.common import keyed_mutations
-
     hist = fold.history(t.state, keyed_mutations(t, cfg))
     # The previous version of the same key is the one right before in the fold order.
     return scan.running(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -40,8 +42,6 @@ def shared_work_dir(spark: SparkSession) -> str:
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path and sc.master.startswith("local"):
         # One machine runs every task in local mode, so its own temporary folder is shared.
-        import tempfile
-
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="alertflow-local-"))
         path = sc.getCheckpointDir()
     if not path:
