@@ -587,3 +587,20 @@ SELECT path, count(*) AS notice_rows, count(DISTINCT notice_id) AS distinct_noti
        min(publish_time) AS first_publish, max(publish_time) AS last_publish
 FROM p WHERE path IS NOT NULL GROUP BY path HAVING count(*) >= 2
 """
+
+# Non-blank: a character outside Unicode white space and the separators U+001C-U+001F.
+REPEATED_FEED_LINES_SQL = r"""
+WITH routed AS (
+  SELECT object_uri, created_at FROM landed_objects
+  WHERE strpos(regexp_extract(name, '[^/]*$'), 'CM_UPDATES_EVENTS-EVENT') > 0
+     OR strpos(regexp_extract(name, '[^/]*$'), 'CM_UPDATES_EVENTS-STATUS') > 0),
+texts AS (
+  SELECT l.object_uri, l.line_no, o.created_at,
+         CASE WHEN ends_with(l.line, chr(13)) THEN left(l.line, length(l.line) - 1) ELSE l.line END AS text
+  FROM landed_lines l JOIN routed o ON o.object_uri = l.object_uri),
+grouped AS (
+  SELECT text, count(*) AS copies, min(struct_pack(c := created_at, u := object_uri, l := line_no)) AS f
+  FROM texts WHERE regexp_matches(text, '[^\t\n\x0b\f\r \x{1c}-\x{1f}\x{85}\pZ]')
+  GROUP BY text HAVING count(*) > 1)
+SELECT text AS line, copies, f.u AS first_object_uri, f.l AS first_line_no FROM grouped
+"""

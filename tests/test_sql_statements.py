@@ -20,6 +20,7 @@ CASES = [
     (ingest.quarantine_missing_files, ingest.MISSING_FILE_ERRORS_SQL),
     (ingest.quarantine_notices, ingest.NOTICE_ERRORS_SQL),
     (jobs.feed_volume_windows, jobs.HOURLY_FEED_VOLUME_SQL),
+    (reports.duplicate_lines, reports.REPEATED_FEED_LINES_SQL),
 ]
 
 
