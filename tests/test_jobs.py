@@ -126,3 +126,37 @@ def test_snapshots_do_not_change_the_state(spark, sf001, stream_state):
         job.run_bounded(part, i)
     assert _state(job.state.current()) == stream_state
     assert _state(job.state.as_of(4))
+
+
+def test_decision_sla_matches_model(spark, sf001):
+    import datetime as dt
+
+    objects = {o["object_uri"] for o in _records(sf001, "landed_objects")}
+    lines = {}
+    for ln in _records(sf001, "landed_lines"):
+        lines.setdefault(ln["object_uri"], []).append(ln)
+    arrived, decided = {}, {}
+    for n in _records(sf001, "landing_notices"):
+        path = _notice_path(n["data"])
+        if path is None or path not in objects or bf.route(path) == "unmatched":
+            continue
+        t = n["publish_time"]
+        for ln in lines.get(path, []):
+            for m in bf.mutations_of(bf.route(path), bf.strip_cr(ln["line"])):
+                if m[KEY] is None:
+                    continue
+                k = (m[KEY], m["alert_id"])
+                if m["kind"] == "arrival":
+                    arrived[k] = min(arrived.get(k, t), t)
+                elif m["kind"] == "fraud":
+                    decided[k] = min(decided.get(k, t), t)
+    want = {}
+    for k, a in arrived.items():
+        d = decided.get(k)
+        within = d is not None and (d - a) <= dt.timedelta(hours=24)
+        want[k] = (a.to_pydatetime(), None if d is None else d.to_pydatetime(), within)
+    got = {
+        (r[KEY], r.alert_id): (r.arrived.replace(tzinfo=None), None if r.decided is None else r.decided.replace(tzinfo=None), r.within_sla)
+        for r in jobs.decision_sla_stream(spark, sf001).collect()
+    }
+    assert got == want
