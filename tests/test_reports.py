@@ -199,3 +199,59 @@ def test_customer_summary(spark, sf001, model):
         for r in reports.customer_alert_summary(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_top_entities(spark, sf001, model):
+    from collections import Counter
+
+    counts, fraud = Counter(), Counter()
+    for m in model["keyed"]:
+        if m["kind"] != "arrival":
+            counts[m[KEY]] += 1
+            fraud[m[KEY]] += m["kind"] == "fraud"
+    ranked = sorted(counts, key=lambda k: (-counts[k], k.encode("utf-8")))[:100]
+    want = [(i, k, counts[k], fraud[k]) for i, k in enumerate(ranked, start=1)]
+    got = sorted(
+        (r["rank"], r[KEY], r.updates, r.fraud_updates) for r in reports.top_entities_by_updates(spark, sf001).collect()
+    )
+    assert got == want
+
+
+def test_reason_frequency_and_alert_id_reuse(spark, sf001, model):
+    groups = {}
+    for m in model["muts"]:
+        if m["kind"] == "arrival":
+            continue
+        st = m["alert_fraud_state"] if m["kind"] == "fraud" else m["alert_operational_state"]
+        g = groups.setdefault((m["kind"], st, m["alert_state_reason"]), [0, set()])
+        g[0] += 1
+        if m[KEY] is not None:
+            g[1].add(m[KEY])
+    want = {k: (n, len(keys)) for k, (n, keys) in groups.items()}
+    got = {(r.kind, r.state, r.reason): (r.mutations, r.entities) for r in reports.reason_frequency(spark, sf001).collect()}
+    assert got == want
+
+    ids = {}
+    for m in model["keyed"]:
+        i = ids.setdefault(m["alert_id"], [set(), 0, set()])
+        i[0].add(m[KEY])
+        i[1] += 1
+        i[2].add(m["kind"])
+    want_ids = {a: (len(k), n, sorted(kinds)) for a, (k, n, kinds) in ids.items() if len(k) >= 2}
+    got_ids = {r.alert_id: (r.entities, r.mutations, list(r.kinds)) for r in reports.alert_id_reuse(spark, sf001).collect()}
+    assert got_ids == want_ids
+
+
+def test_portfolio_drift(spark, sf001, model):
+    values = {}
+    for m in model["keyed"]:
+        for p in bf.PORTFOLIO:
+            if m[p] is not None:
+                v = values.setdefault((m[KEY], p), [set(), 0])
+                v[0].add(m[p])
+                v[1] += 1
+    want = {k: (len(s), n) for k, (s, n) in values.items() if len(s) > 1}
+    got = {
+        (r[KEY], r.attribute): (r.distinct_values, r.mutations) for r in reports.portfolio_drift(spark, sf001).collect()
+    }
+    assert got == want
