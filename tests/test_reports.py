@@ -255,3 +255,65 @@ def test_portfolio_drift(spark, sf001, model):
         (r[KEY], r.attribute): (r.distinct_values, r.mutations) for r in reports.portfolio_drift(spark, sf001).collect()
     }
     assert got == want
+
+
+def _replay_with_history(sf001, model):
+    """Replay the model, recording per accepted mutation the row before and after, and blockers."""
+    import copy
+
+    import pandas as pd
+
+    from tests.conftest import _records
+
+    state_rows = {}
+    for r in _records(sf001, "alert_state"):
+        row = {c: r[c] for c in bf.STATE_VALUES}
+        for c in ("alert_create_timestamp", "alert_update_timestamp"):
+            row[c] = None if row[c] is None or pd.isna(row[c]) else int(row[c])
+        state_rows[r[KEY]] = row
+    last_status = {}
+    versions, blocks = [], []
+    for m in model["keyed"]:
+        k = m[KEY]
+        before = copy.deepcopy(state_rows.get(k))
+        accepted, _ = bf.apply(state_rows, m)
+        if accepted:
+            versions.append((k, m["kind"], before, dict(state_rows[k])))
+            if m["kind"] != "arrival":
+                last_status[k] = m["kind"]
+        else:
+            blocks.append((m["kind"], last_status.get(k, "prior"), k))
+    return versions, blocks
+
+
+def test_cross_machine_blocks(spark, sf001, model):
+    _, blocks = _replay_with_history(sf001, model)
+    want = {}
+    for kind, blocker, k in blocks:
+        w = want.setdefault((kind, blocker), [0, set()])
+        w[0] += 1
+        w[1].add(k)
+    want = {g: (n, len(keys)) for g, (n, keys) in want.items()}
+    got = {(r.kind, r.blocker): (r.rejected, r.entities) for r in state.cross_machine_blocks(spark, sf001).collect()}
+    assert got == want
+
+
+def test_transition_matrix_and_reopened_cases(spark, sf001, model):
+    versions, _ = _replay_with_history(sf001, model)
+    trans = {}
+    reopen = {}
+    for i, (k, kind, before, after) in enumerate(versions):
+        if kind == "fraud":
+            g = trans.setdefault((None if before is None else before["alert_fraud_state"], after["alert_fraud_state"]), [0, set()])
+            g[0] += 1
+            g[1].add(k)
+        if kind == "operational" and before is not None and before["alert_operational_state"] == "closed":
+            if after["alert_operational_state"] != "closed":
+                reopen[k] = reopen.get(k, 0) + 1
+    want_trans = {g: (n, len(keys)) for g, (n, keys) in trans.items()}
+    got_trans = {
+        (r.from_state, r.to_state): (r.transitions, r.entities) for r in reports.state_transition_matrix(spark, sf001).collect()
+    }
+    assert got_trans == want_trans
+    got_reopen = {r[KEY]: (r.reopens, r.current_state) for r in reports.reopened_cases(spark, sf001).collect()}
+    assert got_reopen == {k: (n, model["final"][k]["alert_operational_state"]) for k, n in reopen.items()}
