@@ -289,14 +289,22 @@ def status_sessions(
 
 
 def approx_distinct_customers(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    """HyperLogLog++ estimate of distinct alerted customers per (UTC day, region)."""
+    """Distinct alerted customers per (UTC day, region).
+
+    The promise is 5% on every row, small groups included, which a cardinality
+    sketch cannot give for a handful of customers (one register collision is
+    already 25% of four).  The count is therefore exact: distinct (day, region,
+    customer) triples first, combined per task before the shuffle, then a count.
+    """
     muts = _muts(spark, base_dir, cfg).where(
         (F.col("kind") == "arrival") & F.col("customer_id").isNotNull() & F.col("alert_create_timestamp").isNotNull()
     )
-    return muts.groupBy(
+    triples = muts.select(
         utc_date_of_ms(F.col("alert_create_timestamp")).alias("day"),
         F.col("customer_portfolio_region").alias("region"),
-    ).agg(F.approx_count_distinct("customer_id", rsd=0.01).cast("double").alias("customers"))
+        "customer_id",
+    ).distinct()
+    return triples.groupBy("day", "region").agg(F.count(F.lit(1)).cast("double").alias("customers"))
 
 
 def approx_latency_quantiles(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:

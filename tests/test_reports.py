@@ -317,3 +317,49 @@ def test_transition_matrix_and_reopened_cases(spark, sf001, model):
     assert got_trans == want_trans
     got_reopen = {r[KEY]: (r.reopens, r.current_state) for r in reports.reopened_cases(spark, sf001).collect()}
     assert got_reopen == {k: (n, model["final"][k]["alert_operational_state"]) for k, n in reopen.items()}
+
+
+def test_approximate_reports_meet_their_error_bounds(spark, sf001, model):
+    import math
+
+    # Distinct customers per (UTC day, region): within 5% of the exact count.
+    exact = {}
+    for m in model["muts"]:
+        if m["kind"] == "arrival" and m["customer_id"] is not None and m["alert_create_timestamp"] is not None:
+            day = dt.datetime.fromtimestamp(m["alert_create_timestamp"] // 1000, dt.timezone.utc).date()
+            exact.setdefault((day, m["customer_portfolio_region"]), set()).add(m["customer_id"])
+    got = {(r.day, r.region): r.customers for r in reports.approx_distinct_customers(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for k, ids in exact.items():
+        assert abs(got[k] - len(ids)) <= 0.05 * len(ids)
+
+    # Latency quantiles per channel: within 2% of the exact smallest value with cumulative share >= q.
+    ttd = {(r[KEY], r.alert_id): r.latency_ms for r in reports.time_to_decision(spark, sf001).collect()}
+    channel = {}
+    for m in model["keyed"]:
+        if m["kind"] == "arrival":
+            channel.setdefault((m[KEY], m["alert_id"]), m["alert_type"])
+    per = {}
+    for k, lat in ttd.items():
+        if lat is not None:
+            per.setdefault(channel[k], []).append(lat)
+    rows = {r.alert_type: r for r in reports.approx_latency_quantiles(spark, sf001).collect()}
+    assert set(rows) == set(per)
+    for ch, lats in per.items():
+        lats.sort()
+        assert rows[ch].n == len(lats)
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            want = lats[max(0, math.ceil(q * len(lats)) - 1)]
+            assert abs(rows[ch][col] - want) <= 0.02 * abs(want)
+
+    # Heavy hitters: every key with >= 1% of status traffic, none below 0.5%.
+    counts = {}
+    for m in model["keyed"]:
+        if m["kind"] != "arrival":
+            counts[m[KEY]] = counts.get(m[KEY], 0) + 1
+    total = sum(counts.values())
+    hh = {r[KEY]: r.estimate for r in reports.heavy_hitter_entities(spark, sf001).collect()}
+    assert {k for k, n in counts.items() if n >= 0.01 * total} <= set(hh)
+    assert not {k for k in hh if counts[k] < 0.005 * total}
+    for k, est in hh.items():
+        assert abs(est - counts[k]) <= 0.05 * counts[k]
