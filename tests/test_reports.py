@@ -363,3 +363,68 @@ def test_approximate_reports_meet_their_error_bounds(spark, sf001, model):
     assert not {k for k in hh if counts[k] < 0.005 * total}
     for k, est in hh.items():
         assert abs(est - counts[k]) <= 0.05 * counts[k]
+
+
+def _valid_docs(model):
+    feed_of = {o["object_uri"]: bf.route(o["name"]) for o in model["objects"]}
+    for ln in model["lines"]:
+        feed = feed_of[ln["object_uri"]]
+        text = bf.strip_cr(ln["line"])
+        if feed != "unmatched" and bf.valid(feed, text):
+            yield feed, ln, bf.parse(text)
+
+
+def test_document_reports(spark, sf001, model):
+    unknown, workload = {}, {}
+    for feed, ln, d in _valid_docs(model):
+        if feed != "status":
+            continue
+        sm = d.get("stateMachineId", bf.MISSING)
+        if sm not in ("status", "operational_status"):
+            key = (None if sm is bf.MISSING else sm, sm is not bf.MISSING)
+            unknown[key] = unknown.get(key, 0) + 1
+            continue
+        clock = bf.as_int(d["updatedAt"])
+        if clock is None:
+            continue
+        day = dt.datetime.fromtimestamp(clock // 1000, dt.timezone.utc).date()
+        w = workload.setdefault((d.get("username"), day), [0, 0, 0])
+        w[0 if sm == "status" else 1] += 1
+        w[2] += sum(not bf.blank(e["payload"]["schema"]["alert_id"]) for e in d["ids"])
+    got_unknown = {(r.state_machine_id, r.present): r.lines for r in reports.unknown_machine_report(spark, sf001).collect()}
+    assert got_unknown == unknown
+    got_work = {
+        (r.username, r.day): [r.fraud_lines, r.operational_lines, r.entities]
+        for r in reports.analyst_workload(spark, sf001).collect()
+    }
+    assert got_work == workload
+
+
+def test_weekly_fraud_rate_and_file_summary(spark, sf001, model):
+    weeks = {}
+    for m in model["muts"]:
+        if m["kind"] == "fraud" and m["alert_update_timestamp"] is not None:
+            day = dt.datetime.fromtimestamp(m["alert_update_timestamp"] // 1000, dt.timezone.utc).date()
+            monday = day - dt.timedelta(days=day.weekday())
+            w = weeks.setdefault((m["alert_type"], monday), [0, 0])
+            w[0] += 1
+            w[1] += m["alert_fraud_state"] == "fraud"
+    got = {
+        (r.channel, r.week): [r.decisions, r.fraud_decisions] for r in reports.fraud_rate_by_channel_week(spark, sf001).collect()
+    }
+    assert got == weeks
+
+    feed_of = {o["object_uri"]: bf.route(o["name"]) for o in model["objects"]}
+    summary = {u: [f, 0, 0, 0, 0, 0] for u, f in feed_of.items() if f != "unmatched"}
+    for ln in model["lines"]:
+        u = ln["object_uri"]
+        if u in summary:
+            summary[u][1] += 1
+            summary[u][2] += not bf.valid(summary[u][0], bf.strip_cr(ln["line"]))
+    for m in model["muts"]:
+        summary[m["object_uri"]][{"arrival": 3, "fraud": 4, "operational": 5}[m["kind"]]] += 1
+    got_files = {
+        r.object_uri: [r.feed, r.lines, r.invalid_lines, r.arrival_mutations, r.fraud_mutations, r.operational_mutations]
+        for r in reports.file_ingest_summary(spark, sf001).collect()
+    }
+    assert got_files == summary
