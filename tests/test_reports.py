@@ -428,3 +428,46 @@ def test_weekly_fraud_rate_and_file_summary(spark, sf001, model):
         for r in reports.file_ingest_summary(spark, sf001).collect()
     }
     assert got_files == summary
+
+
+def test_quarantine_undecided_and_sliding_rate(spark, sf001, model):
+    from alertflow.plans import ingest
+
+    feed_of = {o["object_uri"]: bf.route(o["name"]) for o in model["objects"]}
+    invalid = sorted(
+        (ln["object_uri"], bf.strip_cr(ln["line"]), feed_of[ln["object_uri"]])
+        for ln in model["lines"]
+        if feed_of[ln["object_uri"]] != "unmatched" and not bf.valid(feed_of[ln["object_uri"]], bf.strip_cr(ln["line"]))
+    )
+    got = sorted((r.input_file_name, r.event_data, r.contract) for r in ingest.quarantine_records(spark, sf001).collect())
+    assert got == invalid
+    assert ingest.quarantine_null_keys(spark, sf001).count() == sum(m[KEY] is None for m in model["muts"])
+
+    as_of = 1_775_000_000_000
+    want = {
+        k: (r["alert_id"], r["customer_id"], r["alert_create_timestamp"], (as_of - r["alert_create_timestamp"]) // 86_400_000)
+        for k, r in model["final"].items()
+        if r["alert_create_timestamp"] is not None and r["alert_fraud_state"] is None
+    }
+    got_u = {
+        r[KEY]: (r.alert_id, r.customer_id, r.alert_create_timestamp, r.age_days)
+        for r in reports.undecided_alerts(spark, sf001, as_of_ms=as_of).collect()
+    }
+    assert got_u == want
+
+    windows = {}
+    for m in model["muts"]:
+        if m["kind"] == "arrival" and m["customer_id"] is not None and m["alert_create_timestamp"] is not None:
+            t = m["alert_create_timestamp"]
+            last_start = t - t % 900_000
+            for start in range(last_start - 2_700_000, last_start + 1, 900_000):
+                w = windows.setdefault((m["customer_id"], start), [0, set()])
+                w[0] += 1
+                if m[KEY] is not None:
+                    w[1].add(m[KEY])
+    want_w = {k: (n, len(keys)) for k, (n, keys) in windows.items()}
+    got_w = {
+        (r.customer_id, int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)): (r.arrivals, r.entities)
+        for r in reports.sliding_alert_rate_per_customer(spark, sf001).collect()
+    }
+    assert got_w == want_w
