@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from alertflow.llm.rows import record_batch
-from alertflow.session import materialize
 
 GRAM = 16
 #: Bytes of text that are worked on at a time.
@@ -41,6 +40,7 @@ ODD = RANDOM.integers(1 << 63, size=64, dtype=np.uint64) * np.uint64(2) + np.uin
 #: A bucket's entries: a key, an identifier that refines it, the document, its text's checksum and the place in it.
 ENTRY = {"key": "<u4", "refined": "<u8", "doc": "<i8", "crc": "<u4", "at": "<u4"}
 PACKED = StructType([StructField("part", IntegerType()), StructField("kind", IntegerType()), *(StructField(x, BinaryType()) for x in ENTRY)])
+PLACE = ("doc", "crc", "at")
 COVERED, OPEN = 0, 1
 
 Entries = dict[str, np.ndarray]
@@ -69,45 +69,56 @@ def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return x
 
 
-def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Positions that stand for the strings of ``length`` bytes in the concatenated documents that end at ``ends``."""
-    if len(data) < length:
-        return np.empty(0, np.int64)
+def _grams(data: np.ndarray) -> np.ndarray:
+    """A hash, never 0, of the 16 bytes at each position."""
     gram = BYTE_VALUES[data]
     for step in (1, 2, 4, 8):
         gram = gram[:-step] * np.uint32(2 * step + 0x9E3779B1) + gram[step:]
     gram = (gram ^ (gram >> np.uint32(15))) * np.uint32(0x85EBCA6B)
-    gram = (gram ^ (gram >> np.uint32(13))) | np.uint32(1)
-    width = length - GRAM + 1
+    return (gram ^ (gram >> np.uint32(13))) | np.uint32(1)
+
+
+def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Positions that stand for the strings of ``length`` bytes in the concatenated documents that end at ``ends``."""
+    if len(data) < length:
+        return np.empty(0, np.int64)
+    gram, width = _grams(data), length - GRAM + 1
     least = _slide(gram, width, np.minimum)
     for end in ends[:-1]:  # strings that cross into the next document
         least[max(0, end - length + 1) : end] = 0
-    reached = _slide(np.concatenate((np.zeros(width - 1, np.uint32), least, np.zeros(width - 1, np.uint32))), width, np.maximum)
-    return np.flatnonzero(reached == gram)
+    margin = np.zeros(width - 1, np.uint32)
+    return np.flatnonzero(_slide(np.concatenate((margin, least, margin)), width, np.maximum) == gram)
 
 
 def _packed(entries: Entries, parts: np.ndarray, kind: int) -> Iterator[tuple]:
-    """Rows of PACKED, one for each part.  Numbers are split into planes of 16 bits, which compress well."""
+    """Rows of PACKED, one for each part.
+
+    Numbers are split into planes of 16 bits, which compress well; what ``entries`` lack is left empty.
+    """
     order = np.argsort(parts, kind="stable")
     cuts = np.flatnonzero(np.diff(parts[order])) + 1
     for rows in np.split(order, cuts) if len(order) else ():
-        planes = (np.ascontiguousarray(x[rows]).view("<u2").reshape(len(rows), -1).T.tobytes() for x in entries.values())
-        yield int(parts[rows[0]]), kind, *planes
+        planes = {name: np.ascontiguousarray(x[rows]).view("<u2").reshape(len(rows), -1).T.tobytes() for name, x in entries.items()}
+        yield int(parts[rows[0]]), kind, *(planes.get(name, b"") for name in ENTRY)
 
 
-def _unpacked(rows: list[tuple]) -> Entries:
+def _unpacked(rows: list[tuple], names: Sequence[str]) -> Entries:
     def values(column: int, kind: str) -> np.ndarray:
         width = np.dtype(kind).itemsize // 2
         planes = [np.frombuffer(row[column], "<u2").reshape(width, -1).T for row in rows]
         return np.ascontiguousarray(np.concatenate([np.empty((0, width), "<u2"), *planes])).view(kind).ravel()
 
-    return {name: values(i, kind) for i, (name, kind) in enumerate(ENTRY.items(), 2)}
+    return {name: values(i, kind) for i, (name, kind) in enumerate(ENTRY.items(), 2) if name in names}
 
 
 def _take(entries: Entries, rows: np.ndarray) -> Entries:
     return {name: x[rows] for name, x in entries.items()}
 
 
+def _place(entries: Entries) -> Entries:
+    return {name: entries[name] for name in PLACE}
+
+
 def _first_of_runs(*columns: np.ndarray) -> np.ndarray:
     """Where a run of equal values begins in any of the sorted columns."""
     new = np.ones(len(columns[0]), bool)
@@ -151,7 +162,7 @@ def _repeats(docs: list[tuple[int, bytes]], length: int, parts: int) -> Iterator
     later = np.zeros(len(at), bool)
     later[order] = ordered["doc"] > _least_doc(ordered, _first_of_runs(ordered["key"], ordered["refined"]))
     yield from _packed(_take(entries, ~later), keys[~later], OPEN)
-    yield from _packed(_take(entries, later), entries["doc"][later] % parts, COVERED)
+    yield from _packed(_take(_place(entries), later), entries["doc"][later] % parts, COVERED)
 
 
 def _refined(bucket: Entries) -> tuple[Entries, Entries]:
@@ -168,11 +179,14 @@ def _refined(bucket: Entries) -> tuple[Entries, Entries]:
 
 
 def _strings(text: bytes, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(start, identifier) of the strings of ``length`` bytes that hold the 16 bytes at any of the positions."""
-    starts = (at.astype(np.int64)[:, None] - np.arange(length - GRAM + 1)).ravel()
-    starts = np.unique(starts[(starts >= 0) & (starts <= len(text) - length)])
-    views = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, np.uint8), length)
-    return starts, identifiers(views[starts])
+    """(start, identifier) of the strings of ``length`` bytes that the positions stand for."""
+    data, at = np.frombuffer(text, np.uint8), at.astype(np.int64)
+    gram = _grams(data)
+    least = _slide(gram, length - GRAM + 1, np.minimum)
+    starts = at[:, None] - np.arange(length - GRAM + 1)
+    inside = (starts >= 0) & (starts <= len(text) - length)
+    starts = np.unique(starts[inside & (least[np.where(inside, starts, 0)] == gram[at][:, None])])
+    return starts, identifiers(np.lib.stride_tricks.sliding_window_view(data, length)[starts])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
@@ -222,15 +236,16 @@ def without_repeats(
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in _runs(batches):
             known = [x for x in group if x[1] == COVERED]
-            for later, entries in enumerate(_refined(_unpacked([x for x in group if x[1] == OPEN]))):
-                known += _packed(entries, entries["doc"] % parts, later)
+            for later, entries in enumerate(_refined(_unpacked([x for x in group if x[1] == OPEN], ENTRY))):
+                known += _packed(_place(entries), entries["doc"] % parts, later)
             if known:
                 yield record_batch(list(zip(*known)), PACKED)
 
     def by_part(df: DataFrame) -> DataFrame:
         return df.repartition("part").sortWithinPartitions("part")
 
-    found = materialize(by_part(rows.where("doc IS NOT NULL").select("doc", "text").mapInArrow(initial, PACKED)).mapInArrow(refine, PACKED))
+    buckets = rows.where("doc IS NOT NULL").select("doc", "text").mapInArrow(initial, PACKED)
+    found = by_part(buckets).mapInArrow(refine, PACKED)
     texts = rows.withColumn("part", F.pmod(F.coalesce("doc", F.lit(0)), F.lit(parts)).cast("int"))
 
     def by_text(entries: Entries) -> dict[tuple[int, int], np.ndarray]:
@@ -241,7 +256,7 @@ def without_repeats(
 
     def compare(texts: pa.Table, found: pa.Table) -> pa.Table:
         """The strings at open positions, for the buckets by all their bytes."""
-        entries = _unpacked([x for x in zip(*(c.to_pylist() for c in found.columns)) if x[1] == OPEN])
+        entries = _unpacked([x for x in zip(*(c.to_pylist() for c in found.columns)) if x[1] == OPEN], PLACE)
         opened, packed = by_text(entries), []
         for doc, text in zip(texts["doc"], texts["text"]) if opened else ():
             doc, text = doc.as_py(), text.as_py()
@@ -249,28 +264,28 @@ def without_repeats(
             if at is not None:
                 starts, ids = _strings(text, at, length)
                 n = len(starts)
-                strings = dict(zip(ENTRY, ((ids >> np.uint64(32)).astype("<u4"), ids, np.full(n, doc, "<i8"), np.full(n, crc, "<u4"), starts.astype("<u4"))))
-                packed.append(strings)
+                places = np.full(n, doc, "<i8"), np.full(n, crc, "<u4"), starts.astype("<u4")
+                packed.append(dict(zip(("refined", *PLACE), (ids, *places))))
         if not packed:
             return pa.Table.from_batches([record_batch([[]] * len(PACKED), PACKED)])
-        strings = {name: np.concatenate([x[name] for x in packed]) for name in ENTRY}
+        strings = {name: np.concatenate([x[name] for x in packed]) for name in packed[0]}
         buckets = (strings["refined"] % np.uint64(parts)).astype(np.int64)
         return pa.Table.from_batches([record_batch(list(zip(*_packed(strings, buckets, OPEN))), PACKED)])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in _runs(batches):
-            entries = _unpacked(group)
+            entries = _unpacked(group, ("refined", *PLACE))
             entries = _take(entries, np.argsort(entries["refined"], kind="stable"))
             later = _take(entries, entries["doc"] > _least_doc(entries, _first_of_runs(entries["refined"])))
             if len(later["doc"]):
-                yield record_batch(list(zip(*_packed(later, later["doc"] % parts, OPEN))), PACKED)
+                yield record_batch(list(zip(*_packed(_place(later), later["doc"] % parts, OPEN))), PACKED)
 
     cut = StructType.fromDDL("doc_id long, n_bytes long, kept binary, span_starts array<long>, span_ends array<long>")
     cut_and_carried = StructType([*cut, rows.schema["carried"]])
 
     def remove(texts: pa.Table, found: pa.Table) -> pa.Table:
         group = list(zip(*(c.to_pylist() for c in found.columns)))
-        whole, single = (by_text(_unpacked([x for x in group if x[1] == kind])) for kind in (COVERED, OPEN))
+        whole, single = (by_text(_unpacked([x for x in group if x[1] == kind], PLACE)) for kind in (COVERED, OPEN))
         done, none = [], np.empty(0, np.int64)
         for doc, text in zip(texts["doc"], texts["text"]):
             doc, text = doc.as_py(), text.as_py()
