@@ -4,9 +4,9 @@ Every string of ``length`` bytes that also starts in a document with a smaller i
 suffixes of a whole corpus isn't possible on a cluster, but telling which of them share their first
 ``length`` bytes is, by refining buckets:
 
-1. **Initial buckets.** Positions are put into buckets by the 16 bytes that follow.  Of each string of ``length``
-   bytes only the position with the smallest hash of its 16 bytes counts, which is the same one wherever the string
-   occurs; about one position in eighteen is left.  Buckets with one document are done.
+1. **Initial buckets.** Positions are put into buckets by the 20 bytes that follow.  Of each string of ``length``
+   bytes only the position with the smallest hash of its 20 bytes counts, which is the same one wherever the string
+   occurs; about one position in sixteen is left.  Buckets with one document are done.
 2. **Refinement.** Positions of a bucket are sorted by the identifier of all that surrounds them in any string
    they stand for.  Where a smaller document has the same surroundings, everything in them can go.
 3. **Reuse.** What is left are the borders of repeated passages: positions whose bucket holds several
@@ -28,20 +28,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+from zstandard import compress, decompress
 
 from alertflow.llm.rows import record_batch
 
-GRAM = 16
+#: Bytes that begin a bucket, as a hash of them is put together: each step widens it by as many bytes.
+GRAM_STEPS = (1, 2, 4, 8, 4)
+GRAM = 1 + sum(GRAM_STEPS)
 #: Bytes of text that are worked on at a time.
 BLOCK_BYTES = 2 << 20
 RANDOM = np.random.default_rng(20)
 BYTE_VALUES = RANDOM.integers(1 << 32, size=256, dtype=np.uint32)
 ODD = RANDOM.integers(1 << 63, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: A bucket's entries: a key, an identifier that refines it, the document, its text's checksum and the place in it.
-ENTRY = {"key": "<u4", "refined": "<u8", "doc": "<i8", "crc": "<u4", "at": "<u4"}
+#: A bucket's entries: a key, an identifier of all surroundings and short ones of each side's half, the document, its text's checksum and the place in it.
+ENTRY = {"key": "<u4", "refined": "<u8", "sides": "<u2", "doc": "<i8", "crc": "<u4", "at": "<u4"}
 PACKED = StructType([StructField("part", IntegerType()), StructField("kind", IntegerType()), *(StructField(x, BinaryType()) for x in ENTRY)])
 PLACE = ("doc", "crc", "at")
-COVERED, OPEN = 0, 1
+#: Kinds of entries: all around them can go; or strings must be compared that reach far to the left, or to the right.
+COVERED, OPEN_LEFT, OPEN_RIGHT = range(3)
+#: The bits of ``sides`` that tell half of the surroundings to the left, and to the right.
+LEFT, RIGHT = 0xFF, 0xFF00
 
 Entries = dict[str, np.ndarray]
 
@@ -70,9 +76,9 @@ def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
-    """A hash, never 0, of the 16 bytes at each position."""
+    """A hash, never 0, of the ``GRAM`` bytes at each position."""
     gram = BYTE_VALUES[data]
-    for step in (1, 2, 4, 8):
+    for step in GRAM_STEPS:
         gram = gram[:-step] * np.uint32(2 * step + 0x9E3779B1) + gram[step:]
     gram = (gram ^ (gram >> np.uint32(15))) * np.uint32(0x85EBCA6B)
     return (gram ^ (gram >> np.uint32(13))) | np.uint32(1)
@@ -98,14 +104,14 @@ def _packed(entries: Entries, parts: np.ndarray, kind: int) -> Iterator[tuple]:
     order = np.argsort(parts, kind="stable")
     cuts = np.flatnonzero(np.diff(parts[order])) + 1
     for rows in np.split(order, cuts) if len(order) else ():
-        planes = {name: np.ascontiguousarray(x[rows]).view("<u2").reshape(len(rows), -1).T.tobytes() for name, x in entries.items()}
+        planes = {name: compress(np.ascontiguousarray(x[rows]).view("<u2").reshape(len(rows), -1).T.tobytes(), 1) for name, x in entries.items()}
         yield int(parts[rows[0]]), kind, *(planes.get(name, b"") for name in ENTRY)
 
 
 def _unpacked(rows: list[tuple], names: Sequence[str]) -> Entries:
     def values(column: int, kind: str) -> np.ndarray:
         width = np.dtype(kind).itemsize // 2
-        planes = [np.frombuffer(row[column], "<u2").reshape(width, -1).T for row in rows]
+        planes = [np.frombuffer(decompress(row[column]), "<u2").reshape(width, -1).T for row in rows]
         return np.ascontiguousarray(np.concatenate([np.empty((0, width), "<u2"), *planes])).view(kind).ravel()
 
     return {name: values(i, kind) for i, (name, kind) in enumerate(ENTRY.items(), 2) if name in names}
@@ -149,9 +155,11 @@ def _repeats(docs: list[tuple[int, bytes]], length: int, parts: int) -> Iterator
         near[row, : around - left[row]] = near[row, around + right[row] :] = 0
     keys = identifiers(near[:, around : around + GRAM])
     refined = identifiers(near) + (left * length + right).astype(np.uint64) * ODD[-1]
+    half = around // 2
     entries = {
         "key": (keys >> np.uint64(32)).astype("<u4"),
         "refined": refined >> np.uint64(16),
+        "sides": (identifiers(near[:, half : around + GRAM]) & LEFT | identifiers(near[:, around : -half]) & RIGHT).astype("<u2"),
         "doc": np.array([x for x, _ in docs], "<i8")[doc],
         "crc": np.array([zlib.crc32(text) for _, text in docs], "<u4")[doc],
         "at": (at - begin).astype("<u4"),
@@ -161,31 +169,47 @@ def _repeats(docs: list[tuple[int, bytes]], length: int, parts: int) -> Iterator
     ordered = _take(entries, order)
     later = np.zeros(len(at), bool)
     later[order] = ordered["doc"] > _least_doc(ordered, _first_of_runs(ordered["key"], ordered["refined"]))
-    yield from _packed(_take(entries, ~later), keys[~later], OPEN)
+    yield from _packed(_take(entries, ~later), keys[~later], OPEN_LEFT)
     yield from _packed(_take(_place(entries), later), entries["doc"][later] % parts, COVERED)
 
 
-def _refined(bucket: Entries) -> tuple[Entries, Entries]:
-    """Entries whose surroundings an earlier document has, and entries that need their strings compared."""
-    bucket = _take(bucket, np.argsort(bucket["key"], kind="stable"))
-    starts = _first_of_runs(bucket["key"])
-    bucket = _take(bucket, np.repeat(np.diff(np.append(starts, len(bucket["key"]))) > 1, np.diff(np.append(starts, len(bucket["key"])))))
+def _shared(key: np.ndarray, beside: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """If each entry has another document's beside it, among those with equal ``key`` and ``beside``."""
+    order = np.lexsort((doc, beside, key))
+    starts, doc = _first_of_runs(key[order], beside[order]), doc[order]
+    ends = np.append(starts[1:], len(order)).astype(int)
+    shared = np.zeros(len(order), bool)
+    shared[order] = np.repeat(doc[starts] != doc[ends - 1], ends - starts) if len(order) else False
+    return shared
+
+
+def _refined(bucket: Entries) -> tuple[Entries, Entries, Entries]:
+    """Entries by kind: those whose surroundings an earlier document has, and those that need strings compared.
+
+    A string reaches over half of the surroundings to the left or else to the right of its bucket's bytes.  So
+    it is only compared if the half on that side is found in another document, too.
+    """
+    bucket = _take(bucket, _shared(bucket["key"], bucket["key"], bucket["doc"]))
     bucket = _take(bucket, np.lexsort((bucket["refined"], bucket["key"])))
     by_key, by_both = _first_of_runs(bucket["key"]), _first_of_runs(bucket["key"], bucket["refined"])
     later = bucket["doc"] > _least_doc(bucket, by_both)
     several = np.diff(np.append(np.searchsorted(by_both, by_key), len(by_both))) > 1
-    several = np.repeat(several, np.diff(np.append(by_key, len(later))))
-    return _take(bucket, later), _take(bucket, several & ~later)
+    first = np.repeat(several, np.diff(np.append(by_key, len(later)))) & ~later
+    left, right = (_shared(bucket["key"], bucket["sides"] & side, bucket["doc"]) for side in (LEFT, RIGHT))
+    return tuple(_take(_place(bucket), rows) for rows in (later, first & left, first & right))
 
 
-def _strings(text: bytes, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(start, identifier) of the strings of ``length`` bytes that the positions stand for."""
-    data, at = np.frombuffer(text, np.uint8), at.astype(np.int64)
-    gram = _grams(data)
+def _strings(text: bytes, left: np.ndarray, right: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(start, identifier) of the strings of ``length`` bytes that the positions stand for, on either side."""
+    data, gram = np.frombuffer(text, np.uint8), _grams(np.frombuffer(text, np.uint8))
     least = _slide(gram, length - GRAM + 1, np.minimum)
-    starts = at[:, None] - np.arange(length - GRAM + 1)
-    inside = (starts >= 0) & (starts <= len(text) - length)
-    starts = np.unique(starts[inside & (least[np.where(inside, starts, 0)] == gram[at][:, None])])
+    half, found = (length - GRAM) // 2, []
+    for at, reach in ((left, np.arange(half, length - GRAM + 1)), (right, np.arange(half))):
+        at = at.astype(np.int64)[:, None]
+        starts = at - reach
+        inside = (starts >= 0) & (starts <= len(text) - length)
+        found.append(starts[inside & (least[np.where(inside, starts, 0)] == gram[at])])
+    starts = np.unique(np.concatenate(found))
     return starts, identifiers(np.lib.stride_tricks.sliding_window_view(data, length)[starts])
 
 
@@ -236,8 +260,8 @@ def without_repeats(
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in _runs(batches):
             known = [x for x in group if x[1] == COVERED]
-            for later, entries in enumerate(_refined(_unpacked([x for x in group if x[1] == OPEN], ENTRY))):
-                known += _packed(_place(entries), entries["doc"] % parts, later)
+            for kind, entries in enumerate(_refined(_unpacked([x for x in group if x[1] != COVERED], ENTRY))):
+                known += _packed(entries, entries["doc"] % parts, kind)
             if known:
                 yield record_batch(list(zip(*known)), PACKED)
 
@@ -246,9 +270,19 @@ def without_repeats(
 
     buckets = rows.where("doc IS NOT NULL").select("doc", "text").mapInArrow(initial, PACKED)
     found = by_part(buckets).mapInArrow(refine, PACKED)
-    texts = rows.withColumn("part", F.pmod(F.coalesce("doc", F.lit(0)), F.lit(parts)).cast("int"))
 
-    def by_text(entries: Entries) -> dict[tuple[int, int], np.ndarray]:
+    def smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([compress(x.as_py(), 1) for x in batch["text"]], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+    # The texts are shuffled once and read twice: the two joins below begin alike.
+    part = F.pmod(F.coalesce("doc", F.lit(0)), F.lit(parts)).cast("int").alias("part")
+    texts = rows.mapInArrow(smaller, rows.schema).select("*", part)
+
+    def by_text(found: pa.Table, kind: int) -> dict[tuple[int, int], np.ndarray]:
+        """Places in each text, by its id and checksum."""
+        entries = _unpacked([x for x in zip(*(c.to_pylist() for c in found.columns)) if x[1] == kind], PLACE)
         order = np.lexsort((entries["crc"], entries["doc"]))
         doc, crc, at = (entries[x][order] for x in ("doc", "crc", "at"))
         starts = _first_of_runs(doc, crc)
@@ -256,13 +290,13 @@ def without_repeats(
 
     def compare(texts: pa.Table, found: pa.Table) -> pa.Table:
         """The strings at open positions, for the buckets by all their bytes."""
-        entries = _unpacked([x for x in zip(*(c.to_pylist() for c in found.columns)) if x[1] == OPEN], PLACE)
-        opened, packed = by_text(entries), []
-        for doc, text in zip(texts["doc"], texts["text"]) if opened else ():
-            doc, text = doc.as_py(), text.as_py()
-            at = opened.get((doc, crc := zlib.crc32(text)))
-            if at is not None:
-                starts, ids = _strings(text, at, length)
+        left, right = by_text(found, OPEN_LEFT), by_text(found, OPEN_RIGHT)
+        packed, none = [], np.empty(0, np.int64)
+        for doc, text in zip(texts["doc"], texts["text"]) if left or right else ():
+            doc, text = doc.as_py(), decompress(text.as_py())
+            key = doc, crc = doc, zlib.crc32(text)
+            if key in left or key in right:
+                starts, ids = _strings(text, left.get(key, none), right.get(key, none), length)
                 n = len(starts)
                 places = np.full(n, doc, "<i8"), np.full(n, crc, "<u4"), starts.astype("<u4")
                 packed.append(dict(zip(("refined", *PLACE), (ids, *places))))
@@ -270,7 +304,7 @@ def without_repeats(
             return pa.Table.from_batches([record_batch([[]] * len(PACKED), PACKED)])
         strings = {name: np.concatenate([x[name] for x in packed]) for name in packed[0]}
         buckets = (strings["refined"] % np.uint64(parts)).astype(np.int64)
-        return pa.Table.from_batches([record_batch(list(zip(*_packed(strings, buckets, OPEN))), PACKED)])
+        return pa.Table.from_batches([record_batch(list(zip(*_packed(strings, buckets, OPEN_LEFT))), PACKED)])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in _runs(batches):
@@ -278,17 +312,16 @@ def without_repeats(
             entries = _take(entries, np.argsort(entries["refined"], kind="stable"))
             later = _take(entries, entries["doc"] > _least_doc(entries, _first_of_runs(entries["refined"])))
             if len(later["doc"]):
-                yield record_batch(list(zip(*_packed(_place(later), later["doc"] % parts, OPEN))), PACKED)
+                yield record_batch(list(zip(*_packed(_place(later), later["doc"] % parts, OPEN_LEFT))), PACKED)
 
     cut = StructType.fromDDL("doc_id long, n_bytes long, kept binary, span_starts array<long>, span_ends array<long>")
     cut_and_carried = StructType([*cut, rows.schema["carried"]])
 
     def remove(texts: pa.Table, found: pa.Table) -> pa.Table:
-        group = list(zip(*(c.to_pylist() for c in found.columns)))
-        whole, single = (by_text(_unpacked([x for x in group if x[1] == kind], PLACE)) for kind in (COVERED, OPEN))
+        whole, single = by_text(found, COVERED), by_text(found, OPEN_LEFT)
         done, none = [], np.empty(0, np.int64)
         for doc, text in zip(texts["doc"], texts["text"]):
-            doc, text = doc.as_py(), text.as_py()
+            doc, text = doc.as_py(), decompress(text.as_py())
             key = doc, zlib.crc32(text)
             at, start = (x.get(key, none).astype(np.int64) for x in (whole, single))
             depth = np.zeros(len(text) + 1, np.int32)
@@ -306,7 +339,7 @@ def without_repeats(
         return out.append_column("carried", texts["carried"])
 
     by_text_part = texts.groupBy("part")
-    strings = by_text_part.cogroup(found.where(F.col("kind") == OPEN).groupBy("part")).applyInArrow(compare, PACKED)
+    strings = by_text_part.cogroup(found.where(F.col("kind") != COVERED).groupBy("part")).applyInArrow(compare, PACKED)
     settled = by_part(strings).mapInArrow(settle, PACKED)
     removed = found.where(F.col("kind") == COVERED).unionByName(settled)
     return by_text_part.cogroup(removed.groupBy("part")).applyInArrow(remove, cut_and_carried).withColumnRenamed("doc_id", id_col)
