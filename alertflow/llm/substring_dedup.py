@@ -243,7 +243,7 @@ def without_repeats(
     rows with a null id neither lose text nor take it from others.  Ids are whole numbers; other columns aren't read.
     """
     spark = docs.sparkSession
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
 
     def initial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
