@@ -259,8 +259,11 @@ def without_repeats(
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in _runs(batches):
-            known = [x for x in group if x[1] == COVERED]
+            known = []
+            passed_on = _unpacked([x for x in group if x[1] == COVERED], PLACE)
             for kind, entries in enumerate(_refined(_unpacked([x for x in group if x[1] != COVERED], ENTRY))):
+                if kind == COVERED:
+                    entries = {name: np.concatenate((entries[name], passed_on[name])) for name in PLACE}
                 known += _packed(entries, entries["doc"] % parts, kind)
             if known:
                 yield record_batch(list(zip(*known)), PACKED)

@@ -22,7 +22,7 @@ from alertflow.llm.decontaminate import words
 from alertflow.llm.rows import record_batch
 
 #: Lengths in bytes of the word beginnings that are features; shorter words are features as they are.
-STEMS = (4, 6)
+STEMS = (5, 8)
 GRADES = 3
 
 
@@ -52,7 +52,7 @@ def grade(found: list[set[bytes]], abusive: np.ndarray, typical: set[bytes]) ->
     return np.where(abusive, 1 + (n[:, None] > cuts).sum(1), 0)
 
 
-def fit(found: list[set[bytes]], abusive: np.ndarray, least_rows: int = 10, rounds: int = 600) -> Severity:
+def fit(found: list[set[bytes]], abusive: np.ndarray, least_rows: int = 10, rounds: int = 2_000) -> Severity:
     """Learn from rows' features and whether each is abusive."""
     total, hits = Counter(), Counter()
     for row, bad in zip(found, abusive):
@@ -61,7 +61,7 @@ def fit(found: list[set[bytes]], abusive: np.ndarray, least_rows: int = 10, roun
     rate = abusive.mean() if len(abusive) else 0.0
     # Features whose share of abusive rows is far from chance.
     apart = {x: (hits[x] - n * rate) / (n * rate * (1 - rate) + 1e-9) ** 0.5 for x, n in total.items() if n >= least_rows}
-    chosen = {x: i for i, x in enumerate(sorted(x for x, z in apart.items() if abs(z) > 10))}
+    chosen = {x: i for i, x in enumerate(sorted(x for x, z in apart.items() if abs(z) > 6))}
     grades = grade(found, abusive, {x for x in chosen if apart[x] > 0 and hits[x] > 0.5 * total[x]})
     at = np.array([(i, chosen[x]) for i, row in enumerate(found) for x in row & chosen.keys()], np.int64).reshape(-1, 2)
     above = (grades[:, None] > np.arange(GRADES)).astype(float)
