@@ -257,14 +257,18 @@ def without_repeats(
                     block, held = [], 0
         yield record_batch(list(zip(*_repeats(block, length, parts))) or [[]] * len(PACKED), PACKED)
 
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in _runs(batches):
-            known = []
             passed_on = _unpacked([x for x in group if x[1] == COVERED], PLACE)
-            for kind, entries in enumerate(_refined(_unpacked([x for x in group if x[1] != COVERED], ENTRY))):
-                if kind == COVERED:
-                    entries = {name: np.concatenate((entries[name], passed_on[name])) for name in PLACE}
-                known += _packed(entries, entries["doc"] % parts, kind)
+            later = _refined(_unpacked([x for x in group if x[1] != COVERED], ENTRY))[COVERED]
+            places = {name: np.concatenate((later[name], passed_on[name])) for name in PLACE}
+            if len(places["doc"]):
+                yield record_batch(list(zip(*_packed(places, places["doc"] % parts, COVERED))), PACKED)
+
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in _runs(batches):
+            refined = _refined(_unpacked([x for x in group if x[1] != COVERED], ENTRY))
+            known = [x for kind in (OPEN_LEFT, OPEN_RIGHT) for x in _packed(refined[kind], refined[kind]["doc"] % parts, kind)]
             if known:
                 yield record_batch(list(zip(*known)), PACKED)
 
@@ -272,7 +276,7 @@ def without_repeats(
         return df.repartition("part").sortWithinPartitions("part")
 
     buckets = rows.where("doc IS NOT NULL").select("doc", "text").mapInArrow(initial, PACKED)
-    found = by_part(buckets).mapInArrow(refine, PACKED)
+    buckets = by_part(buckets)
 
     def smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -342,7 +346,7 @@ def without_repeats(
         return out.append_column("carried", texts["carried"])
 
     by_text_part = texts.groupBy("part")
-    strings = by_text_part.cogroup(found.where(F.col("kind") != COVERED).groupBy("part")).applyInArrow(compare, PACKED)
+    strings = by_text_part.cogroup(buckets.mapInArrow(opened, PACKED).groupBy("part")).applyInArrow(compare, PACKED)
     settled = by_part(strings).mapInArrow(settle, PACKED)
-    removed = found.where(F.col("kind") == COVERED).unionByName(settled)
+    removed = buckets.mapInArrow(covered, PACKED).unionByName(settled)
     return by_text_part.cogroup(removed.groupBy("part")).applyInArrow(remove, cut_and_carried).withColumnRenamed("doc_id", id_col)
