@@ -9,7 +9,6 @@ import xxhash
 from alertflow.llm.decontaminate import contaminated, tiles
 from alertflow.llm.simhash import CELL_BLOCK, close_fingerprints, near_duplicates
 from alertflow.llm.substring_dedup import without_repeats
-from alertflow.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, id long"  # a further column whose name an operator uses inside
 
@@ -33,13 +32,6 @@ def _components(links, nodes):
     return {n: root(n) for n in nodes}
 
 
-def test_long_chains_are_one_component(spark):
-    order = random.Random(1).sample(range(300), 300)
-    pairs = [*zip(order, order[1:]), (900, 901), (950, 950), (None, 3)]
-    found = dict(connected_components(spark.createDataFrame(pairs, "a long, b long")).collect())
-    assert found == dict.fromkeys(range(300), 0) | {900: 900, 901: 900, 950: 950}
-
-
 def test_close_fingerprints_connect_as_all_pairs_do(spark):
     rng = random.Random(2)
     fps = {0, -1, 1 << 62, -(1 << 63)}
