@@ -40,6 +40,9 @@ class JobConfig:
     # Lines per ordering chunk: bounds how many mutations of one hot key a
     # single task scans in order (see operators.scan).
     chunk_lines: int = 50_000
+    # Tasks that lines are dealt out to before they are parsed; 0 leaves them as they are
+    # stored.  Useful where a table comes as a few large row groups.
+    line_partitions: int = 0
 
 
 DEFAULT_CONFIG = JobConfig()

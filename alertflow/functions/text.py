@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+#: Epoch milliseconds of the first instant of year 1 and the last of year 9999.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 # A character that is not white space in the Unicode sense used by Python's
 # str.strip(): Java's (?U)\s plus the four information separators U+001C-U+001F.
@@ -27,9 +29,14 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def calendar_ms(ms: Column) -> Column:
+    """The clock if it lies in the years 1 to 9999, else NULL: other clocks are valid numbers without a date."""
+    return F.when(ms.between(*CALENDAR_MS), ms)
+
+
 def utc_date_of_ms(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond clock, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of an epoch-millisecond clock, independent of the session time zone; NULL beyond year 9999."""
+    return F.date_from_unix_date(F.floor(calendar_ms(ms) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -43,4 +50,5 @@ def utc_date_of_ts(ts: Column) -> Column:
 
 
 def ms_to_timestamp(ms: Column) -> Column:
-    return F.timestamp_millis(ms)
+    """The instant of an epoch-millisecond clock; NULL beyond year 9999."""
+    return F.timestamp_millis(calendar_ms(ms))

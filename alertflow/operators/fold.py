@@ -68,7 +68,7 @@ def ordered_mutations(muts: DataFrame, chunk: Column, pos: Column) -> DataFrame:
 def _fold_input(state: DataFrame, muts: DataFrame, write_time: Column) -> DataFrame:
     chunk_type = muts.schema["chunk"].dataType
     pos_type = muts.schema["pos"].dataType
-    seeds = state.join(muts.select(KEY), KEY, "left_semi").select(
+    seeds = state.join(muts.select(KEY).distinct(), KEY, "left_semi").select(
         *STATE_COLUMNS,
         F.lit("seed").alias("kind"),
         *[F.lit(None).cast(muts.schema[c].dataType).alias(c) for c in ROW_REF],
@@ -162,7 +162,7 @@ def current_state(state: DataFrame, muts: DataFrame, write_time: Column | None =
         ]
     )
     folded = folded.select(KEY, *[F.col(f"{g}.{c}").alias(c) for g, (cols, _) in WRITE_GROUPS.items() for c in cols])
-    untouched = state.join(muts.select(KEY), KEY, "left_anti")
+    untouched = state.join(muts.select(KEY).distinct(), KEY, "left_anti")
     return untouched.select(*STATE_COLUMNS).unionByName(folded.select(*STATE_COLUMNS))
 
 

@@ -99,7 +99,7 @@ def alert_backfill_job(
     if batches <= 1:
         job.run_bounded(notices, 0)
     else:
-        cuts = notices.select(order.alias("t")).approxQuantile("t", [i / batches for i in range(1, batches)], 0.0)
+        cuts = notices.select(order.alias("t")).approxQuantile("t", [i / batches for i in range(1, batches)], 0.001)
         bounds = [None, *sorted(set(cuts)), None]
         for i in range(len(bounds) - 1):
             lo, hi = bounds[i], bounds[i + 1]
@@ -185,8 +185,6 @@ def write_serving_table(spark: SparkSession, base_dir: str, batch_id: int = 0, c
     root = run_folder(spark, "serving")
     tables(spark, base_dir).state.write.parquet(f"{root}/base")
     changed = state_changes(spark, base_dir, cfg).drop("change").withColumn("updatedtimestamp", F.current_timestamp())
-    outputs.merge_serving_table(changed, root, batch_id)
-    # A repeated write of the same batch replaces that batch's changes and leaves the table as it is.
     return outputs.merge_serving_table(changed, root, batch_id)
 
 

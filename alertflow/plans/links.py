@@ -3,11 +3,8 @@
 Two entities are linked when one status line names both, or when they share a
 customer.  Instead of emitting every pair inside a line or a customer (which
 grows with the square of a hot customer's entities), each entity is joined to
-a *hub* (the line, or the customer) and components are found on that
-bipartite graph by min-label propagation: every hub takes the smallest label of
-its entities, every entity the smallest label of its hubs, until nothing
-changes.  Each round is two grouped aggregations; lineage is cut with a
-checkpoint every few rounds.
+a *hub* (the line, or the customer), and components are found on that
+bipartite graph.
 """
 
 from __future__ import annotations
@@ -16,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertflow.config import DEFAULT_CONFIG, JobConfig
+from alertflow.operators.components import connected_components
 from alertflow.plans.common import all_mutations, tables
 from alertflow.schemas import KEY
-from alertflow.session import materialize
 
 
 def entity_hubs(muts: DataFrame) -> DataFrame:
@@ -33,31 +30,19 @@ def entity_hubs(muts: DataFrame) -> DataFrame:
     return line_hubs.unionByName(customer_hubs).distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 50, checkpoint_every: int = 3) -> DataFrame:
+def entity_components(links: DataFrame) -> DataFrame:
     """(key, label) where label is the smallest key of the key's component (binary string order)."""
-    links = materialize(links)
-    labels = links.select(KEY).distinct().withColumn("label", F.col(KEY))
-    for round_no in range(1, max_rounds + 1):
-        hub_label = links.join(labels, KEY).groupBy("hub").agg(F.min("label").alias("hub_label"))
-        proposed = links.join(hub_label, "hub").groupBy(KEY).agg(F.min("hub_label").alias("proposed"))
-        new_labels = labels.join(proposed, KEY, "left").select(
-            KEY, F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label")
-        )
-        if round_no % checkpoint_every == 0:
-            new_labels = materialize(new_labels)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), KEY).where(
-            F.col("label") != F.col("old")
-        )
-        labels = new_labels
-        if changed.limit(1).count() == 0:
-            break
-    return labels
+    node = F.concat(F.lit("entity:"), F.col(KEY))
+    components = connected_components(links.select(node.alias("entity"), F.concat(F.lit("hub:"), F.col("hub")).alias("hub")))
+    keys = components.where(F.col("node").startswith("entity:")).select(F.expr("substring(node, 8)").alias(KEY), "component")
+    least = keys.groupBy("component").agg(F.min(KEY).alias("label"))
+    return keys.join(least, "component").select(KEY, "label")
 
 
 def linked_entity_groups(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per entity in a group of two or more: the group's smallest key and its size."""
     muts = all_mutations(tables(spark, base_dir), cfg)
-    labels = connected_components(entity_hubs(muts))
+    labels = entity_components(entity_hubs(muts))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         labels.join(sizes, "label")

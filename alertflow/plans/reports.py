@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.functions import json as J
-from alertflow.functions.text import MS_PER_DAY, is_blank, utc_date_of_ms, utc_date_of_ts
+from alertflow.functions.text import MS_PER_DAY, is_blank, ms_to_timestamp, utc_date_of_ms, utc_date_of_ts
 from alertflow.operators import documents as D
 from alertflow.operators import fold, scan
 from alertflow.operators.contracts import ARRIVAL_CONTRACT, STATUS_CONTRACT, Arr, Obj
@@ -243,11 +243,14 @@ def portfolio_drift(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT
 def sliding_alert_rate_per_customer(
     spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Arrivals and distinct entities per customer in one-hour windows sliding every 15 minutes."""
+    """Arrivals and distinct entities per customer in one-hour windows sliding every 15 minutes.
+
+    Arrivals whose creation clock has no calendar date (beyond year 9999) are in no window.
+    """
     muts = _muts(spark, base_dir, cfg).where(
         (F.col("kind") == "arrival") & F.col("customer_id").isNotNull() & F.col("alert_create_timestamp").isNotNull()
     )
-    ts = F.timestamp_millis(F.col("alert_create_timestamp"))
+    ts = ms_to_timestamp(F.col("alert_create_timestamp"))
     return (
         muts.groupBy("customer_id", F.window(ts, "1 hour", "15 minutes").alias("w"))
         .agg(F.count(F.lit(1)).alias("arrivals"), F.countDistinct(KEY).alias("entities"))

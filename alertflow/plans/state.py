@@ -7,6 +7,7 @@ and returns a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -136,7 +137,7 @@ def alert_state_history(spark: SparkSession, base_dir: str, cfg: JobConfig = DEF
     t = tables(spark, base_dir)
     muts = keyed_mutations(t, cfg)
     hist = fold.history(t.state, muts)
-    untouched = t.state.join(muts.select(KEY), KEY, "left_anti").select(
+    untouched = t.state.join(muts.select(KEY).distinct(), KEY, "left_anti").select(
         KEY,
         *STATE_VALUE_COLUMNS,
         F.lit(0).cast("bigint").alias("version"),
@@ -162,10 +163,15 @@ def alert_state_as_of(
     """
     t = tables(spark, base_dir)
     if as_of is None:
-        lo, hi = t.objects.agg(F.min("created_at"), F.max("created_at")).first()
-        as_of = lo + (hi - lo) / 2
-    muts = keyed_mutations(t, cfg).where(F.col("created_at") <= F.lit(as_of).cast("timestamp"))
-    return fold.current_state(t.state, muts)
+        lo, hi = t.objects.agg(F.unix_micros(F.min("created_at")), F.unix_micros(F.max("created_at"))).first()
+        micros = 0 if lo is None else (lo + hi) // 2
+    else:
+        moment = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+        moment = moment if moment.tzinfo else moment.replace(tzinfo=_dt.timezone.utc)
+        micros = (moment - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // _dt.timedelta(microseconds=1)
+    # Later files are left out before their lines are read.
+    landed = replace(t, objects=t.objects.where(F.col("created_at") <= F.timestamp_micros(F.lit(micros))))
+    return fold.current_state(t.state, keyed_mutations(landed, cfg))
 
 
 def state_changes(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -230,7 +236,7 @@ def state_daily_snapshots(spark: SparkSession, base_dir: str, cfg: JobConfig = D
         *[F.col(f"row.{c}").alias(c) for c in STATE_VALUE_COLUMNS],
         F.explode(F.sequence(F.col("day"), F.col("last"))).alias("snapshot_date"),
     )
-    untouched = t.state.join(muts.select(KEY), KEY, "left_anti").select(
+    untouched = t.state.join(muts.select(KEY).distinct(), KEY, "left_anti").select(
         KEY, *STATE_VALUE_COLUMNS, F.explode(F.sequence(d0, d1)).alias("snapshot_date")
     )
     return untouched.unionByName(changed)

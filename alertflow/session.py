@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,7 @@ def shared_work_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path and sc.master.startswith("local"):
+    if not path and re.fullmatch(r"local(\[.*\])?", sc.master):
         # One machine runs every task in local mode, so its own temporary folder is shared.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="alertflow-local-"))
         path = sc.getCheckpointDir()

@@ -26,17 +26,9 @@ def route(path: Column, cfg: JobConfig = DEFAULT_CONFIG) -> Column:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input arrives in fewer splits than that.
-
-    Parsing and validating a line is CPU work; a small table stored as one
-    Parquet row group would otherwise be validated by a single task.  Large
-    inputs already arrive in many splits and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def spread(lines: DataFrame, cfg: JobConfig) -> DataFrame:
+    """Deal the lines out to ``cfg.line_partitions`` tasks, or leave them as they are stored if it is 0."""
+    return lines.repartition(cfg.line_partitions) if cfg.line_partitions else lines
 
 
 def routed_objects(objects: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -55,7 +47,7 @@ def routed_lines(objects: DataFrame, lines: DataFrame, cfg: JobConfig = DEFAULT_
     far smaller than the lines; adaptive execution broadcasts it when its
     measured size allows and shuffles otherwise.
     """
-    return spread(lines).join(routed_objects(objects, cfg), "object_uri").select(
+    return spread(lines, cfg).join(routed_objects(objects, cfg), "object_uri").select(
         "object_uri",
         "line_no",
         "line",
@@ -65,7 +57,9 @@ def routed_lines(objects: DataFrame, lines: DataFrame, cfg: JobConfig = DEFAULT_
     )
 
 
-def scan_notified_lines(paths: DataFrame, objects: DataFrame, lines: DataFrame) -> DataFrame:
+def scan_notified_lines(
+    paths: DataFrame, objects: DataFrame, lines: DataFrame, cfg: JobConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Expand routed notice paths into their lines (a notice repeated yields the lines again).
 
     ``paths`` carries at least ``path`` and ``feed``; its other columns pass
@@ -74,7 +68,7 @@ def scan_notified_lines(paths: DataFrame, objects: DataFrame, lines: DataFrame)
     existing = objects.select(F.col("object_uri").alias("path"))
     routed = paths.where(F.col("feed") != "unmatched").join(existing, "path", "left_semi")
     return routed.join(
-        spread(lines).select(F.col("object_uri").alias("path"), "line_no", "line"), "path"
+        spread(lines, cfg).select(F.col("object_uri").alias("path"), "line_no", "line"), "path"
     ).withColumn("text", strip_one_cr(F.col("line")))
 
 

@@ -87,7 +87,7 @@ class AlertJob:
                 S.quarantine_files(paths, cfg),
                 S.quarantine_missing_files(paths, self.objects, cfg),
             ]
-            lines = S.scan_notified_lines(paths, self.objects, self._lines_for(paths)).withColumnRenamed(
+            lines = S.scan_notified_lines(paths, self.objects, self._lines_for(paths), cfg).withColumnRenamed(
                 "path", "object_uri"
             )
             validated = validate(lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -143,7 +143,7 @@ class AlertJob:
             self.between_sinks(batch_id)
 
         keyed = notice_order(muts, cfg)
-        seeds = self.state.as_of(batch_id, keys=keyed.select(KEY))
+        seeds = self.state.as_of(batch_id, keys=keyed.select(KEY).distinct())
         changed = fold.current_state(seeds, keyed)
         self.state.commit(batch_id, changed)
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
