@@ -97,10 +97,13 @@ def as_string(v: Column) -> Column:
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
 
 
-def as_text(v: Column) -> Column:
-    """Strings as their exact text, other non-null values as their JSON text, null as NULL."""
+def as_text(v: Column, written: Column) -> Column:
+    """Strings as their exact text, other non-null values as their JSON text, null as NULL.
+
+    ``written`` is the JSON text as the document has it (``7.0``, keys in their order), where it is known.
+    """
     return F.when(is_string(v), F.try_variant_get(v, "$", "string")).when(
-        ~is_json_null(v), F.to_json(v)
+        ~is_json_null(v), F.coalesce(written, F.to_json(v))
     )
 
 

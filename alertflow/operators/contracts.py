@@ -128,6 +128,62 @@ class Arr(Node):
         return _bind(J.as_array(v), body)
 
 
+@dataclass(frozen=True)
+class OneOf(Node):
+    """A value of any of the named JSON Schema types; an object or array must also satisfy ``inner``."""
+
+    types: tuple[str, ...]
+    inner: tuple[Node, ...] = ()
+
+    def error(self, v: Column, path: Column) -> Column:
+        number = J.json_type(v).rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
+        tests = {
+            "null": J.is_json_null(v),
+            "string": J.is_string(v),
+            "boolean": J.json_type(v) == "BOOLEAN",
+            "integer": J.as_bigint_if_integer(v).isNotNull(),
+            "number": number,
+            "object": J.is_object(v),
+            "array": J.is_array(v),
+        }
+        fits = F.lit(False)
+        for name in self.types:
+            fits = fits | F.coalesce(tests[name], F.lit(False))
+        wrong = F.concat(F.lit("type: "), path, F.lit(" must be " + " or ".join(self.types)))
+        inner = [F.when(J.is_object(v) if isinstance(n, Obj) else J.is_array(v), n.error(v, path)) for n in self.inner]
+        return F.coalesce(F.when(~fits, wrong), *inner)
+
+
+JSON_TYPES = ("null", "string", "boolean", "integer", "number", "object", "array")
+
+
+def contract_from_schema(schema: dict) -> Node:
+    """A contract from a JSON Schema that uses ``type``, ``properties``, ``required`` and ``items``."""
+    named = schema.get("type", JSON_TYPES)
+    types = (named,) if isinstance(named, str) else tuple(named)
+    unknown = set(types) - set(JSON_TYPES)
+    if unknown:
+        raise ValueError(f"unknown types in the contract: {sorted(unknown)}")
+    required = set(schema.get("required", ()))
+    declared = {name: contract_from_schema(s) for name, s in schema.get("properties", {}).items()}
+    declared |= {name: Anything() for name in sorted(required - set(declared))}
+    inner: list[Node] = []
+    if declared and "object" in types:
+        inner.append(Obj(tuple(Prop(name, node, name in required) for name, node in declared.items())))
+    if "items" in schema and "array" in types:
+        inner.append(Arr(contract_from_schema(schema["items"])))
+    return Anything() if types == JSON_TYPES and not inner else OneOf(types, tuple(inner))
+
+
+def with_optional(contract: Node, key: str) -> Node:
+    """The same contract, but objects may lack ``key``."""
+    if isinstance(contract, Arr):
+        return Arr(with_optional(contract.items, key))
+    if isinstance(contract, Obj):
+        return Obj(tuple(Prop(p.name, with_optional(p.node, key), p.required and p.name != key) for p in contract.props))
+    return contract
+
+
 def check(contract: Node, doc: Column) -> Column:
     """First failure of ``doc`` against ``contract`` as text, or NULL when it conforms."""
     return contract.error(doc, F.lit("$"))

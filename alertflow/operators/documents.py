@@ -78,27 +78,35 @@ def typed_entity(e: Column) -> Column:
     return F.try_variant_get(e, "$", ENTITY_TYPE)
 
 
-def entity_fields(e: Column) -> dict[str, Column]:
-    """Columns taken from one entity (an ``id`` or an ``ids`` element), given as a variant."""
-    return typed_entity_fields(typed_entity(e))
+# The fields that may hold any JSON value, read as the text they are written with.
+_WRITTEN_FIELDS = ", ".join(f"{c}: string" for c in ["customer_id", *PORTFOLIO])
+_WRITTEN_ENTITY = f"struct<payload: struct<schema: struct<{_WRITTEN_FIELDS}>>>"
+# Such a field with a value that is neither a string nor null; its key might also be written with escapes.
+_OTHER_VALUE = r'"customer_(id|portfolio_\w+)"\s*:\s*[^\s"n]|\\u'
 
 
-def typed_entity_fields(t: Column) -> dict[str, Column]:
-    """Columns taken from one entity already cast by :func:`typed_entity`."""
+def written_entities(text: Column, feed: Column) -> Column:
+    """Per entity of a line, its free-typed values as written; NULL for lines where all are strings or null."""
+    doc = F.from_json(text, f"id {_WRITTEN_ENTITY}, ids array<{_WRITTEN_ENTITY}>")
+    return F.when(text.rlike(_OTHER_VALUE), F.when(feed == "arrival", F.array(doc["id"])).otherwise(doc["ids"]))
+
+
+def typed_entity_fields(t: Column, written: Column) -> dict[str, Column]:
+    """Columns taken from one entity cast by :func:`typed_entity`, and its element of :func:`written_entities`."""
     s = t["payload"]["schema"]
     fields = {
         "alert_id": s["alert_id"],
         "alert_type": t["channelId"],
-        "customer_id": J.as_text(s["customer_id"]),
+        "customer_id": J.as_text(s["customer_id"], written["payload"]["schema"]["customer_id"]),
         KEY: t["identifier"],
     }
     for p in PORTFOLIO:
-        fields[p] = J.as_text(s[p])
+        fields[p] = J.as_text(s[p], written["payload"]["schema"][p])
     return fields
 
 
 def entities(validated: DataFrame, cfg: JobConfig = DEFAULT_CONFIG, keep: list[str] | None = None) -> DataFrame:
-    """One row per entity of every valid, routed document: adds ``kind``, ``entity_pos``, ``entity``.
+    """One row per entity of every valid, routed document: adds ``kind``, ``entity_pos``, ``entity``, ``written``.
 
     Arrivals keep only alerted documents; statuses keep the two handled
     machines.  An empty ``ids`` gives no rows; repeated entities stay.
@@ -112,12 +120,13 @@ def entities(validated: DataFrame, cfg: JobConfig = DEFAULT_CONFIG, keep: list[s
     carried = ["object_uri", "line_no", "feed", "doc", *(keep or [])]
     return (
         validated.where(F.col("valid"))
-        .select(*dict.fromkeys(carried))
+        .select(*dict.fromkeys(carried), written_entities(F.col("text"), F.col("feed")).alias("written"))
         .withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
         .select("*", F.posexplode(listed).alias("entity_pos", "entity"))
         .withColumn("entity_pos", F.col("entity_pos").cast("int"))
         .withColumn("entity", typed_entity(F.col("entity")))
+        .withColumn("written", F.get("written", F.col("entity_pos")))
     )
 
 
@@ -129,7 +138,7 @@ def to_mutations(ents: DataFrame, cfg: JobConfig = DEFAULT_CONFIG, keep: list[st
     non-string customer and portfolio values become their JSON text.
     """
     keep = keep or []
-    f = typed_entity_fields(_entity())
+    f = typed_entity_fields(_entity(), F.col("written"))
     kind = F.col("kind")
     is_status = kind != "arrival"
     cols = {
@@ -175,7 +184,7 @@ def alerted_arrivals(validated: DataFrame) -> DataFrame:
 def parse_arrival_documents(validated: DataFrame) -> DataFrame:
     """Typed view of every valid arrival document."""
     e = J.child(_doc(), "id")
-    f = entity_fields(e)
+    f = typed_entity_fields(typed_entity(e), F.get(written_entities(F.col("text"), F.col("feed")), F.lit(0)))
     alert = J.child(_doc(), "alert")
     return validated.where(F.col("valid") & (F.col("feed") == "arrival")).select(
         "object_uri",
@@ -211,7 +220,7 @@ def first_reason(validated: DataFrame) -> DataFrame:
 def explode_entities(validated: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per entity of each routed status line, with the document's state, reason and clock."""
     ents = entities(validated.where(F.col("feed") == "status"), cfg)
-    f = typed_entity_fields(_entity())
+    f = typed_entity_fields(_entity(), F.col("written"))
     return ents.select(
         "object_uri",
         "line_no",

@@ -13,24 +13,26 @@ from pyspark.sql import functions as F
 from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.functions import json as J
 from alertflow.functions.text import strip_one_cr
-from alertflow.operators.contracts import ARRIVAL_CONTRACT, STATUS_CONTRACT, check
+from alertflow.operators.contracts import CONTRACTS, Node, check
+from alertflow.schemas import KEY
 
 PARSE_ERROR = "parse: line is not a single JSON document"
 
 
-def validate(lines: DataFrame) -> DataFrame:
+def validate(lines: DataFrame, contracts: dict[str, Node] = CONTRACTS) -> DataFrame:
     """Add ``doc`` (the parsed document), ``error`` and ``valid`` to feed lines.
 
     Input needs ``feed`` ('arrival' or 'status') and ``line``; ``text`` (the line
-    without one trailing carriage return) is added when absent.
+    without one trailing carriage return) is added when absent.  ``contracts`` gives
+    each feed's contract.
     """
     if "text" not in lines.columns:
         lines = lines.withColumn("text", strip_one_cr(F.col("line")))
     parsed = lines.withColumn("doc", J.parse_document(F.col("text")))
     doc = F.col("doc")
     error = F.when(doc.isNull(), F.lit(PARSE_ERROR)).otherwise(
-        F.when(F.col("feed") == "arrival", check(ARRIVAL_CONTRACT, doc)).otherwise(
-            check(STATUS_CONTRACT, doc)
+        F.when(F.col("feed") == "arrival", check(contracts["arrival"], doc)).otherwise(
+            check(contracts["status"], doc)
         )
     )
     return parsed.withColumn("error", error).withColumn("valid", F.col("error").isNull())
@@ -41,6 +43,17 @@ def verdicts(validated: DataFrame) -> DataFrame:
     return validated.select("object_uri", "line_no", "line", "valid", "error")
 
 
+def keyless_mutations(muts: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One error record per mutation without a key; ``muts`` carries ``text`` and ``feed``."""
+    return muts.where(F.col(KEY).isNull()).select(
+        F.col("object_uri").alias("input_file_name"),
+        F.lit(cfg.state_table_name).alias("target_table_name"),
+        F.lit("required: entity identifier is null").alias("error_message"),
+        F.col("text").alias("event_data"),
+        F.col("feed").alias("contract"),
+    )
+
+
 def quarantine_records(
     validated: DataFrame, cfg: JobConfig = DEFAULT_CONFIG, file_column: str = "object_uri"
 ) -> DataFrame:

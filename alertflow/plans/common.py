@@ -6,6 +6,8 @@ object's creation time, its uri, the line number and the entity position.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from alertflow.operators.documents import mutations
 from alertflow.operators.fold import ordered_mutations
 from alertflow.operators.validation import validate
 from alertflow.session import materialize
-from alertflow.sources.files import routed_lines
+from alertflow.sources.files import route, routed_lines
 from alertflow.sources.tables import FeedTables, load_feed_tables
 
 
@@ -22,6 +24,12 @@ def tables(spark: SparkSession, base_dir: str) -> FeedTables:
     return load_feed_tables(spark, base_dir)
 
 
+def only_kind(t: FeedTables, kind: str, cfg: JobConfig = DEFAULT_CONFIG) -> FeedTables:
+    """The tables with only the files that can give mutations of ``kind``, so that no other line is parsed."""
+    feed = "arrival" if kind == "arrival" else "status"
+    return replace(t, objects=t.objects.where(route(F.col("name"), cfg) == feed))
+
+
 def validated_lines(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG, reuse: bool = False) -> DataFrame:
     """Every line of every routed object, once, with its parsed document and verdict.
 

@@ -14,7 +14,7 @@ from alertflow.operators import documents as D
 from alertflow.operators import validation as V
 from alertflow.operators.messages import alert_messages as wrap_messages
 from alertflow.plans.common import all_mutations as _all_mutations
-from alertflow.plans.common import tables, validated_lines
+from alertflow.plans.common import only_kind, tables, validated_lines
 from alertflow.schemas import ERROR_COLUMNS, KEY, MUTATION_OUTPUT_COLUMNS
 from alertflow.sources import files as S
 from alertflow.sources import notices as N
@@ -103,7 +103,8 @@ def all_mutations(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_C
 
 
 def _kind(spark: SparkSession, base_dir: str, kind: str, cfg: JobConfig) -> DataFrame:
-    return all_mutations(spark, base_dir, cfg).where(F.col("kind") == kind)
+    t = only_kind(tables(spark, base_dir), kind, cfg)
+    return _all_mutations(t, cfg).where(F.col("kind") == kind).select(*MUTATION_OUTPUT_COLUMNS)
 
 
 def flatten_arrivals(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:

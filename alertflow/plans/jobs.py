@@ -46,7 +46,9 @@ def make_job(
     cfg: JobConfig = DEFAULT_CONFIG,
     error_table: str | None = None,
     between_sinks=None,
+    state: DataFrame | None = None,
 ) -> AlertJob:
+    """A job over the tables of ``base_dir`` that writes under ``root``; it starts from ``state``, or the stored one."""
     t = tables(spark, base_dir)
     outs = JobOutputs(
         state_root=f"{root}/state",
@@ -54,7 +56,7 @@ def make_job(
         error_table=error_table,
         errors_root=None if error_table else f"{root}/errors",
     )
-    return AlertJob(spark, t.objects, t.lines, t.state, outs, cfg, between_sinks=between_sinks)
+    return AlertJob(spark, t.objects, t.lines, t.state if state is None else state, outs, cfg, between_sinks=between_sinks)
 
 
 # ---- streaming and bounded runs -----------------------------------------------------------
@@ -120,11 +122,17 @@ def publish_messages(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAUL
     return spark.read.text(job.outputs.messages_root).select("value")
 
 
+def new_error_table(spark: SparkSession, root: str) -> str:
+    """The name of a new, empty error table kept under ``root``."""
+    table = "alert_errors_" + root.rsplit("-", 1)[-1]
+    outputs.create_error_table(spark, table, f"{root}/error_table")
+    return table
+
+
 def append_errors(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Run the stream job against an (initially empty) error table and return the table's content."""
     root = run_folder(spark, "errors")
-    table = "alert_errors_" + root.rsplit("-", 1)[-1]
-    outputs.create_error_table(spark, table, f"{root}/error_table")
+    table = new_error_table(spark, root)
     job = make_job(spark, base_dir, root, cfg, error_table=table)
     job.run_stream(notice_glob(base_dir), f"{root}/checkpoint")
     return spark.table(table)

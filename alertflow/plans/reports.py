@@ -20,6 +20,7 @@ from alertflow.operators.contracts import ARRIVAL_CONTRACT, STATUS_CONTRACT, Arr
 from alertflow.plans import state as S
 from alertflow.plans.common import all_mutations, keyed_mutations, tables, validated_lines
 from alertflow.schemas import KEY, PORTFOLIO
+from alertflow.session import materialize
 from alertflow.sources import files as FS
 from alertflow.sources import notices as N
 
@@ -263,31 +264,29 @@ def status_sessions(
 ) -> DataFrame:
     """Bursts of status updates per entity, split by gaps of at least ``gap_ms``.
 
-    Clocks are sorted per key; the previous clock comes from a chunked scan
-    (chunks are hours of clock time), so a hot entity is sessionised by many
-    tasks rather than one.
+    Updates with the same clock are counted first, so ten minutes of clock time
+    hold at most 600,000 rows of an entity.  Those are the chunks of the scans
+    that follow, which spread a hot entity over many tasks.
     """
-    # The chunked scans below read their input twice, so the mutations are checkpointed.
-    muts = _muts(spark, base_dir, cfg, reuse=True).where(
+    muts = _muts(spark, base_dir, cfg).where(
         F.col("kind").isin(*STATUS_KINDS) & F.col(KEY).isNotNull() & F.col("alert_update_timestamp").isNotNull()
     )
-    rows = muts.select(
-        KEY,
-        F.col("alert_update_timestamp").alias("clock"),
-        (F.col("kind") == "fraud").alias("is_fraud"),
-        F.struct(F.floor(F.col("alert_update_timestamp") / F.lit(3_600_000)).alias("h")).alias("chunk"),
-        F.struct("alert_update_timestamp", "object_uri", "line_no", "entity_pos").alias("pos"),
+    clocks = muts.groupBy(KEY, F.col("alert_update_timestamp").alias("clock")).agg(
+        F.count(F.lit(1)).alias("updates"), F.count(F.when(F.col("kind") == "fraud", 1)).alias("fraud_updates")
     )
-    with_prev = scan.running(rows, KEY, lasts={"prev": (F.lit(True), F.col("clock"))}, inclusive=False)
-    starts = with_prev.withColumn(
-        "starts", F.col("prev").isNull() | (F.col("clock") - F.col("prev") >= F.lit(gap_ms))
+    # The scans read their input more than once.
+    rows = materialize(clocks).select(
+        "*", F.struct(F.floor(F.col("clock") / F.lit(600_000)).alias("m")).alias("chunk"), F.struct("clock").alias("pos")
     )
+    with_prev = scan.running(rows, KEY, lasts={"prev": (F.lit(True), F.col("clock"))}, inclusive=False)
+    gap = F.col("clock").cast("decimal(20,0)") - F.col("prev").cast("decimal(20,0)")
+    starts = with_prev.withColumn("starts", F.col("prev").isNull() | (gap >= F.lit(gap_ms)))
     numbered = scan.running(starts, KEY, counts={"session": F.col("starts")})
     return numbered.groupBy(KEY, "session").agg(
         F.min("clock").alias("session_start"),
         F.max("clock").alias("session_end"),
-        F.count(F.lit(1)).alias("updates"),
-        F.count(F.when(F.col("is_fraud"), 1)).alias("fraud_updates"),
+        F.sum("updates").alias("updates"),
+        F.sum("fraud_updates").alias("fraud_updates"),
     ).drop("session")
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.functions.text import utc_date_of_ts
 from alertflow.operators import fold, scan
-from alertflow.plans.common import keyed_mutations, tables
+from alertflow.plans.common import all_mutations, keyed_mutations, object_order, only_kind, tables
 from alertflow.schemas import KEY, MUTATION_COLUMNS, STATE_COLUMNS, STATE_VALUE_COLUMNS
+from alertflow.session import materialize
 
 
 def alert_current_state(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -28,8 +29,8 @@ def alert_current_state(spark: SparkSession, base_dir: str, cfg: JobConfig = DEF
 def _only(kind: str):
     def plan(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
         t = tables(spark, base_dir)
-        muts = keyed_mutations(t, cfg).where(F.col("kind") == kind)
-        return fold.current_state(t.state, muts)
+        muts = all_mutations(only_kind(t, kind, cfg), cfg).where(F.col("kind") == kind)
+        return fold.current_state(t.state, materialize(object_order(muts, cfg)))
 
     return plan
 
@@ -69,18 +70,20 @@ def freshness_guard(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT
 def mutation_log(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every keyed mutation in applied order with its 1-based position and the fold's verdict.
 
-    The position is an offset per chunk (from a running sum over the chunk
-    counts, one row per chunk) plus the rank inside the chunk, so no single
-    task orders the whole feed.
+    The position is the rank inside a chunk plus the mutations of earlier chunks
+    of the same hour plus those of earlier hours.  Only the last sum runs in one
+    task, over one row per hour of the feed.
     """
     judged = judged_mutations(spark, base_dir, cfg)
-    counts = judged.groupBy("chunk").agg(F.count(F.lit(1)).alias("n"))
-    offsets = counts.select(
-        "chunk",
-        F.coalesce(
-            F.sum("n").over(Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("offset"),
-    )
+    hour = F.floor(F.unix_seconds("chunk.c.t") / 3600).alias("hour")
+    counts = judged.groupBy("chunk", hour).agg(F.count(F.lit(1)).alias("n"))
+
+    def earlier(window):
+        return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    hours = counts.groupBy("hour").agg(F.sum("n").alias("n")).select("hour", earlier(Window.orderBy("hour")).alias("before"))
+    in_hour = counts.select("chunk", "hour", earlier(Window.partitionBy("hour").orderBy("chunk")).alias("within"))
+    offsets = in_hour.join(hours, "hour").select("chunk", (F.col("before") + F.col("within")).alias("offset"))
     ranked = judged.withColumn("rank", F.row_number().over(Window.partitionBy("chunk").orderBy("pos")))
     return ranked.join(offsets, "chunk").select(
         *fold.ROW_REF,
@@ -135,9 +138,13 @@ def alert_state_history(spark: SparkSession, base_dir: str, cfg: JobConfig = DEF
     Keys no mutation touches keep only their version 0.
     """
     t = tables(spark, base_dir)
-    muts = keyed_mutations(t, cfg)
-    hist = fold.history(t.state, muts)
-    untouched = t.state.join(muts.select(KEY).distinct(), KEY, "left_anti").select(
+    return versions(t.state, keyed_mutations(t, cfg))
+
+
+def versions(stored: DataFrame, muts: DataFrame) -> DataFrame:
+    """The versions of every key of ``stored`` or ``muts``, with the place of the mutation that made each."""
+    hist = fold.history(stored, muts)
+    untouched = stored.join(muts.select(KEY).distinct(), KEY, "left_anti").select(
         KEY,
         *STATE_VALUE_COLUMNS,
         F.lit(0).cast("bigint").alias("version"),

@@ -32,6 +32,20 @@ def notification_stream(
     return reader.parquet(source_dir)
 
 
+def notices_from_records(records: DataFrame) -> DataFrame:
+    """Notices from broker records: ``value`` holds the body as UTF-8 bytes, other columns stay.
+
+    A body that is not UTF-8 becomes null, which the job quarantines like any other unreadable notice.
+    """
+    return records.withColumn("data", F.try_validate_utf8(F.col("value").cast("string"))).drop("value")
+
+
+def numbered_copies(notices: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0, so that each delivery of a notice has its own place in the order."""
+    counted = notices.groupBy(*notices.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.select(*notices.columns, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("copy"))
+
+
 def decode_notices(notices: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add ``path`` (NULL when the body does not qualify), ``notice_error`` and ``feed``."""
     doc = J.parse_document(F.col("data"))

@@ -13,7 +13,7 @@ Each micro-batch of notices is processed by :func:`process_batch`:
 
 Mutations are ordered by notice publish time, notice id, line number and
 entity position; every notice row counts, so a redelivered notice processes
-its file again.  Batches are applied in batch-id order, and a retried batch
+its whole file again, after the first copy's.  Batches are applied in batch-id order, and a retried batch
 restarts from the state committed before it (see :class:`StateTable`).
 """
 
@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.operators import fold
 from alertflow.operators.documents import mutations
-from alertflow.operators.messages import alert_messages
-from alertflow.operators.validation import quarantine_records, validate
+from alertflow.operators.messages import ALL_FIELDS, alert_messages
+from alertflow.operators.validation import keyless_mutations, quarantine_records, validate
+from alertflow.plans.common import object_order
 from alertflow.schemas import ERROR_COLUMNS, KEY
 from alertflow.sinks import outputs
 from alertflow.sources import files as S
@@ -40,6 +41,10 @@ from alertflow.sources.tables import as_instants
 from alertflow.streaming.state_table import StateTable
 
 
+# Puts mutations in the order in which they are applied.
+Order = Callable[[DataFrame, JobConfig], DataFrame]
+
+
 @dataclass
 class JobOutputs:
     """Where a run writes: state root, message folder and error table (or error folder)."""
@@ -69,6 +74,10 @@ class AlertJob:
     # Write a full snapshot of the state after every this many batches, so
     # readers scan a bounded number of change folders (0 disables).
     snapshot_every: int = 50
+    # Fields of each kind's messages, and where messages go: called with a batch's messages
+    # (``value``, UTF-8 bytes) and its id.  Without it they are written as files.
+    message_fields: dict[str, list[str]] = field(default_factory=lambda: ALL_FIELDS)
+    publish: Callable[[DataFrame, int], None] | None = None
     state: StateTable = field(init=False)
 
     def __post_init__(self) -> None:
@@ -78,7 +87,7 @@ class AlertJob:
 
     def process_batch(self, notices: DataFrame, batch_id: int) -> None:
         cfg = self.cfg
-        notices = as_instants(notices)
+        notices = N.numbered_copies(as_instants(notices))
         decoded = N.decode_notices(notices, cfg).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             paths = decoded.where(F.col("path").isNotNull())
@@ -93,16 +102,36 @@ class AlertJob:
             validated = validate(lines).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 errors.append(quarantine_records(validated, cfg))
-                self._emit(validated, errors, batch_id)
+                self._emit(validated, errors, batch_id, notice_order, ["notice_id", "publish_time", "copy"])
             finally:
                 validated.unpersist()
         finally:
             decoded.unpersist()
 
+    def sweep(self, notices: DataFrame) -> None:
+        """Process, once and in landing order, every feed file that neither ``notices`` nor an earlier sweep named."""
+        batch_id = self.state.next_batch()
+        named = N.notification_paths(as_instants(notices), self.cfg).select(F.col("path").alias("object_uri"))
+        missed = S.routed_objects(self.objects, self.cfg).join(named, "object_uri", "left_anti")
+        swept = self.state.notes("swept")
+        if swept is not None:
+            missed = missed.join(swept, "object_uri", "left_anti")
+        self.state.note("swept", batch_id, missed.select("object_uri"))
+        objects = self.objects.join(missed, "object_uri", "left_semi")
+        lines = self._lines_for(missed.withColumnRenamed("object_uri", "path"))
+        validated = validate(S.routed_lines(objects, lines, self.cfg)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._emit(validated, [quarantine_records(validated, self.cfg)], batch_id, object_order, ["created_at"])
+        finally:
+            validated.unpersist()
+
     def _lines_for(self, paths: DataFrame) -> DataFrame:
         """Lines of the batch's routed, listed objects: from the table, or read from the store."""
         if not self.read_store:
-            return self.lines
+            # A range of names reaches the scan, which then skips the row groups of other files.
+            name = F.col("path")
+            first, last = paths.where(F.col("feed") != "unmatched").agg(F.min(name), F.max(name)).first()
+            return self.lines.where(F.col("object_uri").between(F.lit(first), F.lit(last)))
         listed = self.objects.select(F.col("object_uri").alias("path"))
         wanted = paths.where(F.col("feed") != "unmatched").join(listed, "path", "left_semi").select("path").distinct()
         # One row per file of this micro-batch; its size is bounded by the trigger.
@@ -111,38 +140,35 @@ class AlertJob:
             return self.lines.limit(0)
         return read_object_lines(self.spark, names)
 
-    def _emit(self, validated: DataFrame, errors: list[DataFrame], batch_id: int) -> None:
+    def _emit(self, validated: DataFrame, errors: list[DataFrame], batch_id: int, order: Order, place: list[str]) -> None:
+        """Write a batch's errors, messages and state; ``order`` orders its mutations by the columns ``place``."""
         cfg = self.cfg
         # Read by the error, message and state sinks, and twice inside the fold.
-        muts = mutations(validated, cfg, keep=["notice_id", "publish_time", "text", "feed"]).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        muts = mutations(validated, cfg, keep=[*place, "text", "feed"])
+        # Only the errors of mutations without a key show their line.
+        muts = muts.withColumn("text", F.when(F.col(KEY).isNull(), F.col("text"))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._emit_mutations(muts, errors, batch_id)
+            self._emit_mutations(muts, errors, batch_id, order)
         finally:
             muts.unpersist()
 
-    def _emit_mutations(self, muts: DataFrame, errors: list[DataFrame], batch_id: int) -> None:
+    def _emit_mutations(self, muts: DataFrame, errors: list[DataFrame], batch_id: int, order: Order) -> None:
         cfg = self.cfg
-        errors.append(
-            muts.where(F.col(KEY).isNull()).select(
-                F.col("object_uri").alias("input_file_name"),
-                F.lit(cfg.state_table_name).alias("target_table_name"),
-                F.lit("required: entity identifier is null").alias("error_message"),
-                F.col("text").alias("event_data"),
-                F.col("feed").alias("contract"),
-            )
-        )
+        errors.append(keyless_mutations(muts, cfg))
         all_errors = errors[0].select(*ERROR_COLUMNS)
         for e in errors[1:]:
             all_errors = all_errors.unionByName(e.select(*ERROR_COLUMNS))
         self._write_errors(all_errors, batch_id)
 
-        outputs.publish_messages_to_files(alert_messages(muts), self.outputs.messages_root, batch_id)
+        messages = alert_messages(muts, self.message_fields)
+        if self.publish is None:
+            outputs.publish_messages_to_files(messages, self.outputs.messages_root, batch_id)
+        else:
+            self.publish(messages.select(F.col("value").cast("binary").alias("value")), batch_id)
         if self.between_sinks is not None:
             self.between_sinks(batch_id)
 
-        keyed = notice_order(muts, cfg)
+        keyed = order(muts, cfg)
         seeds = self.state.as_of(batch_id, keys=keyed.select(KEY).distinct())
         changed = fold.current_state(seeds, keyed)
         self.state.commit(batch_id, changed)
@@ -157,14 +183,18 @@ class AlertJob:
 
     # ---- runs ---------------------------------------------------------------------------------
 
-    def run_stream(self, notice_source: str, checkpoint: str, available_now: bool = True,
+    def run_stream(self, notice_source: str | DataFrame, checkpoint: str, available_now: bool = True,
                    max_files_per_trigger: int | None = None):
-        """Follow ``notice_source`` (a folder or glob of Parquet notices) with a checkpointed query.
+        """Follow ``notice_source`` with a checkpointed query.
+
+        The source is a folder or glob of Parquet notices, or any streaming DataFrame of notices.
 
         With ``available_now`` the query processes what has landed and stops;
         otherwise it keeps running and the caller owns the returned query.
         """
-        stream = N.notification_stream(self.spark, notice_source, max_files_per_trigger)
+        stream = notice_source
+        if isinstance(notice_source, str):
+            stream = N.notification_stream(self.spark, notice_source, max_files_per_trigger)
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         query = writer.start()
@@ -178,13 +208,14 @@ class AlertJob:
 
 
 def notice_order(muts: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Keyed mutations ordered by (publish_time, notice_id, line_no, entity_pos).
+    """Keyed mutations ordered by (publish_time, notice_id, copy, line_no, entity_pos).
 
     A chunk is one slice of ``cfg.chunk_lines`` lines of one notice's file.
     """
     chunk = F.struct(
         F.col("publish_time").alias("t"),
         F.col("notice_id").alias("n"),
+        F.col("copy").alias("k"),
         F.floor(F.col("line_no") / F.lit(cfg.chunk_lines)).alias("b"),
     )
     pos = F.struct(F.col("line_no").alias("l"), F.col("entity_pos").alias("e"))

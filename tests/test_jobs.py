@@ -35,8 +35,8 @@ def _notice_path(data: str):
     return None
 
 
-def model_stream_state(base: str) -> dict:
-    """The job's final state computed one notice, line and mutation at a time."""
+def model_visits(base: str) -> tuple[dict, list]:
+    """The stored state, and per delivered notice of a feed file, in order: notice id, path and keyed mutations."""
     objects = {o["object_uri"] for o in _records(base, "landed_objects")}
     lines = {}
     for ln in _records(base, "landed_lines"):
@@ -47,18 +47,22 @@ def model_stream_state(base: str) -> dict:
         for c in ("alert_create_timestamp", "alert_update_timestamp"):
             row[c] = None if row[c] is None or pd.isna(row[c]) else int(row[c])
         initial[r[KEY]] = row
-    muts = []
+    visits = []
     for n in _records(base, "landing_notices"):
         path = _notice_path(n["data"])
         if path is None or path not in objects or bf.route(path) == "unmatched":
             continue
-        for ln in lines.get(path, []):
-            for m in bf.mutations_of(bf.route(path), bf.strip_cr(ln["line"])):
-                if m[KEY] is not None:
-                    muts.append(((n["publish_time"], n["notice_id"], ln["line_no"], m["entity_pos"]), m))
-    muts.sort(key=lambda x: x[0])
-    state, _ = bf.fold(initial, [m for _, m in muts])
-    return state
+        ordered = sorted(lines.get(path, []), key=lambda ln: ln["line_no"])
+        found = [m for ln in ordered for m in bf.mutations_of(bf.route(path), bf.strip_cr(ln["line"]))]
+        visits.append((n["publish_time"], n["notice_id"], path, [m for m in found if m[KEY] is not None]))
+    visits.sort(key=lambda v: v[:2])
+    return initial, [v[1:] for v in visits]
+
+
+def model_stream_state(base: str) -> dict:
+    """The job's final state computed one notice, line and mutation at a time."""
+    initial, visits = model_visits(base)
+    return bf.fold(initial, [m for _, _, muts in visits for m in muts])[0]
 
 
 @pytest.fixture(scope="module")

@@ -148,8 +148,8 @@ def test_first_reason_and_machines(spark):
 
 
 def test_non_string_customer_becomes_json_text(spark):
-    rows = [("obj", 0, "arrival", arrival(id=entity(customer_id=7, customer_portfolio_region={"a": 1})))]
+    rows = [("obj", 0, "arrival", arrival(id=entity(customer_id=7.0, customer_portfolio_region={"b": 1, "a": 1e3})))]
     df = validate(spark.createDataFrame(rows, "object_uri string, line_no bigint, feed string, line string"))
     m = D.mutations(df).collect()[0]
-    assert m.customer_id == "7"
-    assert json.loads(m.customer_portfolio_region) == {"a": 1}
+    assert m.customer_id == "7.0"
+    assert "".join(m.customer_portfolio_region.split()) == '{"b":1,"a":1000.0}'
