@@ -6,6 +6,7 @@ object's creation time, its uri, the line number and the entity position.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.operators.documents import mutations
 from alertflow.operators.fold import ordered_mutations
 from alertflow.operators.validation import validate
-from alertflow.session import materialize
+from alertflow.session import materialize, shared_work_dir
+from alertflow.sinks import outputs
 from alertflow.sources.files import route, routed_lines
 from alertflow.sources.tables import FeedTables, load_feed_tables
 
@@ -24,6 +26,18 @@ def tables(spark: SparkSession, base_dir: str) -> FeedTables:
     return load_feed_tables(spark, base_dir)
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for one run under the shared scratch folder."""
+    return f"{shared_work_dir(spark)}/alertflow-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def new_error_table(spark: SparkSession, root: str) -> str:
+    """The name of a new, empty error table kept under ``root``."""
+    table = "alert_errors_" + root.rsplit("-", 1)[-1]
+    outputs.create_error_table(spark, table, f"{root}/error_table")
+    return table
+
+
 def only_kind(t: FeedTables, kind: str, cfg: JobConfig = DEFAULT_CONFIG) -> FeedTables:
     """The tables with only the files that can give mutations of ``kind``, so that no other line is parsed."""
     feed = "arrival" if kind == "arrival" else "status"

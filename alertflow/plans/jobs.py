@@ -8,8 +8,6 @@ they wrote, read back as a DataFrame.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +16,9 @@ from alertflow.operators import fold
 from alertflow.operators.documents import mutations
 from alertflow.operators.messages import alert_messages
 from alertflow.operators.validation import quarantine_records, validate
-from alertflow.plans.common import object_order, tables
+from alertflow.plans.common import new_error_table, object_order, run_folder, tables
 from alertflow.plans.state import state_changes
 from alertflow.schemas import KEY
-from alertflow.session import shared_work_dir
 from alertflow.sinks import outputs
 from alertflow.sources import files as S
 from alertflow.sources import notices as N
@@ -29,11 +26,6 @@ from alertflow.sources.tables import as_instants, table_path
 from alertflow.streaming.pipeline import AlertJob, JobOutputs
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for one run under the shared scratch folder."""
-    return f"{shared_work_dir(spark)}/alertflow-runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def notice_glob(base_dir: str) -> str:
     """The notices table as a file-stream source path (a glob, as the source needs)."""
     return table_path(base_dir, "landing_notices").replace("landing_notices.parquet", "landing_notices*.parquet")
@@ -122,13 +114,6 @@ def publish_messages(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAUL
     return spark.read.text(job.outputs.messages_root).select("value")
 
 
-def new_error_table(spark: SparkSession, root: str) -> str:
-    """The name of a new, empty error table kept under ``root``."""
-    table = "alert_errors_" + root.rsplit("-", 1)[-1]
-    outputs.create_error_table(spark, table, f"{root}/error_table")
-    return table
-
-
 def append_errors(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Run the stream job against an (initially empty) error table and return the table's content."""
     root = run_folder(spark, "errors")

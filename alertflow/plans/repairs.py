@@ -14,8 +14,8 @@ from alertflow.operators.contracts import ARRIVAL_CONTRACT, CONTRACTS, contract_
 from alertflow.operators.documents import mutations
 from alertflow.operators.messages import alert_messages
 from alertflow.operators.validation import keyless_mutations, quarantine_records, validate
-from alertflow.plans.common import object_order, tables, validated_lines
-from alertflow.plans.jobs import alert_stream_job, make_job, new_error_table, notice_glob, run_folder
+from alertflow.plans.common import new_error_table, object_order, run_folder, tables, validated_lines
+from alertflow.plans.jobs import alert_stream_job, make_job, notice_glob
 from alertflow.plans.state import alert_current_state
 from alertflow.schemas import ERROR_COLUMNS, KEY, STATE_VALUE_COLUMNS
 from alertflow.session import materialize

@@ -104,7 +104,8 @@ def open_alert_aging(
     cur = _current(spark, base_dir, cfg).where(
         ~F.coalesce(F.col("alert_operational_state") == "closed", F.lit(False))
     )
-    age = F.lit(as_of_ms) - F.col("alert_update_timestamp")
+    # Clocks may be any 64-bit numbers, so the age is taken as a decimal.
+    age = F.lit(as_of_ms).cast("decimal(20,0)") - F.col("alert_update_timestamp").cast("decimal(20,0)")
     bucket = (
         F.when(F.col("alert_update_timestamp").isNull(), "unknown")
         .when(age < MS_PER_DAY, "<1d")

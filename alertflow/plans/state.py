@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.functions.text import utc_date_of_ts
 from alertflow.operators import fold, scan
-from alertflow.plans.common import all_mutations, keyed_mutations, object_order, only_kind, tables
+from alertflow.plans.common import all_mutations, keyed_mutations, object_order, only_kind, run_folder, tables
 from alertflow.schemas import KEY, MUTATION_COLUMNS, STATE_COLUMNS, STATE_VALUE_COLUMNS
 from alertflow.session import materialize
 
@@ -182,17 +182,20 @@ def alert_state_as_of(
 
 
 def state_changes(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Keys that are new ('insert') or differ in any value column ('update') after the run."""
+    """Keys that are new ('insert') or differ in any value column ('update') after the run, written to a new folder."""
     t = tables(spark, base_dir)
     after = fold.current_state(t.state, keyed_mutations(t, cfg))
     before = t.state.select(KEY, F.struct(*STATE_VALUE_COLUMNS).alias("old"))
     joined = after.join(before, KEY, "left")
     changed = ~F.struct(*STATE_VALUE_COLUMNS).eqNullSafe(F.col("old"))
-    return joined.where(F.col("old").isNull() | changed).select(
+    rows = joined.where(F.col("old").isNull() | changed).select(
         KEY,
         *STATE_VALUE_COLUMNS,
         F.when(F.col("old").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change"),
     )
+    folder = run_folder(spark, "changes")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def keys_created_by_status(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -214,7 +217,7 @@ def keys_created_by_status(spark: SparkSession, base_dir: str, cfg: JobConfig =
 
 
 def state_daily_snapshots(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    """End-of-day state for every UTC day of the feed, from the versioned history.
+    """End-of-day state for every UTC day of the feed, from the versioned history, written as one folder per day.
 
     The last version of each key and day holds until the key's next changed
     day; each such row is expanded to the days it covers with a generator, so
@@ -246,4 +249,7 @@ def state_daily_snapshots(spark: SparkSession, base_dir: str, cfg: JobConfig = D
     untouched = t.state.join(muts.select(KEY).distinct(), KEY, "left_anti").select(
         KEY, *STATE_VALUE_COLUMNS, F.explode(F.sequence(d0, d1)).alias("snapshot_date")
     )
-    return untouched.unionByName(changed)
+    rows = untouched.unionByName(changed)
+    folder = run_folder(spark, "snapshots")
+    rows.write.partitionBy("snapshot_date").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
