@@ -14,8 +14,9 @@ from alertflow.operators import documents as D
 from alertflow.operators import validation as V
 from alertflow.operators.messages import alert_messages as wrap_messages
 from alertflow.plans.common import all_mutations as _all_mutations
-from alertflow.plans.common import only_kind, tables, validated_lines
+from alertflow.plans.common import new_error_table, only_kind, run_folder, tables, validated_lines
 from alertflow.schemas import ERROR_COLUMNS, KEY, MUTATION_OUTPUT_COLUMNS
+from alertflow.sinks import outputs
 from alertflow.sources import files as S
 from alertflow.sources import notices as N
 
@@ -76,8 +77,10 @@ def validate_status(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT
 
 
 def quarantine_records(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One error record per line that fails its feed's contract."""
-    return V.quarantine_records(validated_lines(tables(spark, base_dir), cfg), cfg)
+    """One error record per line that fails its feed's contract, appended to a new error table."""
+    table = new_error_table(spark, run_folder(spark, "quarantine"))
+    outputs.append_errors(V.quarantine_records(validated_lines(tables(spark, base_dir), cfg), cfg), table)
+    return spark.table(table)
 
 
 # ---- projections --------------------------------------------------------------------------
