@@ -105,25 +105,34 @@ def typed_entity_fields(t: Column, written: Column) -> dict[str, Column]:
     return fields
 
 
+def mutation_kind(cfg: JobConfig = DEFAULT_CONFIG) -> Column:
+    """What a valid line's mutations are: 'arrival' if alerted, 'fraud' or 'operational' by machine; NULL if it gives none."""
+    return F.when(F.col("feed") == "arrival", F.when(alert_flag(_doc()), F.lit("arrival"))).otherwise(machine_kind(_doc(), cfg))
+
+
+def listed_entities() -> Column:
+    """The entities that a valid line names, as an array."""
+    return F.when(F.col("feed") == "arrival", F.array(J.child(_doc(), "id"))).otherwise(J.as_array(J.child(_doc(), "ids")))
+
+
+def mutation_count() -> Column:
+    """How many mutations a valid line of a known :func:`mutation_kind` gives: one per entity with a non-blank alert id."""
+    return F.size(F.filter(listed_entities(), lambda e: ~is_blank(typed_entity(e)["payload"]["schema"]["alert_id"])))
+
+
 def entities(validated: DataFrame, cfg: JobConfig = DEFAULT_CONFIG, keep: list[str] | None = None) -> DataFrame:
     """One row per entity of every valid, routed document: adds ``kind``, ``entity_pos``, ``entity``, ``written``.
 
     Arrivals keep only alerted documents; statuses keep the two handled
     machines.  An empty ``ids`` gives no rows; repeated entities stay.
     """
-    kind = F.when(F.col("feed") == "arrival", F.when(alert_flag(_doc()), F.lit("arrival"))).otherwise(
-        machine_kind(_doc(), cfg)
-    )
-    listed = F.when(F.col("feed") == "arrival", F.array(J.child(_doc(), "id"))).otherwise(
-        J.as_array(J.child(_doc(), "ids"))
-    )
     carried = ["object_uri", "line_no", "feed", "doc", *(keep or [])]
     return (
         validated.where(F.col("valid"))
         .select(*dict.fromkeys(carried), written_entities(F.col("text"), F.col("feed")).alias("written"))
-        .withColumn("kind", kind)
+        .withColumn("kind", mutation_kind(cfg))
         .where(F.col("kind").isNotNull())
-        .select("*", F.posexplode(listed).alias("entity_pos", "entity"))
+        .select("*", F.posexplode(listed_entities()).alias("entity_pos", "entity"))
         .withColumn("entity_pos", F.col("entity_pos").cast("int"))
         .withColumn("entity", typed_entity(F.col("entity")))
         .withColumn("written", F.get("written", F.col("entity_pos")))

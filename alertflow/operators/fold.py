@@ -169,8 +169,9 @@ def current_state(state: DataFrame, muts: DataFrame, write_time: Column | None =
 def history(state: DataFrame, muts: DataFrame, write_time: Column | None = None) -> DataFrame:
     """Versions of each touched key: version 0 is the stored row, then one per accepted mutation.
 
-    Each version carries the key's full row right after it and the mutation's
-    position and kind (NULL for version 0).
+    Each version carries the key's full row right after it, the fraud and
+    operational state of the version before (``previous_*``), and the
+    mutation's position and kind (NULL for version 0).
     """
     judged = judge(state, muts, write_time)
     lasts = {g: (writes(g), F.struct(*cols)) for g, (cols, _) in WRITE_GROUPS.items()}
@@ -179,6 +180,7 @@ def history(state: DataFrame, muts: DataFrame, write_time: Column | None = None)
         KEY,
         lasts=lasts,
         counts={"version": F.col("accepted") & (F.col("kind") != "seed")},
+        before=("fraud_state", "operational_state"),
     )
     kept = versioned.where(F.col("accepted"))
     return kept.select(
@@ -186,6 +188,8 @@ def history(state: DataFrame, muts: DataFrame, write_time: Column | None = None)
         *[F.col(f"{g}.{c}").alias(c) for g, (cols, _) in WRITE_GROUPS.items() for c in cols],
         F.col("version").cast("bigint").alias("version"),
         F.when(F.col("kind") != "seed", F.col("kind")).alias("kind"),
+        F.col("fraud_state_before.alert_fraud_state").alias("previous_fraud_state"),
+        F.col("operational_state_before.alert_operational_state").alias("previous_operational_state"),
         *ROW_REF,
         "chunk",
         "pos",

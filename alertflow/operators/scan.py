@@ -37,13 +37,15 @@ def running(
     lasts: dict[str, tuple[Column, Column]] | None = None,
     counts: dict[str, Column] | None = None,
     inclusive: bool = True,
+    before: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add running columns per key in ``(chunk, pos)`` order.
 
     ``lasts[name] = (cond, value)`` gives the value of the latest row meeting
     ``cond``; ``counts[name] = cond`` counts rows meeting ``cond``.  With
     ``inclusive`` the current row is part of its own prefix, else only rows
-    strictly before it are.
+    strictly before it are.  For each name of ``lasts`` in ``before``, the column
+    ``<name>_before`` leaves the current row out in any case.
     """
     lasts = lasts or {}
     counts = counts or {}
@@ -53,6 +55,10 @@ def running(
     for name, (cond, value) in lasts.items():
         local = local.withColumn(f"_l_{name}", F.last(F.when(cond, value), ignorenulls=True).over(w))
         aggs.append(F.max_by(value, F.when(cond, F.col("pos"))).alias(f"_s_{name}"))
+    for name in before:
+        cond, value = lasts[name]
+        earlier = F.last(F.when(cond, value), ignorenulls=True).over(in_chunk(key, inclusive=False))
+        local = local.withColumn(f"_b_{name}", earlier)
     for name, cond in counts.items():
         local = local.withColumn(f"_l_{name}", F.count(F.when(cond, F.lit(1))).over(w))
         aggs.append(F.count(F.when(cond, F.lit(1))).alias(f"_s_{name}"))
@@ -66,6 +72,8 @@ def running(
     out = local.join(carried, [key, "chunk"])
     for n in lasts:
         out = out.withColumn(n, F.coalesce(F.col(f"_l_{n}"), F.col(f"_c_{n}")))
+    for n in before:
+        out = out.withColumn(f"{n}_before", F.coalesce(F.col(f"_b_{n}"), F.col(f"_c_{n}")))
     for n in counts:
         out = out.withColumn(n, F.col(f"_l_{n}") + F.coalesce(F.col(f"_c_{n}"), F.lit(0)))
-    return out.drop(*[f"_l_{n}" for n in [*lasts, *counts]], *[f"_c_{n}" for n in [*lasts, *counts]])
+    return out.drop(*[f"_l_{n}" for n in [*lasts, *counts]], *[f"_b_{n}" for n in before], *[f"_c_{n}" for n in [*lasts, *counts]])

@@ -341,8 +341,8 @@ def heavy_hitter_entities(
     Counts are combined per task before the shuffle, so memory per task is
     bounded by the keys it sees, and only keys above the threshold are kept.
     """
-    muts = _muts(spark, base_dir, cfg, reuse=True).where(F.col("kind").isin(*STATUS_KINDS) & F.col(KEY).isNotNull())
-    counts = muts.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+    muts = _muts(spark, base_dir, cfg).where(F.col("kind").isin(*STATUS_KINDS) & F.col(KEY).isNotNull())
+    counts = materialize(muts.groupBy(KEY).agg(F.count(F.lit(1)).alias("n")))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(total * share)).select(
         KEY,
@@ -418,21 +418,18 @@ def contract_drift_report(spark: SparkSession, base_dir: str, cfg: JobConfig = D
 def file_ingest_summary(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per routed landed file: lines, rejected lines and mutations of each kind."""
     t = tables(spark, base_dir)
-    objects = FS.routed_objects(t.objects, cfg)
-    v = validated_lines(t, cfg, reuse=True)
-    per_line = v.groupBy("object_uri").agg(
-        F.count(F.lit(1)).alias("lines"), F.count(F.when(~F.col("valid"), 1)).alias("invalid_lines")
+    kinds = ("arrival", "fraud", "operational")
+    lines = validated_lines(t, cfg).select(
+        "object_uri", "valid", F.when(F.col("valid"), F.struct(D.mutation_kind(cfg).alias("kind"), D.mutation_count().alias("n"))).alias("m")
     )
-    per_kind = (
-        D.mutations(v, cfg)
-        .groupBy("object_uri")
-        .agg(*[F.count(F.when(F.col("kind") == k, 1)).alias(f"{k}_mutations") for k in ("arrival", "fraud", "operational")])
+    per_file = lines.groupBy("object_uri").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(~F.col("valid"), 1)).alias("invalid_lines"),
+        *[F.sum(F.when(F.col("m.kind") == k, F.col("m.n"))).alias(f"{k}_mutations") for k in kinds],
     )
-    counts = ["lines", "invalid_lines", "arrival_mutations", "fraud_mutations", "operational_mutations"]
-    return (
-        objects.join(per_line, "object_uri", "left")
-        .join(per_kind, "object_uri", "left")
-        .select("object_uri", "feed", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    counts = ["lines", "invalid_lines", *[f"{k}_mutations" for k in kinds]]
+    return FS.routed_objects(t.objects, cfg).join(per_file, "object_uri", "left").select(
+        "object_uri", "feed", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )
 
 
@@ -534,32 +531,25 @@ def repeated_file_notices(spark: SparkSession, base_dir: str, cfg: JobConfig = D
 # ---- from the versioned history -----------------------------------------------------------
 
 
-def _history_with_previous(spark: SparkSession, base_dir: str, cfg: JobConfig) -> DataFrame:
+def _history(spark: SparkSession, base_dir: str, cfg: JobConfig) -> DataFrame:
     t = tables(spark, base_dir)
-    hist = fold.history(t.state, keyed_mutations(t, cfg))
-    # The previous version of the same key is the one right before in the fold order.
-    return scan.running(
-        hist.withColumn("st", F.struct("alert_fraud_state", "alert_operational_state")),
-        KEY,
-        lasts={"prev": (F.lit(True), F.col("st"))},
-        inclusive=False,
-    )
+    return fold.history(t.state, keyed_mutations(t, cfg))
 
 
 def state_transition_matrix(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Counts of fraud-state transitions (previous to new) as the state table applied them."""
-    h = _history_with_previous(spark, base_dir, cfg).where(F.col("kind") == "fraud")
+    h = _history(spark, base_dir, cfg).where(F.col("kind") == "fraud")
     return h.groupBy(
-        F.col("prev.alert_fraud_state").alias("from_state"), F.col("alert_fraud_state").alias("to_state")
+        F.col("previous_fraud_state").alias("from_state"), F.col("alert_fraud_state").alias("to_state")
     ).agg(F.count(F.lit(1)).alias("transitions"), F.countDistinct(KEY).alias("entities"))
 
 
 def reopened_cases(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cases moved from 'closed' back to any other workflow state, with the current state."""
-    h = _history_with_previous(spark, base_dir, cfg)
+    h = _history(spark, base_dir, cfg)
     reopen = (
         (F.col("kind") == "operational")
-        & (F.col("prev.alert_operational_state") == "closed")
+        & (F.col("previous_operational_state") == "closed")
         & ~F.coalesce(F.col("alert_operational_state") == "closed", F.lit(False))
     )
     order = F.struct("chunk", "pos")
@@ -571,7 +561,7 @@ def reopened_cases(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_
     return per_key.where(F.col("reopens") > 0)
 
 
-# ---- the same results in DuckDB SQL--------------------------------------------------------
+# ---- the same results in DuckDB SQL --------------------------------------------------------
 
 _NOTICE_PATHS_SQL = """
 SELECT notice_id, publish_time, event_type,

@@ -13,6 +13,8 @@ def build_session(
 ) -> SparkSession:
     """A session with the settings the job assumes: UTC, adaptive execution, no UI.
 
+    Spark deletes a checkpoint's files once nothing refers to the result any more.
+
     ``checkpoint_dir`` names the shared scratch folder (``spark.checkpoint.dir``);
     it can only be given when the session is created.
     """
@@ -27,6 +29,7 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 

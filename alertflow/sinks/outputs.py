@@ -82,12 +82,28 @@ def read_serving_table(spark: SparkSession, table_root: str) -> DataFrame:
     return latest.select(*[F.col(f"r.{c}").alias(c) for c in STATE_COLUMNS])
 
 
-def write_jdbc_merge(changed: DataFrame, url: str, table: str, staging: str, properties: dict) -> None:
-    """Write changed rows to a staging table over JDBC; the database then runs one keyed MERGE.
+def merge_statement(table: str, staging: str) -> str:
+    """Standard SQL that upserts the rows of ``staging`` into ``table`` by key and deletes nothing.
 
-    The MERGE statement itself is dialect-specific and is run by the caller's
-    database tooling, e.g. ``MERGE INTO <table> t USING <staging> s ON
-    t.alert_entity_value = s.alert_entity_value WHEN MATCHED THEN UPDATE ...
-    WHEN NOT MATCHED THEN INSERT ...``.
+    Names may have a schema before a dot; every part is quoted, so letters keep their case.
+    """
+
+    def quoted(name: str) -> str:
+        return ".".join('"' + part.replace('"', '""') + '"' for part in name.split("."))
+
+    columns = [quoted(c) for c in STATE_COLUMNS]
+    changed = ", ".join(f"{c} = s.{c}" for c in columns if c != quoted(KEY))
+    return (
+        f"MERGE INTO {quoted(table)} AS t USING {quoted(staging)} AS s ON t.{quoted(KEY)} = s.{quoted(KEY)} "
+        f"WHEN MATCHED THEN UPDATE SET {changed} "
+        f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({', '.join(f's.{c}' for c in columns)})"
+    )
+
+
+def write_jdbc_merge(changed: DataFrame, url: str, table: str, staging: str, properties: dict) -> str:
+    """Write changed rows to a staging table over JDBC and return the statement that merges them into ``table``.
+
+    The caller runs the statement on its own connection to the database, in one transaction.
     """
     changed.select(*STATE_COLUMNS).write.mode("overwrite").jdbc(url, staging, properties=properties)
+    return merge_statement(table, staging)

@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 
 from alertflow.plans import jobs
-from alertflow.schemas import KEY, STATE_VALUE_COLUMNS
+from alertflow.schemas import KEY, STATE_COLUMNS, STATE_VALUE_COLUMNS
+from alertflow.sinks.outputs import merge_statement
 from tests import brute_force as bf
 
 
@@ -164,3 +165,16 @@ def test_decision_sla_matches_model(spark, sf001):
         for r in jobs.decision_sla_stream(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_merge_statement_upserts_by_key():
+    duckdb = pytest.importorskip("duckdb")
+    db = duckdb.connect()
+    columns = ", ".join(f'"{c}" VARCHAR' for c in STATE_COLUMNS)
+    db.execute(f'CREATE SCHEMA "Ops"; CREATE TABLE "Ops"."alerts" ({columns}); CREATE TABLE "new ""rows""" ({columns})')
+    for table, rows in (('"Ops"."alerts"', [("a", "old"), ("b", "old")]), ('"new ""rows"""', [("b", None), ("c", "new")])):
+        db.executemany(f"INSERT INTO {table} (alert_entity_value, alert_id) VALUES (?, ?)", rows)
+    for _ in range(2):  # a repeated merge changes nothing
+        db.execute(merge_statement("Ops.alerts", 'new "rows"'))
+        found = db.execute('SELECT alert_entity_value, alert_id FROM "Ops"."alerts" ORDER BY 1').fetchall()
+        assert found == [("a", "old"), ("b", None), ("c", "new")]

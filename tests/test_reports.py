@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -164,8 +165,6 @@ def test_time_to_decision(spark, sf001, model):
 
 
 def test_portfolio_counts_with_subtotals(spark, sf001, model):
-    from collections import Counter
-
     rows = list(model["final"].values())
     want = Counter()
     for r in rows:
@@ -202,8 +201,6 @@ def test_customer_summary(spark, sf001, model):
 
 
 def test_top_entities(spark, sf001, model):
-    from collections import Counter
-
     counts, fraud = Counter(), Counter()
     for m in model["keyed"]:
         if m["kind"] != "arrival":
@@ -471,3 +468,32 @@ def test_quarantine_undecided_and_sliding_rate(spark, sf001, model):
         for r in reports.sliding_alert_rate_per_customer(spark, sf001).collect()
     }
     assert got_w == want_w
+
+
+def _undeclared(value, declared, prefix=""):
+    """Dotted paths of the keys in ``value`` that ``declared`` lacks; a list in ``declared`` stands for an array."""
+    if isinstance(declared, list):
+        return {p for x in value or [] for p in _undeclared(x, declared[0], prefix[:-1] + "[].")}
+    if not isinstance(value, dict) or declared is None:
+        return set()
+    extra = {prefix + k for k in value if k not in declared}
+    return extra.union(*(_undeclared(value[k], d, f"{prefix}{k}.") for k, d in declared.items() if k in value))
+
+
+def test_contract_drift(spark, sf001, model):
+    schema = dict.fromkeys(["alert_id", "event_type", "customer_id", *bf.PORTFOLIO])
+    entity = {"channelId": None, "identifier": None, "timestamp": None, "payload": {"schema": schema}}
+    plain = ["userId", "stateMachineId", "@version", "@timestamp", "updatedAt", "username", "notificationVersion", "note"]
+    reasons = [dict.fromkeys(["id", "statusid", "name"])]
+    declared = {
+        "arrival": {"alert": None, "versionTimestamp": None, "id": entity},
+        "status": dict.fromkeys(plain) | {"state": {"id": None}, "reasons": reasons, "ids": [entity]},
+    }
+    feed_of = {o["object_uri"]: bf.route(o["name"]) for o in model["objects"]}
+    want = Counter()
+    for ln in model["lines"]:
+        feed, text = feed_of[ln["object_uri"]], bf.strip_cr(ln["line"])
+        if feed in declared and bf.valid(feed, text):
+            want.update((feed, path) for path in _undeclared(bf.parse(text), declared[feed]))
+    assert want
+    assert {(r.feed, r.path): r.lines for r in reports.contract_drift_report(spark, sf001).collect()} == want
