@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
 
-from alertflow.llm.rows import record_batch
+from alertflow.llm.rows import hash_sample, record_batch
 from alertflow.session import materialize
 
 BUCKETS = 1 << 14
@@ -119,7 +119,7 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tra
     seen = np.array(rows.groupBy("votes").count().orderBy("votes").collect(), np.int64).reshape(-1, 2)
     patterns = seen[:, :1] // 3 ** np.arange(len(votes(b""))) % 3
     good = dict(zip(seen[:, 0].tolist(), estimate(patterns, seen[:, 1]).tolist()))
-    sample = rows.orderBy(F.xxhash64("features", "doc_id")).select("votes", "features").limit(training_rows).collect()
+    sample = hash_sample(rows, training_rows, "features", "doc_id").select("votes", "features").collect()
     kind = features(b"").dtype
     weights = np.zeros(BUCKETS + 1)
     if sample:
