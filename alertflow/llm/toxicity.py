@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from alertflow.llm.decontaminate import words
-from alertflow.llm.rows import record_batch
+from alertflow.llm.rows import hash_sample, record_batch
 
 #: Lengths in bytes of the word beginnings that are features; shorter words are features as they are.
 STEMS = (5, 8)
 GRADES = 3
+#: Partitions of the training sample.
+SAMPLE_PARTS = 32
 
 
 def stems(text: bytes | None) -> set[bytes]:
@@ -83,16 +85,18 @@ def severity(
 ) -> DataFrame:
     """(doc_id, expected_severity, toxic) of every row of ``docs``.
 
-    The model is fitted on ``training_rows`` labelled documents at most, taken by a hash of their ids; a
+    The model is fitted on ``training_rows`` labelled documents at most, taken by hash; a
     label of 1 is abusive, and null labels are left out.  ``expected_severity`` runs from 0 to 3, and ``toxic`` tells if any
     abuse is more likely than none.  Null and empty texts have no feature.  Without labels nothing is toxic.
     Repeated rows stay, and other columns aren't read.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
-    known = known.orderBy(F.xxhash64("doc_id"), "label").limit(training_rows)
+    known = hash_sample(known, training_rows, "doc_id", "label")
+    # Dealing the sample out anew lets all tasks search for it at once; the driver then reads few partitions.
+    sample = rows.join(F.broadcast(known), "doc_id").select("text", "label").repartition(SAMPLE_PARTS)
     found, abusive = [], []
-    for text, label in rows.join(F.broadcast(known), "doc_id").select("text", "label").toLocalIterator():
+    for text, label in sample.toLocalIterator():
         found.append(stems(text and bytes(text)))
         abusive.append(label == 1)
     model = fit(found, np.array(abusive, bool))
