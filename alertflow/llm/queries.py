@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertflow.llm import decontaminate, length_buckets, line_rules, packing, simhash, substring_dedup, toxicity, url_rules, weak_quality
+from alertflow.llm import (
+    chunked_bpe,
+    decontaminate,
+    divergence,
+    length_buckets,
+    line_rules,
+    packing,
+    simhash,
+    substring_dedup,
+    toxicity,
+    url_rules,
+    weak_quality,
+)
 from alertflow.sources.tables import table_path
 
 
@@ -66,3 +78,14 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def batches_by_length(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents in training batches of similar length."""
     return length_buckets.length_batches(table(spark, base_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and their typical terms."""
+    return divergence.divergences(table(spark, base_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    encoded = chunked_bpe.encode_documents(table(spark, base_dir, "documents"))
+    return chunked_bpe.digests(chunked_bpe.decode_documents(encoded))
