@@ -33,63 +33,76 @@ STRIPE = StructType().add("lang", "string").add("term", "string").add("documents
 STRIPE = STRIPE.add("sources", ArrayType(StringType())).add("counts", ArrayType(LongType()))
 PART = StructType().add("lang", "string").add("source", "string").add("part", "string").add("item", "string").add("value", "long")
 
-Stripes = dict[tuple[str, bytes], tuple[list[int], dict[str, int]]]
-
 
 def terms(text: str | None) -> list[bytes]:
     """The text's runs of letters and characters beyond ASCII, A-Z in lower case, as UTF-8."""
-    return (text or "").encode().translate(TERM_BYTES).split(b" ")
-
-
-def _rows(stripes: Stripes) -> pa.RecordBatch:
-    rows = [(lang, term.decode(), n[0], list(by_source), list(by_source.values())) for (lang, term), (n, by_source) in stripes.items()]
-    return record_batch(list(zip(*rows)) or [[]] * len(STRIPE), STRIPE)
+    return (text or "").encode().translate(TERM_BYTES).split()
+
+
+def stripes(lang: str, documents: Counter, by_source: dict[str, Counter]) -> pa.RecordBatch:
+    """The stripes of a language's terms, from their documents and their occurrences in each source."""
+    places = dict(zip(documents, range(len(documents))))
+    at = np.concatenate([np.fromiter(map(places.__getitem__, c), np.int32, len(c)) for c in by_source.values()])
+    counts = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in by_source.values()])
+    source = np.repeat(np.arange(len(by_source)), [len(c) for c in by_source.values()])
+    order, ends = np.argsort(at, kind="stable"), np.cumsum(np.bincount(at, minlength=len(documents)))
+    offsets = pa.array(np.append(0, ends).astype(np.int32))
+    columns = [
+        pa.array([lang]).take(pa.array(np.zeros(len(documents), np.int32))),
+        pa.array(documents.keys(), pa.binary()).cast(pa.string()),
+        pa.array(documents.values(), pa.int64()),
+        pa.ListArray.from_arrays(offsets, pa.array(by_source.keys(), pa.string()).take(pa.array(source[order]))),
+        pa.ListArray.from_arrays(offsets, pa.array(counts[order])),
+    ]
+    return pa.record_batch(columns, STRIPE.names)
 
 
 def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stripes of documents (lang, source, text)."""
-    stripes, held = {}, 0
+    documents: dict[str, Counter] = {}
+    by_source: dict[str, dict[str, Counter]] = {}
+    held = 0
+
+    def handed_on() -> Iterator[pa.RecordBatch]:
+        yield from (stripes(lang, found, by_source[lang]) for lang, found in documents.items())
+        documents.clear()
+        by_source.clear()
+
     for batch in batches:
         for lang, source, text in zip(*batch.columns):
-            lang, source, counts = lang.as_py(), source.as_py(), Counter(terms(text.as_py()))
-            counts.pop(b"", None)
-            for term, n in counts.items():
-                stripe = stripes.get((lang, term))
-                if stripe is None:
-                    stripe = stripes[lang, term] = [0], {}
-                stripe[0][0] += 1
-                if source in stripe[1]:
-                    stripe[1][source] += n
-                else:
-                    stripe[1][source] = n
-                    held += 1
+            lang, found = lang.as_py(), terms(text.as_py())
+            counts = by_source.setdefault(lang, {}).setdefault(source.as_py(), Counter())
+            held -= len(counts)
+            counts.update(found)
+            held += len(counts)
+            documents.setdefault(lang, Counter()).update(set(found))
             if held >= HELD_COUNTS:
-                yield _rows(stripes)
-                stripes, held = {}, 0
-    yield _rows(stripes)
+                yield from handed_on()
+                held = 0
+    yield from handed_on()
 
 
-def merged(least_documents: int):
-    """Merges stripes that arrive sorted by key, and keeps the terms of ``least_documents`` documents or more."""
+def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merges the stripes of each term; they arrive sorted by term."""
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, documents, by_source = None, 0, Counter()
-        for batch in batches:
-            done: Stripes = {}
-            for lang, term, n, sources, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                if (lang, term) != key:
-                    if documents >= least_documents:
-                        done[key[0], key[1].encode()] = [documents], by_source
-                    key, documents, by_source = (lang, term), 0, Counter()
-                documents += n
-                for source, count in zip(sources, counts):
-                    by_source[source] += count
-            if done:
-                yield _rows(done)
-        if documents >= least_documents:
-            yield _rows({(key[0], key[1].encode()): ([documents], by_source)})
-
-    return merge
+    def rows(merged: list[tuple[str, str, int, Counter]]) -> pa.RecordBatch:
+        return record_batch(list(zip(*((*row[:3], list(row[3]), list(row[3].values())) for row in merged))), STRIPE)
+
+    key, documents, by_source = None, 0, Counter()
+    for batch in batches:
+        done = []
+        for lang, term, n, sources, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            if (lang, term) != key:
+                if key:
+                    done.append((*key, documents, by_source))
+                key, documents, by_source = (lang, term), 0, Counter()
+            documents += n
+            for source, count in zip(sources, counts):
+                by_source[source] += count
+        if done:
+            yield rows(done)
+    if key:
+        yield rows([(*key, documents, by_source)])
 
 
 def probability(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -156,8 +169,11 @@ def divergences(
     result's pairs times the number of languages.
     """
     rows = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(a) for c, a in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
-    stripes = rows.mapInArrow(fold, STRIPE).repartition("lang", "term").sortWithinPartitions("lang", "term")
-    kept = materialize(stripes.mapInArrow(merged(least_documents), STRIPE))
+    by_term = Window.partitionBy("lang", "term")
+    folded = rows.mapInArrow(fold, STRIPE).withColumn("in_all", F.sum("documents").over(by_term))
+    # Most terms are rare and go before their stripes are merged.
+    frequent = folded.where(F.col("in_all") >= least_documents).drop("in_all").sortWithinPartitions("lang", "term")
+    kept = materialize(frequent.mapInArrow(merge, STRIPE))
 
     groups = materialize(rows.groupBy("lang", "source").agg(F.lit(0).cast("long").alias("total")))
     counted = kept.select("lang", F.explode(F.map_from_arrays("sources", "counts")).alias("source", "total"))
@@ -173,10 +189,10 @@ def divergences(
                 by_lang: dict[str, list] = {}
                 for lang, term, _, sources, counts in zip(*(c.to_pylist() for c in batch.slice(at, SLAB).columns)):
                     by_lang.setdefault(lang, []).append((term, sources, counts))
-                for lang, stripes in by_lang.items():
+                for lang, merged in by_lang.items():
                     if lang not in found:
                         found[lang] = Divergence(list(totals[lang]), list(totals[lang].values()), n_terms[lang], top_terms)
-                    found[lang].add(stripes)
+                    found[lang].add(merged)
         for lang, sums in found.items():
             yield record_batch(list(zip(*sums.rows(lang))) or [[]] * len(PART), PART)
 
