@@ -20,7 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from alertflow.llm.rows import record_batch
 from alertflow.llm.tokens import default_rank_file, encoding
@@ -31,7 +31,9 @@ END_TEXT, END_ID = "<|endoftext|>", 50_256
 HASHED, MEAN_CHUNK, LEAST_CHUNK = 16, 1_024, 256
 BYTE_VALUES = np.random.default_rng(12).integers(1 << 32, size=256, dtype=np.uint32)
 #: Bytes of chunks whose ids a task remembers.
-REMEMBERED = 64 << 20
+REMEMBERED = 24 << 20
+#: Rows that leave a task at a time.
+SLAB = 256
 
 
 def cuts(data: bytes) -> list[int]:
@@ -83,7 +85,7 @@ class Encoder:
         if found is None:
             if self.held > REMEMBERED:
                 self.known, self.held = {}, 0
-            found = self.known[text] = self.ids(text)
+            found = self.known[text] = self.ids(text).astype(np.uint16)
             self.held += len(text)
         return found
 
@@ -123,6 +125,13 @@ def encoder(rank_file: str) -> Encoder:
     return Encoder(rank_file)
 
 
+def _slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
+    """The columns' values, a few rows at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLAB):
+            yield [c.to_pylist() for c in batch.slice(at, SLAB).columns]
+
+
 def encode_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank_file: str | None = None
 ) -> DataFrame:
@@ -136,39 +145,39 @@ def encode_documents(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(rank_file)
-        for batch in batches:
-            ids = [own.encode(x.as_py()).astype("<i4").tobytes() for x in batch.column(1)]
-            yield record_batch([batch.column(0).to_pylist(), ids], schema)
+        for keys, texts in _slabs(batches):
+            yield record_batch([keys, [own.encode(x).astype("<i4").tobytes() for x in texts]], schema)
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(encoded, schema).withColumnRenamed("doc_id", id_col)
 
 
 def decode_documents(encoded: DataFrame, id_col: str = "doc_id", rank_file: str | None = None) -> DataFrame:
-    """(doc_id, input_ids, text) of rows of :func:`encode_documents`; bytes that are no characters become U+FFFD."""
+    """(doc_id, text) of rows of :func:`encode_documents`; bytes that are no characters become U+FFFD."""
     rank_file = rank_file or default_rank_file()
-    schema = StructType.fromDDL("doc_id long, input_ids binary, text string")
-    schema["doc_id"].dataType = encoded.schema[id_col].dataType
+    schema = StructType([StructField("doc_id", encoded.schema[id_col].dataType), StructField("text", StringType())])
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(rank_file)
-        for batch in batches:
-            texts = [own.decode(np.frombuffer(x.as_py(), "<i4")).decode(errors="replace") for x in batch.column(1)]
-            yield record_batch([batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts], schema)
+        for keys, rows in _slabs(batches):
+            yield record_batch([keys, [read_text(x, rank_file) for x in rows]], schema)
 
     return encoded.select(id_col, "input_ids").mapInArrow(decoded, schema).withColumnRenamed("doc_id", id_col)
 
 
-def digests(decoded: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of the decimal ids, joined by commas, and of the text."""
-    schema = StructType.fromDDL("doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
-    schema["doc_id"].dataType = decoded.schema[id_col].dataType
+def read_text(input_ids: bytes, rank_file: str) -> str:
+    """The text of ids as :func:`encode_documents` stores them."""
+    return encoder(rank_file).decode(np.frombuffer(input_ids, "<i4")).decode(errors="replace")
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(x.as_py(), "<i4").tolist() for x in batch.column(1)]
-            marks = [sha256(",".join(map(str, x)).encode()).hexdigest() for x in ids]
-            texts = [sha256(x.as_py().encode()).hexdigest() for x in batch.column(2)]
-            yield record_batch([batch.column(0).to_pylist(), list(map(len, ids)), marks, texts], schema)
 
-    return decoded.select(id_col, "input_ids", "text").mapInArrow(digest, schema).withColumnRenamed("doc_id", id_col)
+def digests(encoded: DataFrame, id_col: str = "doc_id", rank_file: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of the decimal ids, joined by commas, and of the text that they give."""
+    rank_file = rank_file or default_rank_file()
+    schema = StructType().add("doc_id", encoded.schema[id_col].dataType).add("n_tokens", "long")
+    schema = schema.add("ids_sha256", "string").add("decoded_sha256", "string")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, rows in _slabs(batches):
+            marks = [sha256(",".join(map(str, np.frombuffer(x, "<i4").tolist())).encode()).hexdigest() for x in rows]
+            texts = [sha256(read_text(x, rank_file).encode()).hexdigest() for x in rows]
+            yield record_batch([keys, [len(x) // 4 for x in rows], marks, texts], schema)
 
+    return encoded.select(id_col, "input_ids").mapInArrow(digest, schema).withColumnRenamed("doc_id", id_col)

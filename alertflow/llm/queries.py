@@ -87,5 +87,4 @@ def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    encoded = chunked_bpe.encode_documents(table(spark, base_dir, "documents"))
-    return chunked_bpe.digests(chunked_bpe.decode_documents(encoded))
+    return chunked_bpe.digests(chunked_bpe.encode_documents(table(spark, base_dir, "documents")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -24,6 +25,10 @@ def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def _sha(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _texts(seed, n, most):
     rng = random.Random(seed)
     shared = "".join(rng.choices(PARTS, k=most // 2))
@@ -56,8 +61,14 @@ def test_documents_survive_the_round_trip(spark, library):
     texts = [None, "", " ", "\x00", *_texts(3, 30, 900)]
     rows = [(i, text, "x") for i, text in enumerate(texts)] + [(7, texts[7], "x"), (None, "no id", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, input_ids string")
-    decoded = decode_documents(encode_documents(docs))
-    found = {(r.doc_id, r.text): np.frombuffer(r.input_ids, "<i4").tolist() for r in decoded.collect()}
-    assert found == {(i, text or ""): library.encode(text or "", add_special_tokens=False).ids for i, text, _ in rows}
-    assert sorted(r.n_tokens for r in digests(decoded).collect()) == sorted(len(found[i, text or ""]) for i, text, _ in rows)
+    encoded = encode_documents(docs).cache()
+    ids = {text or "": library.encode(text or "", add_special_tokens=False).ids for _, text, _ in rows}
+    assert sorted(np.frombuffer(r.input_ids, "<i4").tolist() for r in encoded.collect()) == sorted(ids[text or ""] for _, text, _ in rows)
+
+    def order(rows):
+        return sorted(rows, key=str)
+
+    assert order((r.doc_id, r.text) for r in decode_documents(encoded).collect()) == order((i, text or "") for i, text, _ in rows)
+    wanted = [(i, len(found := ids[text or ""]), _sha(",".join(map(str, found))), _sha(text or "")) for i, text, _ in rows]
+    assert order(tuple(r) for r in digests(encoded).collect()) == order(wanted)
     assert encode_documents(docs.limit(0)).count() == 0
