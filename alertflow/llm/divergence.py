@@ -23,7 +23,7 @@ from alertflow.session import materialize
 #: Lower-cases A-Z and turns all other ASCII characters but a-z into spaces; bytes beyond ASCII stay.
 TERM_BYTES = bytes(c if c > 127 or chr(c).islower() else ord(chr(c).lower()) if chr(c).isupper() else 32 for c in range(256))
 #: Counts by source that a task holds before it hands its stripes on.
-HELD_COUNTS = 400_000
+HELD_COUNTS = 1_000_000
 #: Merged stripes that are turned into divergences at a time.
 SLAB = 2_048
 #: Probabilities are whole numbers of billionths.
