@@ -44,5 +44,8 @@ class JobConfig:
     # stored.  Useful where a table comes as a few large row groups.
     line_partitions: int = 0
 
+    # Buckets of the tables that are updated by key; a batch rewrites those that its keys fall into.
+    state_buckets: int = 32
+
 
 DEFAULT_CONFIG = JobConfig()

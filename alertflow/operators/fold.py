@@ -166,6 +166,38 @@ def current_state(state: DataFrame, muts: DataFrame, write_time: Column | None =
     return untouched.select(*STATE_COLUMNS).unionByName(folded.select(*STATE_COLUMNS))
 
 
+def lasting(muts: DataFrame) -> DataFrame:
+    """Of each key's mutations in a chunk, the few that can still matter, whatever came before the chunk.
+
+    A later arrival hides earlier ones.  An accepted status hides earlier ones of its kind, and of those that no earlier
+    status of the chunk outdates, the last has the highest clock: if the stored clock rejects it, it rejects them all.
+    So these are kept: the first mutation, which may create the row, the last arrival, the last such status
+    of each kind, and the null clocks right before them and at the end.  Folding what is kept, in the old order and
+    with anything between the chunks, gives the same state.
+    """
+    status, clock = F.col("kind").isin(*STATUS_KINDS), F.col("alert_update_timestamp")
+    reset = status & clock.isNull()
+    before, all_rows = scan.in_chunk(KEY, inclusive=False), Window.partitionBy(KEY, "chunk")
+    rows = muts.select(
+        "*",
+        F.coalesce(F.count(F.when(reset, 1)).over(before), F.lit(0)).alias("_seg"),
+        F.max(F.when(reset, F.col("pos"))).over(before).alias("_reset"),
+        F.row_number().over(all_rows.orderBy("pos")).alias("_place"),
+    )
+    prior = F.max(clock).over(Window.partitionBy(KEY, "chunk", "_seg").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_current", status & ~F.coalesce(prior > clock, F.lit(False)))
+    place = F.struct("pos", "_reset")
+    last = {kind: F.max(F.when(F.col("_current") & (F.col("kind") == kind), place)).over(all_rows) for kind in STATUS_KINDS}
+    last |= {"arrival": F.max(F.when(F.col("kind") == "arrival", place)).over(all_rows), "reset": F.max(F.when(reset, place)).over(all_rows)}
+    rows = rows.select("*", *(column.alias(f"_last_{name}") for name, column in last.items()))
+    kept = F.col("_place") == 1
+    for name in last:
+        kept = kept | F.col("pos").eqNullSafe(F.col(f"_last_{name}.pos"))
+    for kind in STATUS_KINDS:
+        kept = kept | F.col("pos").eqNullSafe(F.col(f"_last_{kind}._reset"))
+    return rows.where(kept).select(*muts.columns)
+
+
 def history(state: DataFrame, muts: DataFrame, write_time: Column | None = None) -> DataFrame:
     """Versions of each touched key: version 0 is the stored row, then one per accepted mutation.
 

@@ -23,7 +23,7 @@ from alertflow.sinks import outputs
 from alertflow.sources import files as S
 from alertflow.sources import notices as N
 from alertflow.sources.tables import as_instants, table_path
-from alertflow.streaming.pipeline import AlertJob, JobOutputs
+from alertflow.streaming.pipeline import AlertJob, JobOutputs, LandingOrderJob
 
 
 def notice_glob(base_dir: str) -> str:
@@ -39,6 +39,7 @@ def make_job(
     error_table: str | None = None,
     between_sinks=None,
     state: DataFrame | None = None,
+    kind: type[AlertJob] = AlertJob,
 ) -> AlertJob:
     """A job over the tables of ``base_dir`` that writes under ``root``; it starts from ``state``, or the stored one."""
     t = tables(spark, base_dir)
@@ -48,7 +49,7 @@ def make_job(
         error_table=error_table,
         errors_root=None if error_table else f"{root}/errors",
     )
-    return AlertJob(spark, t.objects, t.lines, t.state if state is None else state, outs, cfg, between_sinks=between_sinks)
+    return kind(spark, t.objects, t.lines, t.state if state is None else state, outs, cfg, between_sinks=between_sinks)
 
 
 # ---- streaming and bounded runs -----------------------------------------------------------
@@ -72,7 +73,15 @@ def notification_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def alert_stream_job(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Follow the notices as a stream to completion; return the final current-state table."""
     root = run_folder(spark, "stream")
-    job = make_job(spark, base_dir, root, cfg)
+    job = make_job(spark, base_dir, root, cfg, new_error_table(spark, root))
+    job.run_stream(notice_glob(base_dir), f"{root}/checkpoint")
+    return job.state.current()
+
+
+def landing_order_job(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Follow the notices, but count each file once and at its landing place; return the final current-state table."""
+    root = run_folder(spark, "landing-order")
+    job = make_job(spark, base_dir, root, cfg, new_error_table(spark, root), kind=LandingOrderJob)
     job.run_stream(notice_glob(base_dir), f"{root}/checkpoint")
     return job.state.current()
 
@@ -87,7 +96,7 @@ def alert_backfill_job(
     not depend on how the run is cut.
     """
     root = run_folder(spark, "backfill")
-    job = make_job(spark, base_dir, root, cfg)
+    job = make_job(spark, base_dir, root, cfg, new_error_table(spark, root))
     notices = tables(spark, base_dir).notices
     order = F.unix_micros("publish_time").cast("double")
     if batches <= 1:
@@ -176,9 +185,11 @@ def _run_file_job(spark: SparkSession, base_dir: str, uri: str, name: str, cfg:
 def write_serving_table(spark: SparkSession, base_dir: str, batch_id: int = 0, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Merge the run's changed rows into a serving table that starts as the stored state; return the table."""
     root = run_folder(spark, "serving")
-    tables(spark, base_dir).state.write.parquet(f"{root}/base")
+    served = outputs.serving_table(spark, root, cfg)
+    served.create(tables(spark, base_dir).state)
     changed = state_changes(spark, base_dir, cfg).drop("change").withColumn("updatedtimestamp", F.current_timestamp())
-    return outputs.merge_serving_table(changed, root, batch_id)
+    served.merge(batch_id, changed)
+    return served.read()
 
 
 # ---- streaming reports --------------------------------------------------------------------

@@ -53,11 +53,12 @@ def corrections(right: DataFrame, served: DataFrame) -> DataFrame:
 def serving_table_repair(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """What the continuous job's table has wrong compared with all landed files; merged into the serving table."""
     root = run_folder(spark, "repair")
-    alert_stream_job(spark, base_dir, cfg).write.parquet(f"{root}/base")
-    wrong = corrections(alert_current_state(spark, base_dir, cfg), spark.read.parquet(f"{root}/base"))
+    served = outputs.serving_table(spark, root, cfg)
+    served.create(alert_stream_job(spark, base_dir, cfg))
+    wrong = corrections(alert_current_state(spark, base_dir, cfg), served.read())
     wrong.write.parquet(f"{root}/corrections")
     wrong = spark.read.parquet(f"{root}/corrections")
-    outputs.merge_serving_table(wrong.withColumn("updatedtimestamp", F.current_timestamp()), root, 0)
+    served.merge(0, wrong.withColumn("updatedtimestamp", F.current_timestamp()))
     return wrong
 
 

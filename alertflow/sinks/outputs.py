@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertflow.schemas import ERROR_SCHEMA, KEY, STATE_COLUMNS
+from alertflow.config import DEFAULT_CONFIG, JobConfig
+from alertflow.schemas import ERROR_SCHEMA, KEY, STATE_COLUMNS, STATE_SCHEMA
+from alertflow.sinks.keyed_table import KeyedTable
 
 
 def publish_messages_to_files(messages: DataFrame, root: str, batch_id: int) -> None:
@@ -56,30 +58,9 @@ def append_errors(errors: DataFrame, table: str) -> None:
     aligned.write.insertInto(table)
 
 
-def merge_serving_table(changed: DataFrame, table_root: str, batch_id: int) -> DataFrame:
-    """Upsert changed state rows by key into a Parquet-backed serving table, recording the batch id.
-
-    The table is a base snapshot plus one folder of changed rows per batch id;
-    readers take the newest row per key.  Writing batch ``n`` again replaces
-    that batch's folder, so a repeated write changes nothing.  Returns the
-    table as readers see it after the write.
-    """
-    (
-        changed.select(*STATE_COLUMNS)
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .parquet(f"{table_root}/changes/batch_id={batch_id}")
-    )
-    return read_serving_table(changed.sparkSession, table_root)
-
-
-def read_serving_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """Newest row per key across the base snapshot and every batch of changes."""
-    base = spark.read.parquet(f"{table_root}/base").withColumn("batch_id", F.lit(-1).cast("bigint"))
-    changes = spark.read.parquet(f"{table_root}/changes")
-    rows = base.unionByName(changes.select(*STATE_COLUMNS, "batch_id"))
-    latest = rows.groupBy(KEY).agg(F.max_by(F.struct(*STATE_COLUMNS), F.col("batch_id")).alias("r"))
-    return latest.select(*[F.col(f"r.{c}").alias(c) for c in STATE_COLUMNS])
+def serving_table(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT_CONFIG) -> KeyedTable:
+    """The keyed table that serves current-state rows to readers."""
+    return KeyedTable(spark, root, STATE_SCHEMA, KEY, cfg.state_buckets)
 
 
 def merge_statement(table: str, staging: str) -> str:

@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.operators import fold
@@ -32,11 +33,12 @@ from alertflow.operators.documents import mutations
 from alertflow.operators.messages import ALL_FIELDS, alert_messages
 from alertflow.operators.validation import keyless_mutations, quarantine_records, validate
 from alertflow.plans.common import object_order
-from alertflow.schemas import ERROR_COLUMNS, KEY
+from alertflow.schemas import ERROR_COLUMNS, KEY, MUTATION_COLUMNS, STATE_SCHEMA
 from alertflow.sinks import outputs
+from alertflow.sinks.keyed_table import KeyedTable
 from alertflow.sources import files as S
 from alertflow.sources import notices as N
-from alertflow.sources.objects import read_object_lines
+from alertflow.sources.objects import lines_of_files, read_object_lines
 from alertflow.sources.tables import as_instants
 from alertflow.streaming.state_table import StateTable
 
@@ -71,9 +73,6 @@ class AlertJob:
     # Read line content from the objects themselves (paths of the batch only)
     # instead of from the ``lines`` table.
     read_store: bool = False
-    # Write a full snapshot of the state after every this many batches, so
-    # readers scan a bounded number of change folders (0 disables).
-    snapshot_every: int = 50
     # Fields of each kind's messages, and where messages go: called with a batch's messages
     # (``value``, UTF-8 bytes) and its id.  Without it they are written as files.
     message_fields: dict[str, list[str]] = field(default_factory=lambda: ALL_FIELDS)
@@ -81,59 +80,66 @@ class AlertJob:
     state: StateTable = field(init=False)
 
     def __post_init__(self) -> None:
-        self.state = StateTable(self.spark, self.outputs.state_root, self.initial_state)
+        self.state = StateTable(self.spark, self.outputs.state_root, self.initial_state, self.cfg.state_buckets)
 
     # ---- one micro-batch --------------------------------------------------------------------
 
     def process_batch(self, notices: DataFrame, batch_id: int) -> None:
-        cfg = self.cfg
         notices = N.numbered_copies(as_instants(notices))
-        decoded = N.decode_notices(notices, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = N.decode_notices(notices, self.cfg).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            paths = decoded.where(F.col("path").isNotNull())
-            errors = [
-                N.notice_errors(decoded, cfg),
-                S.quarantine_files(paths, cfg),
-                S.quarantine_missing_files(paths, self.objects, cfg),
-            ]
-            lines = S.scan_notified_lines(paths, self.objects, self._lines_for(paths), cfg).withColumnRenamed(
-                "path", "object_uri"
-            )
-            validated = validate(lines).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                errors.append(quarantine_records(validated, cfg))
-                self._emit(validated, errors, batch_id, notice_order, ["notice_id", "publish_time", "copy"])
-            finally:
-                validated.unpersist()
+            self._process(decoded, batch_id)
         finally:
             decoded.unpersist()
 
+    def _notice_errors(self, decoded: DataFrame) -> list[DataFrame]:
+        """Errors of notices that name no file of a feed."""
+        paths = decoded.where(F.col("path").isNotNull())
+        return [
+            N.notice_errors(decoded, self.cfg),
+            S.quarantine_files(paths, self.cfg),
+            S.quarantine_missing_files(paths, self.objects, self.cfg),
+        ]
+
+    def _process(self, decoded: DataFrame, batch_id: int) -> None:
+        """Process the file of every decoded notice."""
+        paths = decoded.where(F.col("path").isNotNull())
+        lines = S.scan_notified_lines(paths, self.objects, self._lines_for(paths), self.cfg).withColumnRenamed("path", "object_uri")
+        self._validate_and_emit(lines, self._notice_errors(decoded), batch_id, notice_order, ["notice_id", "publish_time", "copy"])
+
+    def _process_files(self, files: DataFrame, errors: list[DataFrame], batch_id: int) -> None:
+        """Process listed feed files (``object_uri``), each once and in landing order."""
+        objects = self.objects.join(files, "object_uri", "left_semi")
+        paths = S.routed_objects(objects, self.cfg).withColumnRenamed("object_uri", "path")
+        lines = S.routed_lines(objects, self._lines_for(paths), self.cfg)
+        self._validate_and_emit(lines, errors, batch_id, object_order, ["created_at"])
+
+    def _validate_and_emit(self, lines: DataFrame, errors: list[DataFrame], batch_id: int, order: Order, place: list[str]) -> None:
+        validated = validate(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._emit(validated, [*errors, quarantine_records(validated, self.cfg)], batch_id, order, place)
+        finally:
+            validated.unpersist()
+
     def sweep(self, notices: DataFrame) -> None:
         """Process, once and in landing order, every feed file that neither ``notices`` nor an earlier sweep named."""
         batch_id = self.state.next_batch()
         named = N.notification_paths(as_instants(notices), self.cfg).select(F.col("path").alias("object_uri"))
-        missed = S.routed_objects(self.objects, self.cfg).join(named, "object_uri", "left_anti")
-        swept = self.state.notes("swept")
-        if swept is not None:
-            missed = missed.join(swept, "object_uri", "left_anti")
-        self.state.note("swept", batch_id, missed.select("object_uri"))
-        objects = self.objects.join(missed, "object_uri", "left_semi")
-        lines = self._lines_for(missed.withColumnRenamed("object_uri", "path"))
-        validated = validate(S.routed_lines(objects, lines, self.cfg)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._emit(validated, [quarantine_records(validated, self.cfg)], batch_id, object_order, ["created_at"])
-        finally:
-            validated.unpersist()
+        missed = S.routed_objects(self.objects, self.cfg).join(named, "object_uri", "left_anti").select("object_uri")
+        self._process_files(self._noted_once("swept", missed, batch_id), [], batch_id)
+
+    def _noted_once(self, name: str, files: DataFrame, batch_id: int) -> DataFrame:
+        """Those of ``files`` that no earlier batch noted under ``name``; they are noted with this one."""
+        earlier = self.state.notes(name, batch_id)
+        self.state.note(name, batch_id, files if earlier is None else files.join(earlier, "object_uri", "left_anti"))
+        return self.state.noted_with(name, batch_id)
 
     def _lines_for(self, paths: DataFrame) -> DataFrame:
         """Lines of the batch's routed, listed objects: from the table, or read from the store."""
-        if not self.read_store:
-            # A range of names reaches the scan, which then skips the row groups of other files.
-            name = F.col("path")
-            first, last = paths.where(F.col("feed") != "unmatched").agg(F.min(name), F.max(name)).first()
-            return self.lines.where(F.col("object_uri").between(F.lit(first), F.lit(last)))
         listed = self.objects.select(F.col("object_uri").alias("path"))
         wanted = paths.where(F.col("feed") != "unmatched").join(listed, "path", "left_semi").select("path").distinct()
+        if not self.read_store:
+            return lines_of_files(self.lines, wanted)
         # One row per file of this micro-batch; its size is bounded by the trigger.
         names = [r.path for r in wanted.collect()]
         if not names:
@@ -168,12 +174,12 @@ class AlertJob:
         if self.between_sinks is not None:
             self.between_sinks(batch_id)
 
-        keyed = order(muts, cfg)
-        seeds = self.state.as_of(batch_id, keys=keyed.select(KEY).distinct())
-        changed = fold.current_state(seeds, keyed)
-        self.state.commit(batch_id, changed)
-        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            self.state.snapshot(batch_id)
+        self._fold(order(muts, cfg), batch_id)
+
+    def _fold(self, keyed: DataFrame, batch_id: int) -> None:
+        """Apply a batch's ordered mutations to the state before it."""
+        rows, buckets = self.state.buckets_before(batch_id, keyed)
+        self.state.commit(batch_id, fold.current_state(rows, keyed), buckets)
 
     def _write_errors(self, errors: DataFrame, batch_id: int) -> None:
         if self.outputs.error_table:
@@ -207,6 +213,42 @@ class AlertJob:
         self.process_batch(notices, batch_id)
 
 
+class LandingOrderJob(AlertJob):
+    """The same job, but each file counts once, at its landing place, however late, often or out of order its notices come.
+
+    Beside the state it keeps, for each key and file, the few mutations that can still matter (see ``fold.lasting``).  A late file
+    joins them, and only its keys are folded again, from the initial state on.
+    """
+
+    LOGGED = [*fold.ROW_REF, "kind", *MUTATION_COLUMNS, "chunk", "pos"]
+
+    def _process(self, decoded: DataFrame, batch_id: int) -> None:
+        self.state.begin()
+        named = decoded.where(F.col("feed") != "unmatched").select(F.col("path").alias("object_uri")).distinct()
+        listed = named.join(self.objects.select("object_uri"), "object_uri", "left_semi")
+        self._process_files(self._noted_once("applied", listed, batch_id), self._notice_errors(decoded), batch_id)
+
+    def _kept(self, name: str, schema: StructType, first_rows: DataFrame) -> KeyedTable:
+        """A table beside the state, which begins with ``first_rows``."""
+        table = KeyedTable(self.spark, f"{self.outputs.state_root}/{name}", schema, KEY, self.cfg.state_buckets)
+        if not table.exists():
+            table.create(first_rows)
+        return table
+
+    def _fold(self, keyed: DataFrame, batch_id: int) -> None:
+        new = fold.lasting(keyed).select(*self.LOGGED)
+        log = self._kept("mutations", new.schema, self.spark.createDataFrame([], new.schema))
+        initial = self._kept("initial", STATE_SCHEMA, self.initial_state)
+        rows, buckets = self.state.buckets_before(batch_id, keyed)
+        if buckets:
+            log.write(batch_id, log.read(batch_id, buckets).unionByName(new), buckets)
+        keys = keyed.select(KEY).distinct()
+        seeds = initial.read(buckets=buckets).join(keys, KEY, "left_semi")
+        others = rows.join(keys, KEY, "left_anti")
+        again = log.read(batch_id + 1, buckets).join(keys, KEY, "left_semi")
+        self.state.commit(batch_id, fold.current_state(others.unionByName(seeds), again), buckets)
+
+
 def notice_order(muts: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keyed mutations ordered by (publish_time, notice_id, copy, line_no, entity_pos).
 

@@ -111,28 +111,6 @@ def test_serving_table_equals_current_state(spark, sf001):
     assert served == _state(alert_current_state(spark, sf001))
 
 
-def test_snapshots_do_not_change_the_state(spark, sf001, stream_state):
-    from alertflow.plans.jobs import make_job, run_folder
-    from alertflow.plans.common import tables
-
-    root = run_folder(spark, "snapshots")
-    job = make_job(spark, sf001, root)
-    job.snapshot_every = 2
-    notices = tables(spark, sf001).notices
-    order = notices.select("publish_time").orderBy("publish_time").collect()
-    cuts = [order[len(order) * i // 5][0] for i in range(1, 5)]
-    bounds = [None, *cuts, None]
-    for i in range(5):
-        part = notices
-        if bounds[i] is not None:
-            part = part.where(notices.publish_time >= bounds[i])
-        if bounds[i + 1] is not None:
-            part = part.where(notices.publish_time < bounds[i + 1])
-        job.run_bounded(part, i)
-    assert _state(job.state.current()) == stream_state
-    assert _state(job.state.as_of(4))
-
-
 def test_decision_sla_matches_model(spark, sf001):
     import datetime as dt
 
