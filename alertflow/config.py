@@ -46,6 +46,8 @@ class JobConfig:
 
     # Buckets of the tables that are updated by key; a batch rewrites those that its keys fall into.
     state_buckets: int = 32
+    # Folder of a table of valid documents (see sinks.document_table); reports read it instead of parsing lines.
+    document_table: str | None = None
 
 
 DEFAULT_CONFIG = JobConfig()

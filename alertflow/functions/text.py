@@ -49,6 +49,12 @@ def utc_date_of_ts(ts: Column) -> Column:
     return utc_date_of_ms(F.unix_millis(ts))
 
 
+def clock_gap(earlier: Column, later: Column) -> Column:
+    """``later - earlier`` in milliseconds, held at the end of the 64-bit range if it lies beyond it."""
+    gap = later.cast("decimal(20,0)") - earlier.cast("decimal(20,0)")
+    return F.when(gap.isNotNull(), F.greatest(F.least(gap, F.lit(2**63 - 1)), F.lit(-(2**63)))).cast("bigint")
+
+
 def ms_to_timestamp(ms: Column) -> Column:
     """The instant of an epoch-millisecond clock; NULL beyond year 9999."""
     return F.timestamp_millis(calendar_ms(ms))

@@ -19,10 +19,26 @@ from pyspark.sql import functions as F
 from alertflow.functions import json as J
 
 
+NO_FAULTS = "array<struct<path: string, cause: string>>"
+
+
+def _fault(path: str, cause: str) -> Column:
+    return F.array(F.struct(F.lit(path).alias("path"), F.lit(cause).alias("cause")))
+
+
+def _none() -> Column:
+    return F.array().cast(NO_FAULTS)
+
+
 class Node:
     def error(self, v: Column, path: Column) -> Column:
+        """The first failure of ``v`` as text, or NULL."""
         raise NotImplementedError
 
+    def faults(self, v: Column, path: str) -> Column:
+        """Every failure of ``v`` as (path, cause); causes are ``missing`` and ``type``, and array elements share a path."""
+        return F.when(self.error(v, F.lit("")).isNotNull(), _fault(path, "type")).otherwise(_none())
+
 
 @dataclass(frozen=True)
 class Anything(Node):
@@ -101,6 +117,20 @@ class Obj(Node):
 
         return _bind(fields, body)
 
+    def faults(self, v: Column, path: str) -> Column:
+        fields = F.try_variant_get(v, "$", self.struct_type())
+
+        def body(s: Column) -> Column:
+            found = []
+            for p in self.props:
+                below = f"{path}.{p.name}".removeprefix(".")
+                absent = _fault(below, "missing") if p.required else _none()
+                inner = _none() if isinstance(p.node, Anything) else p.node.faults(s[p.name], below)
+                found.append(F.when(s[p.name].isNull(), absent).otherwise(inner))
+            return F.when(s.isNull(), _fault(path, "type")).otherwise(F.concat(_none(), *found))
+
+        return _bind(fields, body)
+
     def declared(self) -> set[str]:
         return {p.name for p in self.props}
 
@@ -128,6 +158,14 @@ class Arr(Node):
         return _bind(J.as_array(v), body)
 
 
+    def faults(self, v: Column, path: str) -> Column:
+        def body(arr: Column) -> Column:
+            inner = F.array_distinct(F.flatten(F.transform(arr, lambda e: self.items.faults(e, f"{path}[]"))))
+            return F.when(arr.isNull(), _fault(path, "type")).otherwise(inner)
+
+        return _bind(J.as_array(v), body)
+
+
 @dataclass(frozen=True)
 class OneOf(Node):
     """A value of any of the named JSON Schema types; an object or array must also satisfy ``inner``."""
@@ -153,6 +191,11 @@ class OneOf(Node):
         inner = [F.when(J.is_object(v) if isinstance(n, Obj) else J.is_array(v), n.error(v, path)) for n in self.inner]
         return F.coalesce(F.when(~fits, wrong), *inner)
 
+    def faults(self, v: Column, path: str) -> Column:
+        wrong = F.when(OneOf(self.types).error(v, F.lit("")).isNotNull(), _fault(path, "type"))
+        inner = [F.when(J.is_object(v) if isinstance(n, Obj) else J.is_array(v), n.faults(v, path)) for n in self.inner]
+        return F.coalesce(wrong, *inner, _none())
+
 
 JSON_TYPES = ("null", "string", "boolean", "integer", "number", "object", "array")
 
@@ -184,6 +227,11 @@ def with_optional(contract: Node, key: str) -> Node:
     return contract
 
 
+def with_required(contract: Obj, *keys: str) -> Obj:
+    """The same contract, but the document itself must have ``keys``."""
+    return Obj(tuple(Prop(p.name, p.node, p.required or p.name in keys) for p in contract.props))
+
+
 def check(contract: Node, doc: Column) -> Column:
     """First failure of ``doc`` against ``contract`` as text, or NULL when it conforms."""
     return contract.error(doc, F.lit("$"))

@@ -85,10 +85,15 @@ _WRITTEN_ENTITY = f"struct<payload: struct<schema: struct<{_WRITTEN_FIELDS}>>>"
 _OTHER_VALUE = r'"customer_(id|portfolio_\w+)"\s*:\s*[^\s"n]|\\u'
 
 
+def has_other_values(text: Column) -> Column:
+    """May the line hold a free-typed value that is neither a string nor null?"""
+    return text.rlike(_OTHER_VALUE)
+
+
 def written_entities(text: Column, feed: Column) -> Column:
     """Per entity of a line, its free-typed values as written; NULL for lines where all are strings or null."""
     doc = F.from_json(text, f"id {_WRITTEN_ENTITY}, ids array<{_WRITTEN_ENTITY}>")
-    return F.when(text.rlike(_OTHER_VALUE), F.when(feed == "arrival", F.array(doc["id"])).otherwise(doc["ids"]))
+    return F.when(has_other_values(text), F.when(feed == "arrival", F.array(doc["id"])).otherwise(doc["ids"]))
 
 
 def typed_entity_fields(t: Column, written: Column) -> dict[str, Column]:
@@ -120,6 +125,12 @@ def mutation_count() -> Column:
     return F.size(F.filter(listed_entities(), lambda e: ~is_blank(typed_entity(e)["payload"]["schema"]["alert_id"])))
 
 
+def tolerant_mutation_count(cfg: JobConfig = DEFAULT_CONFIG) -> Column:
+    """How many mutations a parsed line would give if it passed its contract; absent or wrongly typed parts are null."""
+    named = F.filter(listed_entities(), lambda e: ~is_blank(J.as_string(_at(e, "payload", "schema", "alert_id"))))
+    return F.when(mutation_kind(cfg).isNotNull() & named.isNotNull(), F.size(named)).otherwise(0)
+
+
 def entities(validated: DataFrame, cfg: JobConfig = DEFAULT_CONFIG, keep: list[str] | None = None) -> DataFrame:
     """One row per entity of every valid, routed document: adds ``kind``, ``entity_pos``, ``entity``, ``written``.
 

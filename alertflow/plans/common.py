@@ -18,6 +18,7 @@ from alertflow.operators.fold import ordered_mutations
 from alertflow.operators.validation import validate
 from alertflow.session import materialize, shared_work_dir
 from alertflow.sinks import outputs
+from alertflow.sinks.document_table import DocumentTable
 from alertflow.sources.files import route, routed_lines
 from alertflow.sources.tables import FeedTables, load_feed_tables
 
@@ -55,9 +56,19 @@ def validated_lines(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG, reuse: bool
     return materialize(validated) if reuse else validated
 
 
+def valid_documents(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The valid lines with their documents: from ``cfg.document_table`` if it is set, else parsed."""
+    if cfg.document_table:
+        return DocumentTable(t.lines.sparkSession, cfg.document_table).read()
+    return validated_lines(t, cfg).where(F.col("valid"))
+
+
 def all_mutations(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG, reuse: bool = False) -> DataFrame:
     """All mutations (null keys included), with the object's ``created_at``; checkpointed with ``reuse``."""
-    muts = mutations(validated_lines(t, cfg), cfg, keep=["created_at"])
+    valid = valid_documents(t, cfg)
+    if cfg.document_table:  # which may hold more files than the listing
+        valid = valid.join(t.objects.select("object_uri"), "object_uri", "left_semi")
+    muts = mutations(valid, cfg, keep=["created_at"])
     return materialize(muts) if reuse else muts
 
 

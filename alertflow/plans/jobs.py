@@ -16,10 +16,11 @@ from alertflow.operators import fold
 from alertflow.operators.documents import mutations
 from alertflow.operators.messages import alert_messages
 from alertflow.operators.validation import quarantine_records, validate
-from alertflow.plans.common import new_error_table, object_order, run_folder, tables
+from alertflow.plans.common import new_error_table, object_order, only_kind, run_folder, tables
 from alertflow.plans.state import state_changes
 from alertflow.schemas import KEY
 from alertflow.sinks import outputs
+from alertflow.sinks.document_table import DocumentTable
 from alertflow.sources import files as S
 from alertflow.sources import notices as N
 from alertflow.sources.tables import as_instants, table_path
@@ -132,6 +133,15 @@ def append_errors(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_C
     return spark.table(table)
 
 
+def document_table_job(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Build the table of valid documents, first from the arrival files and then from the status files, and read it."""
+    table = DocumentTable(spark, f"{run_folder(spark, 'documents')}/table")
+    t = tables(spark, base_dir)
+    for feed in ("arrival", "status"):
+        table.add(only_kind(t, feed, cfg).objects, t.lines, cfg)
+    return table.read().select("object_uri", "line_no", "feed", "clock", "identifiers", F.to_json("doc").alias("document"))
+
+
 # ---- one file at a time -------------------------------------------------------------------
 
 

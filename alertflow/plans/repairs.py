@@ -14,12 +14,13 @@ from alertflow.operators.contracts import ARRIVAL_CONTRACT, CONTRACTS, contract_
 from alertflow.operators.documents import mutations
 from alertflow.operators.messages import alert_messages
 from alertflow.operators.validation import keyless_mutations, quarantine_records, validate
-from alertflow.plans.common import new_error_table, object_order, run_folder, tables, validated_lines
+from alertflow.plans.common import all_mutations, new_error_table, object_order, run_folder, tables, validated_lines
 from alertflow.plans.jobs import alert_stream_job, make_job, notice_glob
 from alertflow.plans.state import alert_current_state
 from alertflow.schemas import ERROR_COLUMNS, KEY, STATE_VALUE_COLUMNS
 from alertflow.session import materialize
 from alertflow.sinks import outputs
+from alertflow.sources.files import route
 
 
 def missed_file_sweep(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -81,3 +82,26 @@ def quarantine_replay_job(
     current = materialize(alert_current_state(spark, base_dir, cfg))
     fold.current_state(current, object_order(muts, cfg)).write.parquet(f"{root}/state")
     return spark.read.parquet(f"{root}/state")
+
+
+def unrouted_file_job(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The state with the updates of misnamed files in their place; each of their lines goes to the feed whose contract it passes.
+
+    Messages of the recovered updates, and errors of the lines that pass neither contract, are written beside the state.
+    """
+    root = run_folder(spark, "unrouted")
+    t = tables(spark, base_dir)
+    misnamed = t.objects.where(route(F.col("name"), cfg) == "unmatched").select("object_uri", "created_at")
+    lines = t.lines.join(misnamed, "object_uri")
+    arrivals = materialize(validate(lines.withColumn("feed", F.lit("arrival"))))
+    others = arrivals.where(~F.col("valid")).drop("doc", "error", "valid").withColumn("feed", F.lit("status"))
+    judged = materialize(arrivals.where("valid").unionByName(validate(others)))
+    found = materialize(mutations(judged, cfg, keep=["created_at", "text", "feed"]))
+    errors = new_error_table(spark, root)
+    outputs.append_errors(quarantine_records(judged, cfg).unionByName(keyless_mutations(found, cfg)), errors)
+    outputs.publish_messages_to_files(alert_messages(found), f"{root}/messages", 0)
+    both = materialize(object_order(all_mutations(t, cfg).unionByName(found.drop("text", "feed")), cfg))
+    served = outputs.serving_table(spark, root, cfg)
+    served.create(t.state)
+    served.merge(0, fold.current_state(t.state.join(both.select(KEY).distinct(), KEY, "left_semi"), both))
+    return served.read()

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.functions import json as J
-from alertflow.functions.text import MS_PER_DAY, is_blank, ms_to_timestamp, utc_date_of_ms, utc_date_of_ts
+from alertflow.functions.text import MS_PER_DAY, clock_gap, is_blank, ms_to_timestamp, utc_date_of_ms, utc_date_of_ts
 from alertflow.operators import documents as D
 from alertflow.operators import fold, scan
 from alertflow.operators.contracts import ARRIVAL_CONTRACT, STATUS_CONTRACT, Arr, Obj
 from alertflow.plans import state as S
-from alertflow.plans.common import all_mutations, keyed_mutations, tables, validated_lines
+from alertflow.plans.common import all_mutations, keyed_mutations, tables, valid_documents, validated_lines
 from alertflow.schemas import KEY, PORTFOLIO
 from alertflow.session import materialize
 from alertflow.sources import files as FS
@@ -88,9 +88,8 @@ def undecided_alerts(
         "alert_id",
         "customer_id",
         "alert_create_timestamp",
-        F.floor((F.lit(as_of_ms) - F.col("alert_create_timestamp")) / F.lit(MS_PER_DAY)).cast("bigint").alias(
-            "age_days"
-        ),
+        # Clocks may be any 64-bit numbers, so the age is taken as a decimal.
+        F.floor((F.lit(as_of_ms).cast("decimal(20,0)") - F.col("alert_create_timestamp")) / F.lit(MS_PER_DAY)).cast("bigint").alias("age_days"),
     )
 
 
@@ -182,7 +181,7 @@ def _time_to_decision(muts: DataFrame) -> DataFrame:
         "created",
         F.col("hit.alert_update_timestamp").alias("decided"),
         F.col("hit.alert_fraud_state").alias("first_state"),
-        (F.col("hit.alert_update_timestamp") - F.col("created")).alias("latency_ms"),
+        clock_gap(F.col("created"), F.col("hit.alert_update_timestamp")).alias("latency_ms"),
     )
 
 
@@ -196,7 +195,7 @@ def time_to_close(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_C
         "alert_id",
         "created",
         F.col("hit.alert_update_timestamp").alias("closed"),
-        (F.col("hit.alert_update_timestamp") - F.col("created")).alias("latency_ms"),
+        clock_gap(F.col("created"), F.col("hit.alert_update_timestamp")).alias("latency_ms"),
     )
 
 
@@ -356,7 +355,7 @@ def heavy_hitter_entities(
 
 def analyst_workload(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per analyst and UTC day of ``updatedAt``: fraud lines, operational lines and alerted entities."""
-    v = validated_lines(tables(spark, base_dir), cfg)
+    v = valid_documents(tables(spark, base_dir), cfg)
     docs = D.status_documents(v, cfg).where(F.col("clock").isNotNull())
     ids = J.as_array(J.child(F.col("doc"), "ids"))
     alerted = F.size(
@@ -374,7 +373,7 @@ def analyst_workload(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAUL
 
 def unknown_machine_report(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Valid status lines dropped for an unhandled state machine, by the value they carried."""
-    v = validated_lines(tables(spark, base_dir), cfg).where(F.col("valid") & (F.col("feed") == "status"))
+    v = valid_documents(tables(spark, base_dir), cfg).where(F.col("feed") == "status")
     sm = J.child(F.col("doc"), "stateMachineId")
     value = J.as_string(sm)
     return (
@@ -406,7 +405,7 @@ def _undeclared(node: Obj, v: Column, prefix: str) -> list[Column]:
 
 def contract_drift_report(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Undeclared keys carried by valid documents, by feed and dotted path, with the lines carrying them."""
-    v = validated_lines(tables(spark, base_dir), cfg).where(F.col("valid"))
+    v = valid_documents(tables(spark, base_dir), cfg)
     doc = F.col("doc")
     paths = F.when(
         F.col("feed") == "arrival", F.flatten(F.array(*_undeclared(ARRIVAL_CONTRACT, doc, "")))

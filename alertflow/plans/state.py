@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertflow.config import DEFAULT_CONFIG, JobConfig
-from alertflow.functions.text import utc_date_of_ts
+from alertflow.functions.text import clock_gap, utc_date_of_ts
 from alertflow.operators import fold, scan
 from alertflow.plans.common import all_mutations, keyed_mutations, object_order, only_kind, run_folder, tables
 from alertflow.schemas import KEY, MUTATION_COLUMNS, STATE_COLUMNS, STATE_VALUE_COLUMNS
@@ -104,7 +104,7 @@ def stale_update_report(spark: SparkSession, base_dir: str, cfg: JobConfig = DEF
             F.count(F.when(~F.col("accepted"), 1)).alias("rejected"),
             F.count(F.when(F.col("accepted") & (F.col("prior_clock") == F.col("clock")), 1)).alias("ties"),
             F.count(F.when(F.col("clock").isNull(), 1)).alias("null_clocks"),
-            F.max(F.when(~F.col("accepted"), F.col("prior_clock") - F.col("clock"))).alias("max_gap_ms"),
+            F.max(F.when(~F.col("accepted"), clock_gap(F.col("clock"), F.col("prior_clock")))).alias("max_gap_ms"),
         )
         .where(F.col("rejected") > 0)
     )
