@@ -24,8 +24,8 @@ from alertflow.llm.tokens import default_rank_file, encode, encoding
 #: Reserved ids and the plain text that they stand for.
 OPEN, SPLIT, CLOSE = 50_257, 50_258, 50_259
 MARKS = {OPEN: "### ", SPLIT: ": ", CLOSE: " </turn>\n"}
-IN_TEXT = re.compile(r"\\|###|</turn>")
-IN_ROLE = re.compile(r"\\|###|</turn>|: ")
+IN_TEXT = re.compile(r"\\|#(?=##)|</turn>")
+IN_ROLE = re.compile(r"\\|#(?=##)|</turn>|: ")
 
 
 def escape(text: str, control: re.Pattern = IN_TEXT) -> str:

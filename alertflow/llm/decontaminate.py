@@ -82,11 +82,17 @@ class Benchmark:
         self.at = np.concatenate([np.arange(len(x)) for x in seeds])
         order = np.argsort(values := np.concatenate(seeds), kind="stable")
         self.values, self.item, self.at = values[order], self.item[order], self.at[order]
-
-    def seeds(self, ids: np.ndarray) -> np.ndarray:
-        """A hash of each run of ``seed_words`` numbers."""
-        value = np.zeros(max(0, len(ids) - self.seed_words + 1), np.uint64)
-        for k in range(self.seed_words):
+        #: Items that are shorter than a seed, by their number of words and its hash.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for n, (_, ids) in enumerate(self.items):
+            if len(ids) < seed_words:
+                self.short.setdefault(len(ids), {}).setdefault(int(self.seeds(ids, len(ids))[0]), []).append(n)
+
+    def seeds(self, ids: np.ndarray, size: int | None = None) -> np.ndarray:
+        """A hash of each run of ``size`` numbers, which is ``seed_words`` by default."""
+        size = size or self.seed_words
+        value = np.zeros(max(0, len(ids) - size + 1), np.uint64)
+        for k in range(size):
             value = value * np.uint64(0x9E3779B97F4A7C15) + ids[k : k + len(value)].astype(np.uint64) + np.uint64(1)
         return value
 
@@ -94,6 +100,9 @@ class Benchmark:
         """(item, coverage, number of tiles) of the items of which the text covers ``least`` or more."""
         found = words(text)
         ids = np.fromiter(map(self.vocabulary.get, found, repeat(-1)), np.int64, len(found))
+        for size, short in self.short.items():
+            for value in np.intersect1d(self.seeds(ids, size), np.fromiter(short, np.uint64, len(short))):
+                yield from ((self.items[n][0], 1.0, 1) for n in short[int(value)])
         seeds = np.unique(self.seeds(ids))
         low, high = np.searchsorted(self.values, seeds, "left"), np.searchsorted(self.values, seeds, "right")
         hits = np.concatenate([np.arange(a, b) for a, b in zip(low[low < high], high[low < high])] or [np.empty(0, int)])
@@ -115,7 +124,7 @@ def _passes(benchmark: DataFrame, seed_words: int) -> Iterator[Benchmark]:
     items, held = [], 0
     for key, text in benchmark.toLocalIterator():
         found = words(text and bytes(text))
-        if len(found) < seed_words:
+        if not found:
             continue
         items.append((key, found))
         held += len(text)
@@ -137,8 +146,8 @@ def contaminated(
 ) -> DataFrame:
     """(doc_id, item_id, coverage, n_tiles) where a document covers ``least_coverage`` or more of an item's words.
 
-    Words are compared without case (A-Z) and punctuation.  Items with fewer than ``seed_words`` words,
-    null and empty texts match nothing.  Repeated documents and items are reported as often as they occur.
+    Words are compared without case (A-Z) and punctuation.  Items with fewer than ``seed_words``
+    words are found where all of them follow each other.  Null and empty texts match nothing.  Repeated documents and items are reported as often as they occur.
     A benchmark of many megabytes is searched in several passes over the documents.
     """
     schema = StructType(

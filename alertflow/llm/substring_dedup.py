@@ -58,6 +58,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def part_of(docs: np.ndarray, parts: int) -> np.ndarray:
+    """The part that holds each document, whatever its ids have in common."""
+    return (_mixed(docs.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+
 def identifiers(rows: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of bytes."""
     rows = np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8)))
@@ -170,7 +175,7 @@ def _repeats(docs: list[tuple[int, bytes]], length: int, parts: int) -> Iterator
     later = np.zeros(len(at), bool)
     later[order] = ordered["doc"] > _least_doc(ordered, _first_of_runs(ordered["key"], ordered["refined"]))
     yield from _packed(_take(entries, ~later), keys[~later], OPEN_LEFT)
-    yield from _packed(_take(_place(entries), later), entries["doc"][later] % parts, COVERED)
+    yield from _packed(_take(_place(entries), later), part_of(entries["doc"][later], parts), COVERED)
 
 
 def _shared(key: np.ndarray, beside: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -244,7 +249,7 @@ def without_repeats(
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"), (F.struct(*carry) if carry else F.struct(F.lit(0))).alias("carried"))
 
     def initial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, held = [], 0
@@ -263,12 +268,12 @@ def without_repeats(
             later = _refined(_unpacked([x for x in group if x[1] != COVERED], ENTRY))[COVERED]
             places = {name: np.concatenate((later[name], passed_on[name])) for name in PLACE}
             if len(places["doc"]):
-                yield record_batch(list(zip(*_packed(places, places["doc"] % parts, COVERED))), PACKED)
+                yield record_batch(list(zip(*_packed(places, part_of(places["doc"], parts), COVERED))), PACKED)
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in _runs(batches):
             refined = _refined(_unpacked([x for x in group if x[1] != COVERED], ENTRY))
-            known = [x for kind in (OPEN_LEFT, OPEN_RIGHT) for x in _packed(refined[kind], refined[kind]["doc"] % parts, kind)]
+            known = [x for kind in (OPEN_LEFT, OPEN_RIGHT) for x in _packed(refined[kind], part_of(refined[kind]["doc"], parts), kind)]
             if known:
                 yield record_batch(list(zip(*known)), PACKED)
 
@@ -281,11 +286,12 @@ def without_repeats(
     def smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array([compress(x.as_py(), 1) for x in batch["text"]], pa.binary())
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+            docs = batch["doc"].fill_null(0).to_numpy(zero_copy_only=False)
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+            yield batch.append_column("part", pa.array(part_of(docs, parts)))
 
     # The texts are shuffled once and read twice: the two joins below begin alike.
-    part = F.pmod(F.coalesce("doc", F.lit(0)), F.lit(parts)).cast("int").alias("part")
-    texts = rows.mapInArrow(smaller, rows.schema).select("*", part)
+    texts = rows.mapInArrow(smaller, StructType([*rows.schema, StructField("part", IntegerType())]))
 
     def by_text(found: pa.Table, kind: int) -> dict[tuple[int, int], np.ndarray]:
         """Places in each text, by its id and checksum."""
@@ -319,7 +325,7 @@ def without_repeats(
             entries = _take(entries, np.argsort(entries["refined"], kind="stable"))
             later = _take(entries, entries["doc"] > _least_doc(entries, _first_of_runs(entries["refined"])))
             if len(later["doc"]):
-                yield record_batch(list(zip(*_packed(_place(later), later["doc"] % parts, OPEN_LEFT))), PACKED)
+                yield record_batch(list(zip(*_packed(_place(later), part_of(later["doc"], parts), OPEN_LEFT))), PACKED)
 
     cut = StructType.fromDDL("doc_id long, n_bytes long, kept binary, span_starts array<long>, span_ends array<long>")
     cut_and_carried = StructType([*cut, rows.schema["carried"]])

@@ -1,8 +1,8 @@
 """Judging pages by their address: listed rules first, then rules learnt from what the lists decide.
 
-A listed rule names a host and the beginning of a path.  It decides only the addresses that it fits, so
-frequent-pattern mining looks for combinations of host and path tokens that go with a verdict among those,
-and confident combinations judge the rest.
+A listed rule names a host and the beginning of a path.  It decides only the addresses that it fits.  Frequent-pattern mining
+looks for combinations of host and path tokens that go with a verdict among all addresses, the undecided ones
+included, and confident combinations judge the rest.  So a host that is blocked in one folder stays open elsewhere.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: (host and path, verdict) of the listed rules.
 LISTED = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
+#: What addresses are labelled with that no listed rule decides.
+OPEN = "open"
+
 
 def host_of(url: Column) -> Column:
     """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, with A-Z in lower case."""
@@ -53,7 +56,8 @@ def learn(judged: DataFrame, least_support: float, least_confidence: float) -> D
     baskets = judged.select(F.concat("tokens", F.array(verdict)).alias("items"))
     mined = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(baskets)
     rules = mined.associationRules.withColumn("verdict", F.get("consequent", F.lit(0)))
-    return rules.where(F.col("verdict").startswith("verdict:") & ~F.exists("antecedent", lambda x: x.startswith("verdict:"))).select(
+    decided = F.col("verdict").startswith("verdict:") & (F.col("verdict") != f"verdict:{OPEN}")
+    return rules.where(decided & ~F.exists("antecedent", lambda x: x.startswith("verdict:"))).select(
         "antecedent", F.substring_index("verdict", ":", -1).alias("verdict"), "confidence", "support"
     )
 
@@ -75,8 +79,8 @@ def judge_urls(
     """
     split = pages.select(F.col(id_col), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     judged = split.withColumn("listed", listed(F.col("host"), F.col("path"), rules)).withColumn("tokens", tokens(F.col("host"), F.col("path")))
-    known = judged.where(F.col("listed").isNotNull()).select("tokens", "listed.verdict")
-    learnt = materialize(learn(known, least_support, least_confidence))
+    labelled = judged.select("tokens", F.coalesce("listed.verdict", F.lit(OPEN)).alias("verdict"))
+    learnt = materialize(learn(labelled, least_support, least_confidence))
 
     # Each rule is indexed under its rarest token among the rules, and addresses look up their tokens.
     entries = learnt.withColumn("token", F.explode("antecedent"))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import xxhash
 
 from alertflow.llm.decontaminate import contaminated, tiles
 from alertflow.llm.simhash import CELL_BLOCK, close_fingerprints, near_duplicates
-from alertflow.llm.substring_dedup import without_repeats
+from alertflow.llm.substring_dedup import part_of, without_repeats
 
 SCHEMA = "doc_id long, text string, id long"  # a further column whose name an operator uses inside
 
@@ -109,15 +110,22 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_ids_with_a_common_factor_spread_over_all_parts():
+    found = np.bincount(part_of(np.arange(0, 64_000, 64), 64), minlength=64)
+    assert found.min() > 0 and found.max() < 50
+
+
 def test_reordered_benchmark_items_are_found(spark):
     item = _prose(9, 40).split()
     moved = " ".join([_prose(10, 60), *item[20:], "between", *item[:20], _prose(11, 500)])
     half = " ".join(item[:20]) + _prose(12, 50)
     docs = [(1, moved, 0), (2, half, 0), (3, " ".join(item).upper() + "!", 0), (4, None, 0), (5, "", 0), (3, ", ".join(item), 0), (None, moved, 0)]
-    items = [(7, " ".join(item)), (8, "too short"), (9, None), (7, " ".join(item))]
+    items = [(7, " ".join(item)), (8, "not there"), (9, None), (7, " ".join(item)), (6, f"{item[4]}! {item[5]}")]
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = contaminated(spark.createDataFrame(docs, SCHEMA), bench).collect()
-    assert sorted((x.doc_id or 0, x.item_id, x.n_tiles) for x in found) == sorted([(1, 7, 2), (3, 7, 1), (3, 7, 1), (0, 7, 2)] * 2)
+    assert sorted((x.doc_id or 0, x.item_id, x.n_tiles) for x in found) == sorted(
+        [(1, 7, 2), (3, 7, 1), (3, 7, 1), (0, 7, 2)] * 2 + [(i, 6, 1) for i in (0, 1, 2, 3, 3)]
+    )
     assert contaminated(spark.createDataFrame(docs, SCHEMA), bench.limit(0)).count() == 0
     assert contaminated(spark.createDataFrame([], SCHEMA), bench).count() == 0
 
