@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 
 from alertflow.operators import scan
 from alertflow.schemas import KEY, PORTFOLIO, STATE_COLUMNS
+from alertflow.session import materialize
 
 STATUS_KINDS = ("fraud", "operational")
 
@@ -205,7 +206,7 @@ def history(state: DataFrame, muts: DataFrame, write_time: Column | None = None)
     operational state of the version before (``previous_*``), and the
     mutation's position and kind (NULL for version 0).
     """
-    judged = judge(state, muts, write_time)
+    judged = materialize(judge(state, muts, write_time))  # read for the rows and for their summaries
     lasts = {g: (writes(g), F.struct(*cols)) for g, (cols, _) in WRITE_GROUPS.items()}
     versioned = scan.running(
         judged,

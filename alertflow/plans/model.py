@@ -1,11 +1,11 @@
 """Fraud-outcome scoring: learn from decided alerts, score the undecided ones.
 
-Each entity of the current state is described by its channel and portfolio
-(one-hot encoded) and by counts from its mutation history (status updates,
-operational changes, distinct alert ids and reasons given).  Entities whose
-fraud state is a final decision ('fraud' or 'not_fraud') train a logistic
-regression (MLlib, distributed); the others are scored with the probability
-of 'fraud'.
+Each entity is described by its channel and portfolio (one-hot encoded) and by counts from its
+mutation history (status updates, operational changes, distinct alert ids and reasons given).  Only
+what came before its first final decision ('fraud' or 'not_fraud') counts, so the outcome and what
+followed from it can't leak into the features.  Entities that were decided within the feed train a
+logistic regression (MLlib, distributed); those without a decision are scored with the probability of
+'fraud'.
 """
 
 from __future__ import annotations
@@ -23,31 +23,55 @@ from pyspark.sql.types import DoubleType
 from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.plans.common import all_mutations, tables
 from alertflow.plans.state import alert_current_state
-from alertflow.schemas import KEY, PORTFOLIO
+from alertflow.schemas import KEY, MUTATION_ID_COLUMNS, PORTFOLIO
 
 DECIDED = ("fraud", "not_fraud")
 CATEGORICAL = ["alert_type", *PORTFOLIO]
 COUNTS = ["status_updates", "operational_updates", "alert_ids", "reasons"]
 
 
-def entity_features(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Current-state attributes plus history counts, with ``label`` for decided entities."""
-    muts = all_mutations(tables(spark, base_dir), cfg).where(F.col(KEY).isNotNull())
-    history = muts.groupBy(KEY).agg(
-        F.count(F.when(F.col("kind") != "arrival", 1)).cast("double").alias("status_updates"),
-        F.count(F.when(F.col("kind") == "operational", 1)).cast("double").alias("operational_updates"),
-        F.countDistinct("alert_id").cast("double").alias("alert_ids"),
-        F.count("alert_state_reason").cast("double").alias("reasons"),
+def features_before_decision(muts: DataFrame) -> DataFrame:
+    """Per entity, what was known before its first final decision, and whether there was one (``decided``).
+
+    The channel and portfolio are those of the last message up to the decision, its own included.
+    """
+    place = F.struct("created_at", *MUTATION_ID_COLUMNS)
+    final = (F.col("kind") == "fraud") & F.col("alert_fraud_state").isin(*DECIDED)
+    muts = muts.where(F.col(KEY).isNotNull()).withColumn("place", place)
+    decisions = muts.groupBy(KEY).agg(F.min(F.when(final, F.col("place"))).alias("decision"))
+    known = muts.join(decisions, KEY).where(F.col("decision").isNull() | (F.col("place") <= F.col("decision")))
+    before = F.col("decision").isNull() | (F.col("place") < F.col("decision"))
+    return known.groupBy(KEY).agg(
+        F.max(F.col("decision").isNotNull()).alias("decided"),
+        F.max_by(F.struct(*CATEGORICAL), "place").alias("latest"),
+        F.count(F.when(before & (F.col("kind") != "arrival"), 1)).cast("double").alias("status_updates"),
+        F.count(F.when(before & (F.col("kind") == "operational"), 1)).cast("double").alias("operational_updates"),
+        F.countDistinct(F.when(before, F.col("alert_id"))).cast("double").alias("alert_ids"),
+        F.count(F.when(before, F.col("alert_state_reason"))).cast("double").alias("reasons"),
     )
+
+
+def entity_features(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The features of every entity in the current state, with ``label`` for decided ones.
+
+    ``trains`` tells whether the decision lies within the feed.  What preceded older ones isn't known.
+    """
+    known = features_before_decision(all_mutations(tables(spark, base_dir), cfg))
     state = alert_current_state(spark, base_dir, cfg)
-    feats = state.join(history, KEY, "left").select(
-        KEY,
-        "alert_fraud_state",
-        *[F.coalesce(F.col(c), F.lit("<null>")).alias(c) for c in CATEGORICAL],
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in COUNTS],
-    )
     label = F.when(F.col("alert_fraud_state") == "fraud", 1.0).when(F.col("alert_fraud_state").isin(*DECIDED), 0.0)
-    return feats.withColumn("label", label.cast(DoubleType()))
+    stored = F.struct(*(state[c] for c in CATEGORICAL))
+    return (
+        state.join(known, KEY, "left")
+        .withColumn("described", F.coalesce("latest", stored))
+        .select(
+            KEY,
+            "alert_fraud_state",
+            *[F.coalesce(F.col(f"described.{c}"), F.lit("<null>")).alias(c) for c in CATEGORICAL],
+            *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in COUNTS],
+            label.cast(DoubleType()).alias("label"),
+            F.coalesce(F.col("decided") & label.isNotNull(), F.lit(False)).alias("trains"),
+        )
+    )
 
 
 REGULARIZATION = [0.001, 0.01, 0.1, 1.0, 10.0]
@@ -89,7 +113,7 @@ def fit_outcome_model(decided: DataFrame, seed: int = 11) -> PipelineModel:
 def fraud_outcome_model(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Undecided entities with their estimated probability of being confirmed fraud."""
     feats = entity_features(spark, base_dir, cfg)
-    model = fit_outcome_model(feats.where(F.col("label").isNotNull()))
+    model = fit_outcome_model(feats.where("trains"))
     scored = model.transform(feats.where(F.col("label").isNull()))
     return scored.select(
         KEY,

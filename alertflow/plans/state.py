@@ -74,7 +74,7 @@ def mutation_log(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CO
     of the same hour plus those of earlier hours.  Only the last sum runs in one
     task, over one row per hour of the feed.
     """
-    judged = judged_mutations(spark, base_dir, cfg)
+    judged = materialize(judged_mutations(spark, base_dir, cfg))
     hour = F.floor(F.unix_seconds("chunk.c.t") / 3600).alias("hour")
     counts = judged.groupBy("chunk", hour).agg(F.count(F.lit(1)).alias("n"))
 

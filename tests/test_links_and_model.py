@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
-from alertflow.plans import links, model
+from alertflow.plans import links
+from alertflow.plans import model as outcome
+from alertflow.plans.common import all_mutations, tables
 
 
 def test_groups_match_union_find(spark, sf001, model):
@@ -46,21 +51,43 @@ def test_groups_match_union_find(spark, sf001, model):
     assert got == want
 
 
-def test_outcome_model_beats_or_matches_majority_on_held_out(spark, sf001):
-    feats = model.entity_features(spark, sf001)
-    decided = feats.where(F.col("label").isNotNull())
-    train, test = decided.randomSplit([0.8, 0.2], seed=3)
-    fitted = model.fit_outcome_model(train)
-    pred = fitted.transform(test)
-    n = pred.count()
-    accuracy = pred.where(F.col("prediction") == F.col("label")).count() / n
-    positives = test.where(F.col("label") == 1.0).count() / n
-    assert accuracy >= max(positives, 1 - positives) - 0.05
+def test_features_know_nothing_of_the_decision(spark, sf001, model):
+    want = {}
+    for m in model["keyed"]:
+        seen = want.setdefault(m["alert_entity_value"], {"decided": False, "status": 0, "operational": 0, "alerts": set(), "reasons": 0})
+        if seen["decided"]:
+            continue
+        if m["kind"] == "fraud" and m["alert_fraud_state"] in ("fraud", "not_fraud"):
+            seen["decided"] = True
+            continue
+        seen["status"] += m["kind"] != "arrival"
+        seen["operational"] += m["kind"] == "operational"
+        seen["alerts"].add(m["alert_id"])
+        seen["reasons"] += m["alert_state_reason"] is not None
+    muts = all_mutations(tables(spark, sf001))
+    found = outcome.features_before_decision(muts).collect()
+    assert {r.alert_entity_value: (r.decided, r.status_updates, r.operational_updates, r.alert_ids, r.reasons) for r in found} == {
+        k: (v["decided"], v["status"], v["operational"], len(v["alerts"]), v["reasons"]) for k, v in want.items()
+    }
+
+
+@pytest.mark.parametrize("planted", [True, False])
+def test_outcome_model_finds_what_there_is_to_find(spark, planted):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(1_200):
+        channel, updates = rng.choice("abcd"), float(rng.randint(0, 6))
+        fraud = (channel in "ab") ^ (rng.random() < 0.1) if planted else rng.random() < 0.5
+        rows.append((channel, *["x"] * 6, updates, 0.0, 1.0, updates, float(fraud)))
+    feats = spark.createDataFrame(rows, [*outcome.CATEGORICAL, *outcome.COUNTS, "label"])
+    train, test = feats.randomSplit([0.7, 0.3], seed=3)
+    right = outcome.fit_outcome_model(train).transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0]
+    assert right > 0.85 if planted else 0.4 < right < 0.6
 
 
 def test_scores_every_undecided_entity(spark, sf001):
-    scored = model.fraud_outcome_model(spark, sf001)
-    feats = model.entity_features(spark, sf001)
+    scored = outcome.fraud_outcome_model(spark, sf001)
+    feats = outcome.entity_features(spark, sf001)
     assert scored.count() == feats.where(F.col("label").isNull()).count()
     assert scored.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
 
