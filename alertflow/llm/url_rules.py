@@ -21,6 +21,8 @@ LISTED = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "
 
 #: What addresses are labelled with that no listed rule decides.
 OPEN = "open"
+#: Tasks that pages with the same tokens are dealt to.
+SHARES = 16
 
 
 def host_of(url: Column) -> Column:
@@ -97,6 +99,8 @@ def judge_urls(
         .agg(F.max_by(F.struct("antecedent", "verdict"), rank).alias("learnt"))
     )
     verdict = F.coalesce("listed.verdict", "learnt.verdict", F.lit("allow"))
-    found = judged.join(best, "tokens", "left")
+    # Very many pages may have the same tokens, so each verdict goes to several tasks that share them.
+    copies = best.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    found = judged.withColumn("share", F.pmod(F.xxhash64(id_col, "path"), F.lit(SHARES)).cast("int")).join(copies, ["tokens", "share"], "left")
     combination = F.when(F.col("listed").isNull(), F.array_join("learnt.antecedent", " "))
     return found.select(id_col, "host", "path", F.col("listed.rule").alias("rule"), verdict.alias("verdict"), combination.alias("learnt"))
