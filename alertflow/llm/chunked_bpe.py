@@ -6,7 +6,7 @@ may be wrong, as a word may go on beyond it.  So each join is repaired: the text
 from the last place before it to the first place after it where no word can go on.  There the encodings agree
 exactly, whatever stands further away; a chunk without such a place is encoded again as a whole.
 
-Nothing is shuffled: moving texts so that rare copies meet in one task would cost more than encoding them twice.
+Nothing is shuffled, so a chunk that several tasks meet is encoded once in each of them.
 """
 
 from __future__ import annotations
