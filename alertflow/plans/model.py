@@ -24,6 +24,7 @@ from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.plans.common import all_mutations, tables
 from alertflow.plans.state import alert_current_state
 from alertflow.schemas import KEY, MUTATION_ID_COLUMNS, PORTFOLIO
+from alertflow.session import materialize
 
 DECIDED = ("fraud", "not_fraud")
 CATEGORICAL = ["alert_type", *PORTFOLIO]
@@ -112,7 +113,7 @@ def fit_outcome_model(decided: DataFrame, seed: int = 11) -> PipelineModel:
 
 def fraud_outcome_model(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Undecided entities with their estimated probability of being confirmed fraud."""
-    feats = entity_features(spark, base_dir, cfg)
+    feats = materialize(entity_features(spark, base_dir, cfg))  # every step of the fit reads them
     model = fit_outcome_model(feats.where("trains"))
     scored = model.transform(feats.where(F.col("label").isNull()))
     return scored.select(
