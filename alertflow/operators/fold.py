@@ -152,19 +152,27 @@ def writes(group: str) -> Column:
     return (F.col("accepted") & F.col("kind").isin(*kinds)) | F.col("is_first")
 
 
-def current_state(state: DataFrame, muts: DataFrame, write_time: Column | None = None) -> DataFrame:
-    """The state table after applying ordered mutations: one row per key."""
+def current_state(state: DataFrame, muts: DataFrame, write_time: Column | None = None, count_stale: bool = False) -> DataFrame:
+    """The state table after applying ordered mutations: one row per key.
+
+    With ``count_stale``, the column ``stale`` says how many of the key's mutations were rejected.
+    """
     judged = judge(state, muts, write_time)
     order = F.struct("chunk", "pos")
+    stale = ["stale"] if count_stale else []
     folded = judged.groupBy(KEY).agg(
         *[
             F.max_by(F.struct(*cols), F.when(writes(g), order)).alias(g)
             for g, (cols, _) in WRITE_GROUPS.items()
-        ]
+        ],
+        *[F.count_if(~F.col("accepted")).alias(name) for name in stale],
+    )
+    folded = folded.select(
+        KEY, *[F.col(f"{g}.{c}").alias(c) for g, (cols, _) in WRITE_GROUPS.items() for c in cols], *stale
     )
-    folded = folded.select(KEY, *[F.col(f"{g}.{c}").alias(c) for g, (cols, _) in WRITE_GROUPS.items() for c in cols])
     untouched = state.join(muts.select(KEY).distinct(), KEY, "left_anti")
-    return untouched.select(*STATE_COLUMNS).unionByName(folded.select(*STATE_COLUMNS))
+    untouched = untouched.select(*STATE_COLUMNS, *[F.lit(0).cast("long").alias(name) for name in stale])
+    return untouched.unionByName(folded.select(*STATE_COLUMNS, *stale))
 
 
 def lasting(muts: DataFrame) -> DataFrame:

@@ -8,10 +8,14 @@ they wrote, read back as a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertflow.config import DEFAULT_CONFIG, JobConfig
+from alertflow.functions.text import utc_date_of_ts
 from alertflow.operators import fold
 from alertflow.operators.documents import mutations
 from alertflow.operators.messages import alert_messages
@@ -23,8 +27,9 @@ from alertflow.sinks import outputs
 from alertflow.sinks.document_table import DocumentTable
 from alertflow.sources import files as S
 from alertflow.sources import notices as N
-from alertflow.sources.tables import as_instants, table_path
-from alertflow.streaming.pipeline import AlertJob, JobOutputs, LandingOrderJob
+from alertflow.sources.objects import lines_of_files
+from alertflow.sources.tables import FeedTables, as_instants, table_path
+from alertflow.streaming.pipeline import AlertJob, JobOutputs, LandingOrderJob, ReportingJob
 
 
 def notice_glob(base_dir: str) -> str:
@@ -116,6 +121,17 @@ def alert_backfill_job(
     return job.state.current()
 
 
+def daily_batch_job(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Run the job with one batch per UTC day of notices; return what each day took in and put out."""
+    root = run_folder(spark, "daily")
+    job = make_job(spark, base_dir, root, cfg, new_error_table(spark, root), kind=ReportingJob)
+    notices = tables(spark, base_dir).notices.withColumn("day", utc_date_of_ts(F.col("publish_time")))
+    days = sorted(day for (day,) in notices.select("day").distinct().collect())
+    for batch_id, day in enumerate(days):
+        job.run_bounded(notices.where(F.col("day") == F.lit(day)).drop("day"), batch_id)
+    return spark.createDataFrame(list(enumerate(days)), "batch_id long, day date").join(job.report(), "batch_id").drop("batch_id")
+
+
 def publish_messages(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Run the stream job and return every message it published (one row per message, ``value``)."""
     root = run_folder(spark, "publish")
@@ -205,67 +221,61 @@ def write_serving_table(spark: SparkSession, base_dir: str, batch_id: int = 0, c
 # ---- streaming reports --------------------------------------------------------------------
 
 
-def _run_update_stream(spark: SparkSession, aggregated: DataFrame, root: str, keys: list[str]) -> DataFrame:
-    """Run a streaming aggregation in update mode; each batch writes its updated groups; read the newest per group."""
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{root}/updates/batch_id={batch_id}"
-        )
+def _by_batch(
+    spark: SparkSession, base_dir: str, name: str, summary: Callable[[DataFrame, FeedTables], DataFrame], cfg: JobConfig
+) -> DataFrame:
+    """Follow the notices to the end; keep each micro-batch's ``summary`` of its routed paths, and read all of them.
 
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    updates = spark.read.parquet(f"{root}/updates").withColumn("batch_id", F.col("batch_id").cast("bigint"))
-    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("r"))
-    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
+    A summary reads the lines of its own batch's files only, and a repeated batch replaces what it wrote before.
+    """
+    root, t = run_folder(spark, name), tables(spark, base_dir)
 
+    def sink(notices: DataFrame, batch_id: int) -> None:
+        paths = N.routed_paths(as_instants(notices), cfg).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            summary(paths, t).write.mode("overwrite").parquet(f"{root}/batches/batch_id={batch_id}")
+        finally:
+            paths.unpersist()
 
-def _stream_lines(spark: SparkSession, base_dir: str, cfg: JobConfig):
-    """Routed notice paths as a stream, and the store tables they are joined with."""
-    t = tables(spark, base_dir)
-    notices = as_instants(N.notification_stream(spark, notice_glob(base_dir)))
-    paths = N.routed_paths(notices, cfg)
-    return paths, t
+    writer = N.notification_stream(spark, notice_glob(base_dir)).writeStream.foreachBatch(sink)
+    writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return spark.read.parquet(f"{root}/batches")
 
 
 def feed_volume_windows(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hourly tumbling counts of notices and notified lines per feed, computed as a stream (no lateness cut-off)."""
-    paths, t = _stream_lines(spark, base_dir, cfg)
-    line_counts = t.lines.groupBy(F.col("object_uri").alias("path")).agg(F.count(F.lit(1)).alias("n"))
-    joined = paths.join(line_counts, "path", "left")
-    aggregated = joined.groupBy(F.window("publish_time", "1 hour").alias("w"), "feed").agg(
-        F.count(F.lit(1)).alias("notices"), F.sum(F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("lines")
-    ).select(F.col("w.start").alias("window_start"), "feed", "notices", "lines")
-    return _run_update_stream(spark, aggregated, run_folder(spark, "feed-volume"), ["window_start", "feed"])
+    groups = ["window_start", "feed"]
+
+    def volume(paths: DataFrame, t: FeedTables) -> DataFrame:
+        lines = lines_of_files(t.lines, paths.select("path").distinct())
+        sizes = lines.groupBy(F.col("object_uri").alias("path")).agg(F.count(F.lit(1)).alias("n"))
+        hours = paths.join(sizes, "path", "left").withColumn("window_start", F.window("publish_time", "1 hour")["start"])
+        return hours.groupBy(*groups).agg(F.count(F.lit(1)).alias("notices"), F.sum(F.coalesce("n", F.lit(0))).alias("lines"))
+
+    batches = _by_batch(spark, base_dir, "feed-volume", volume, cfg)
+    return batches.groupBy(*groups).agg(F.sum("notices").alias("notices"), F.sum("lines").alias("lines"))
 
 
 def decision_sla_stream(spark: SparkSession, base_dir: str, hours: int = 24, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per alerted (entity, alert id): first arrival notice, first fraud decision notice, and whether it came within ``hours``."""
-    paths, t = _stream_lines(spark, base_dir, cfg)
-    lines = S.scan_notified_lines(paths, t.objects, t.lines).withColumnRenamed("path", "object_uri")
-    muts = mutations(validate(lines), cfg, keep=["publish_time"]).where(F.col(KEY).isNotNull())
-    aggregated = muts.groupBy(KEY, "alert_id").agg(
-        F.min(F.when(F.col("kind") == "arrival", F.col("publish_time"))).alias("arrived"),
-        F.min(F.when(F.col("kind") == "fraud", F.col("publish_time"))).alias("decided"),
-    )
-    result = _run_update_stream(spark, aggregated, run_folder(spark, "decision-sla"), [KEY, "alert_id"])
-    within = F.col("decided").isNotNull() & (
-        F.unix_micros("decided") - F.unix_micros("arrived") <= F.lit(hours * 3_600_000_000)
-    )
-    return result.where(F.col("arrived").isNotNull()).select(
-        KEY, "alert_id", "arrived", "decided", F.coalesce(within, F.lit(False)).alias("within_sla")
-    )
+    alert = [KEY, "alert_id"]
+
+    def firsts(paths: DataFrame, t: FeedTables) -> DataFrame:
+        lines = lines_of_files(t.lines, paths.where(F.col("feed") != "unmatched").select("path").distinct())
+        notified = S.scan_notified_lines(paths, t.objects, lines, cfg).withColumnRenamed("path", "object_uri")
+        muts = mutations(validate(notified), cfg, keep=["publish_time"]).where(F.col(KEY).isNotNull())
+        return muts.groupBy(*alert).agg(
+            F.min(F.when(F.col("kind") == "arrival", F.col("publish_time"))).alias("arrived"),
+            F.min(F.when(F.col("kind") == "fraud", F.col("publish_time"))).alias("decided"),
+        )
 
+    batches = _by_batch(spark, base_dir, "decision-sla", firsts, cfg)
+    result = batches.groupBy(*alert).agg(F.min("arrived").alias("arrived"), F.min("decided").alias("decided"))
+    within = F.unix_micros("decided") - F.unix_micros("arrived") <= F.lit(hours * 3_600_000_000)
+    return result.where(F.col("arrived").isNotNull()).withColumn("within_sla", F.coalesce(within, F.lit(False)))
 
 
-# ---- the same results in DuckDB SQL--------------------------------------------------------
+# ---- the same results in DuckDB SQL -------------------------------------------------------
 
 DELIVERED_NOTICES_SQL = """
 SELECT notice_id, publish_time, event_type, data FROM landing_notices

@@ -23,7 +23,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ from alertflow.operators.documents import mutations
 from alertflow.operators.messages import ALL_FIELDS, alert_messages
 from alertflow.operators.validation import keyless_mutations, quarantine_records, validate
 from alertflow.plans.common import object_order
-from alertflow.schemas import ERROR_COLUMNS, KEY, MUTATION_COLUMNS, STATE_SCHEMA
+from alertflow.schemas import ERROR_COLUMNS, KEY, MUTATION_COLUMNS, STATE_SCHEMA, STATE_VALUE_COLUMNS
 from alertflow.sinks import outputs
 from alertflow.sinks.keyed_table import KeyedTable
 from alertflow.sources import files as S
@@ -249,6 +249,59 @@ class LandingOrderJob(AlertJob):
         self.state.commit(batch_id, fold.current_state(others.unionByName(seeds), again), buckets)
 
 
+class ReportingJob(AlertJob):
+    """The same job, which also keeps what each batch took in and put out.
+
+    It counts the rows that the batch holds for its sinks anyway, so nothing is read or parsed again.  The counts are stored before
+    the batch is complete: a batch that failed or is repeated is reported once.
+    """
+
+    COUNTS = ("notices", "bad_notices", "lines", "invalid_lines", "null_keys", "messages", "stale", "inserted", "updated")
+
+    def _process(self, decoded: DataFrame, batch_id: int) -> None:
+        listed = self.objects.select(F.col("object_uri").alias("path"), F.lit(True).alias("listed"))
+        usable = (F.col("feed") != "unmatched") & F.col("listed")
+        self._counts = {}
+        self._count(decoded.join(listed, "path", "left"), notices=F.lit(True), bad_notices=~F.coalesce(usable, F.lit(False)))
+        super()._process(decoded, batch_id)
+
+    def _emit(self, validated: DataFrame, errors: list[DataFrame], batch_id: int, order: Order, place: list[str]) -> None:
+        self._count(validated, lines=F.lit(True), invalid_lines=~F.col("valid"))
+        super()._emit(validated, errors, batch_id, order, place)
+
+    def _emit_mutations(self, muts: DataFrame, errors: list[DataFrame], batch_id: int, order: Order) -> None:
+        self._count(muts, messages=F.lit(True), null_keys=F.col(KEY).isNull())
+        super()._emit_mutations(muts, errors, batch_id, order)
+
+    def _count(self, rows: DataFrame, **amounts: Column) -> None:
+        """Add up each amount over ``rows``; a condition counts the rows that meet it."""
+        sums = [F.coalesce(F.sum(amount.cast("long")), F.lit(0)).alias(name) for name, amount in amounts.items()]
+        self._counts |= rows.agg(*sums).first().asDict()
+
+    def _fold(self, keyed: DataFrame, batch_id: int) -> None:
+        before, buckets = self.state.buckets_before(batch_id, keyed)
+        after = fold.current_state(before, keyed, count_stale=True).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            values = F.struct(*STATE_VALUE_COLUMNS)
+            old = before.select(KEY, values.alias("old"))
+            pairs = after.select(KEY, "stale", values.alias("new")).join(old, KEY, "left")
+            known = F.col("old").isNotNull()
+            self._count(pairs, stale=F.col("stale"), inserted=~known, updated=known & ~F.col("old").eqNullSafe(F.col("new")))
+            counts = [tuple(self._counts[name] for name in self.COUNTS)]
+            self.state.note("counts", batch_id, self.spark.createDataFrame(counts, ", ".join(f"{name} long" for name in self.COUNTS)))
+            self.state.commit(batch_id, after, buckets)
+        finally:
+            after.unpersist()
+
+    def report(self) -> DataFrame:
+        """One row per complete batch: ``batch_id`` and its counts."""
+        self.state.begin()
+        kept = self.state.notes("counts", self.state.next_batch())
+        if kept is None:
+            return self.spark.createDataFrame([], ", ".join(f"{name} long" for name in ("batch_id", *self.COUNTS)))
+        return kept.select("batch_id", *self.COUNTS)
+
+
 def notice_order(muts: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keyed mutations ordered by (publish_time, notice_id, copy, line_no, entity_pos).
 

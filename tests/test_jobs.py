@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import math
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -11,6 +13,7 @@ import pytest
 from alertflow.plans import jobs
 from alertflow.schemas import KEY, STATE_COLUMNS, STATE_VALUE_COLUMNS
 from alertflow.sinks.outputs import merge_statement
+from alertflow.streaming.pipeline import ReportingJob
 from tests import brute_force as bf
 
 
@@ -145,6 +148,34 @@ def test_decision_sla_matches_model(spark, sf001):
     assert got == want
 
 
+def test_days_are_counted_as_the_model_counts_them(spark, sf0001):
+    objects = {o["object_uri"] for o in _records(sf0001, "landed_objects")}
+    lines = {}
+    for row in _records(sf0001, "landed_lines"):
+        lines.setdefault(row["object_uri"], []).append(row)
+    state, days, before, after = model_visits(sf0001)[0], {}, {}, {}
+    for notice in sorted(_records(sf0001, "landing_notices"), key=lambda n: (n["publish_time"], n["notice_id"])):
+        day, path = notice["publish_time"].date(), _notice_path(notice["data"])
+        if day not in days:
+            days[day], before[day] = Counter(), copy.deepcopy(state)
+        days[day]["notices"] += 1
+        if path not in objects or bf.route(path) == "unmatched":
+            days[day]["bad_notices"] += 1
+        else:
+            for row in sorted(lines.get(path, []), key=lambda row: row["line_no"]):
+                feed, text = bf.route(path), bf.strip_cr(row["line"])
+                found = bf.mutations_of(feed, text)
+                accepted = [bf.apply(state, m)[0] for m in found if m[KEY] is not None]
+                days[day].update(lines=1, invalid_lines=not bf.valid(feed, text), messages=len(found))
+                days[day].update(null_keys=len(found) - len(accepted), stale=accepted.count(False))
+        after[day] = copy.deepcopy(state)
+    for day, counts in days.items():
+        counts["inserted"] = len(after[day].keys() - before[day].keys())
+        counts["updated"] = sum(after[day][key] != row for key, row in before[day].items())
+    found = {row.day: row.asDict() for row in jobs.daily_batch_job(spark, sf0001).collect()}
+    assert found == {day: {"day": day} | {name: counts[name] for name in ReportingJob.COUNTS} for day, counts in days.items()}
+
+
 def test_merge_statement_upserts_by_key():
     duckdb = pytest.importorskip("duckdb")
     db = duckdb.connect()
