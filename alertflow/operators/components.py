@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alertflow.operators.groups import with_group_value
 from alertflow.session import materialize
 
 
@@ -12,20 +13,16 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node next to it."""
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
     both = both.select(F.col("high").alias("node"), F.col("low").alias("other"))
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
-    return (
-        both.where(F.col("other") > F.col("node"))
-        .join(least, "node")
-        .select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
-        .distinct()
-    )
+    both = with_group_value(both, "node", "other", "least", F.min("other"), F.min)
+    larger = both.where(F.col("other") > F.col("node"))
+    return larger.select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    edges = with_group_value(edges, "high", "low", "least", F.min("low"), F.min)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return edges.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -35,7 +32,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     keep it in the result; pairs with a null are ignored.  Alternating star
     steps shorten every path, so the rounds grow with the logarithm of the
     longest chain.  It stops when a round changes nothing.  No step gathers a node's
-    neighbours: smallest values are aggregated before they are shuffled.
+    neighbours, in one task or in one row.
     """
     a, b = (F.col(c) for c in pairs.columns[:2])
     links = pairs.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))

@@ -9,17 +9,15 @@ bipartite graph.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertflow.config import DEFAULT_CONFIG, JobConfig
 from alertflow.operators.components import connected_components
+from alertflow.operators.groups import with_group_value
 from alertflow.plans.common import all_mutations, tables
 from alertflow.schemas import KEY
 
-#: Parts that a group's keys are counted in.
-GROUP_SLICES = 64
-
 
 def entity_hubs(muts: DataFrame) -> DataFrame:
     """(key, hub) links: each status line is a hub for its entities, each customer for theirs."""
@@ -44,19 +42,9 @@ def entity_components(links: DataFrame) -> DataFrame:
     return keys.select(F.expr("substring(node, 8)").alias(KEY), F.expr("substring(component, 8)").alias("label"))
 
 
-def group_sizes(labels: DataFrame) -> DataFrame:
-    """Add ``group_size``, how many keys share each key's label.
-
-    Keys are counted and joined in slices of their group, so no task gathers a very large one.
-    """
-    sliced = labels.withColumn("slice", F.pmod(F.xxhash64(KEY), F.lit(GROUP_SLICES)))
-    counts = sliced.groupBy("label", "slice").agg(F.count(F.lit(1)).alias("n"))
-    sizes = counts.select("label", "slice", F.sum("n").over(Window.partitionBy("label")).alias("group_size"))
-    return sliced.join(sizes, ["label", "slice"]).select(*labels.columns, "group_size")
-
-
 def linked_entity_groups(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per entity in a group of two or more: the group's smallest key and its size."""
     muts = all_mutations(tables(spark, base_dir), cfg)
-    sized = group_sizes(entity_components(entity_hubs(muts)))
+    labels = entity_components(entity_hubs(muts))
+    sized = with_group_value(labels, "label", KEY, "group_size", F.count(F.lit(1)), F.sum)
     return sized.where(F.col("group_size") >= 2).select(KEY, F.col("label").alias("group_id"), "group_size")

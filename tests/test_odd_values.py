@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from alertflow.functions.text import ms_to_timestamp, utc_date_of_ms
 from alertflow.operators.components import connected_components
+from alertflow.operators.groups import with_group_value
 from alertflow.plans import links, state
 from alertflow.schemas import KEY
 from alertflow.sources.objects import read_object_lines
@@ -27,6 +28,20 @@ def test_a_chain_of_entities_is_one_group(spark):
     assert {x[KEY]: x.label for x in found} == {f"e{i:03}": "e000" for i in range(200)} | {"line:7": "line:7"}
 
 
+def test_a_group_of_half_of_all_rows_is_dealt_out(spark):
+    rows = spark.range(4000).select(F.when(F.col("id") < 2000, 0).otherwise(F.col("id")).alias("label"), "id")
+    found = with_group_value(rows, "label", "id", "size", F.count(F.lit(1)), F.sum)
+    assert {(x.label, x.size) for x in found.collect()} == {(0, 2000)} | {(i, 1) for i in range(2000, 4000)}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        by_task = with_group_value(rows, "label", "id", "size", F.count(F.lit(1)), F.sum).groupBy(F.spark_partition_id()).count()
+        assert max(n for _, n in by_task.collect()) < 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_clocks_beyond_the_calendar_have_no_date(spark):
     nanoseconds = 1_775_000_000_000_000_000
     clocks = spark.createDataFrame([(0,), (nanoseconds,), (-nanoseconds,), (253_402_300_799_999,), (None,)], "ms long")
