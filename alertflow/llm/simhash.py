@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertflow.operators.components import connected_components
+from alertflow.operators.groups import with_group_value
 from alertflow.session import materialize
 
 SEGMENTS = 32
@@ -170,8 +171,7 @@ def near_duplicates(
     grouped = distinct.join(components, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
     )
-    smallest = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    ids = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return marks.join(ids, "fingerprint").select(
+    ids = with_group_value(grouped, "component", "fingerprint", "component_id", F.min("least"), F.min)
+    return marks.join(ids.select("fingerprint", "component_id"), "fingerprint").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
