@@ -5,16 +5,17 @@ suffixes of a whole corpus isn't possible on a cluster, but telling which of the
 ``length`` bytes is, by refining buckets:
 
 1. **Initial buckets.** Positions are put into buckets by the 20 bytes that follow.  Of each string of ``length``
-   bytes only the position with the smallest hash of its 20 bytes counts, which is the same one wherever the string
+   bytes only the position with the smallest bucket identifier counts, which is the same one wherever the string
    occurs; about one position in sixteen is left.  Buckets with one document are done.
-2. **Refinement.** Positions of a bucket are sorted by the identifier of all that surrounds them in any string
-   they stand for.  Where a smaller document has the same surroundings, everything in them can go.
+2. **Refinement.** A bucket is sorted by the bucket identifiers of other offsets.  Two identifiers of short strings make
+   that of a longer one, which is used in the same way for the next: 20 bytes, 40, and then all 80 that surround a position
+   in any string it stands for.  Where a smaller document has the same surroundings, everything in them can go.
 3. **Reuse.** What is left are the borders of repeated passages: positions whose bucket holds several
-   surroundings.  Only the first document of each has its strings put into buckets by all their bytes,
-   since what holds for it also holds for every later document with the same surroundings.
+   surroundings.  Only the first document of each has its strings put into buckets of ``length`` bytes, whose identifiers are
+   refined from the same short ones.  What holds for it also holds for every later document with the same surroundings.
 
-Identifiers are 64-bit hashes (48 bits of them for the second step), so no global numbering is needed.
-Buckets travel as packed arrays, grouped by hash; each block of documents sends a repeated
+Identifiers are 64-bit hashes (48 bits of them for the second step), so each task gives a bucket the same one and no global
+numbering is needed.  Buckets travel as packed arrays, grouped by hash; each block of documents sends a repeated
 surrounding once, so a passage in a third of all documents stays small.
 """
 
@@ -32,14 +33,14 @@ from zstandard import compress, decompress
 
 from alertflow.llm.rows import record_batch
 
-#: Bytes that begin a bucket, as a hash of them is put together: each step widens it by as many bytes.
-GRAM_STEPS = (1, 2, 4, 8, 4)
-GRAM = 1 + sum(GRAM_STEPS)
+#: Bytes of an initial bucket.
+GRAM = 20
 #: Bytes of text that are worked on at a time.
 BLOCK_BYTES = 2 << 20
 RANDOM = np.random.default_rng(20)
-BYTE_VALUES = RANDOM.integers(1 << 32, size=256, dtype=np.uint32)
-ODD = RANDOM.integers(1 << 63, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = RANDOM.integers(1 << 63, size=256, dtype=np.uint64)
+#: Factors of a hash; none is 1 more than a multiple of 4, so that strings of a regular pattern keep different identifiers.
+ODD = RANDOM.integers(1 << 62, size=8, dtype=np.uint64) * np.uint64(4) + np.uint64(3)
 #: A bucket's entries: a key, an identifier of all surroundings and short ones of each side's half, the document, its text's checksum and the place in it.
 ENTRY = {"key": "<u4", "refined": "<u8", "sides": "<u2", "doc": "<i8", "crc": "<u4", "at": "<u4"}
 PACKED = StructType([StructField("part", IntegerType()), StructField("kind", IntegerType()), *(StructField(x, BinaryType()) for x in ENTRY)])
@@ -63,13 +64,6 @@ def part_of(docs: np.ndarray, parts: int) -> np.ndarray:
     return (_mixed(docs.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
 
 
-def identifiers(rows: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of bytes."""
-    rows = np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8)))
-    lanes = _mixed(np.ascontiguousarray(rows).view(np.uint64))
-    return _mixed((lanes * ODD[2 : 2 + lanes.shape[1]]).sum(1, dtype=np.uint64))
-
-
 def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` over each run of ``width`` values."""
     reach = 1
@@ -80,25 +74,40 @@ def _slide(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return x
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """A hash, never 0, of the ``GRAM`` bytes at each position."""
-    gram = BYTE_VALUES[data]
-    for step in GRAM_STEPS:
-        gram = gram[:-step] * np.uint32(2 * step + 0x9E3779B1) + gram[step:]
-    gram = (gram ^ (gram >> np.uint32(15))) * np.uint32(0x85EBCA6B)
-    return (gram ^ (gram >> np.uint32(13))) | np.uint32(1)
+def initial_buckets(data: np.ndarray) -> np.ndarray:
+    """An identifier of the ``GRAM`` bytes at each position, made from those of 1, 2, 4, 8 and 16 bytes."""
+    buckets, reach = BYTE_VALUES[data], 1
+    for factor in ODD[3:]:
+        step = min(reach, GRAM - reach)
+        buckets = buckets[:-step] * factor + buckets[step:]
+        reach += step
+    return buckets
+
+
+def refined_buckets(buckets: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Identifiers of the ``length`` bytes at the positions ``at``: those of the first part, refined by those of a later offset."""
+    if length == GRAM:
+        return _mixed(buckets[at])
+    part = max(GRAM, (length + 1) // 2)
+    return _mixed(refined_buckets(buckets, at, part) * ODD[2] + refined_buckets(buckets, at + (length - part), part))
+
+
+def _ranks(buckets: np.ndarray) -> np.ndarray:
+    """What positions are chosen by; never 0."""
+    return (buckets >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def anchors(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Positions that stand for the strings of ``length`` bytes in the concatenated documents that end at ``ends``."""
-    if len(data) < length:
-        return np.empty(0, np.int64)
-    gram, width = _grams(data), length - GRAM + 1
-    least = _slide(gram, width, np.minimum)
-    for end in ends[:-1]:  # strings that cross into the next document
-        least[max(0, end - length + 1) : end] = 0
+def anchors(buckets: np.ndarray, begin: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
+    """Positions that stand for the strings of ``length`` bytes in the documents from ``begin`` to ``end``."""
+    rank, width = _ranks(buckets), length - GRAM + 1
+    least = _slide(rank, width, np.minimum)
+    edges = np.zeros(len(least) + 1, np.int8)
+    long_enough = end - begin >= length
+    edges[begin[long_enough]] = 1
+    edges[end[long_enough] - length + 1] = -1
+    least = np.where(np.cumsum(edges[:-1], dtype=np.int8), least, np.uint32(0))  # not strings that reach out of a document
     margin = np.zeros(width - 1, np.uint32)
-    return np.flatnonzero(_slide(np.concatenate((margin, least, margin)), width, np.maximum) == gram)
+    return np.flatnonzero(_slide(np.concatenate((margin, least, margin)), width, np.maximum) == rank)
 
 
 def _packed(entries: Entries, parts: np.ndarray, kind: int) -> Iterator[tuple]:
@@ -145,26 +154,25 @@ def _least_doc(entries: Entries, starts: np.ndarray) -> np.ndarray:
 
 def _repeats(docs: list[tuple[int, bytes]], length: int, parts: int) -> Iterator[tuple]:
     """Initial buckets of a block of documents."""
-    data = np.frombuffer(b"".join(text for _, text in docs), np.uint8)
-    ends = np.cumsum([len(text) for _, text in docs])
-    at = anchors(data, ends, length)
+    gap = bytes(length)  # so that surroundings never reach into another document
+    buckets = initial_buckets(np.frombuffer(gap + b"".join(text + gap for _, text in docs), np.uint8))
+    sizes = np.array([len(text) for _, text in docs], np.int64)
+    ends = np.cumsum(sizes + length)
+    at = anchors(buckets, ends - sizes, ends, length)
     if not at.size:
         return
     doc = np.searchsorted(ends, at, "right")
-    begin, around = np.concatenate(([0], ends[:-1]))[doc], length - GRAM
-    margin = np.zeros(length, np.uint8)
-    views = np.lib.stride_tricks.sliding_window_view(np.concatenate((margin, data, margin)), length + around)
-    near = views[at + GRAM]  # from ``around`` bytes before the position
+    begin, around = (ends - sizes)[doc], length - GRAM
     left, right = np.minimum(at - begin, around), np.minimum(ends[doc] - at, length)
-    for row in np.flatnonzero((left < around) | (right < length)):
-        near[row, : around - left[row]] = near[row, around + right[row] :] = 0
-    keys = identifiers(near[:, around : around + GRAM])
-    refined = identifiers(near) + (left * length + right).astype(np.uint64) * ODD[-1]
+    keys = refined_buckets(buckets, at, GRAM)
+    refined = refined_buckets(buckets, at - around, around + length) + (left * length + right).astype(np.uint64) * ODD[-1]
     half = around // 2
+    left_half = refined_buckets(buckets, at - half, half + GRAM)
+    right_half = refined_buckets(buckets, at, length - half)
     entries = {
         "key": (keys >> np.uint64(32)).astype("<u4"),
         "refined": refined >> np.uint64(16),
-        "sides": (identifiers(near[:, half : around + GRAM]) & LEFT | identifiers(near[:, around : -half]) & RIGHT).astype("<u2"),
+        "sides": (left_half & LEFT | right_half & RIGHT).astype("<u2"),
         "doc": np.array([x for x, _ in docs], "<i8")[doc],
         "crc": np.array([zlib.crc32(text) for _, text in docs], "<u4")[doc],
         "at": (at - begin).astype("<u4"),
@@ -206,16 +214,17 @@ def _refined(bucket: Entries) -> tuple[Entries, Entries, Entries]:
 
 def _strings(text: bytes, left: np.ndarray, right: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(start, identifier) of the strings of ``length`` bytes that the positions stand for, on either side."""
-    data, gram = np.frombuffer(text, np.uint8), _grams(np.frombuffer(text, np.uint8))
-    least = _slide(gram, length - GRAM + 1, np.minimum)
+    buckets = initial_buckets(np.frombuffer(text, np.uint8))
+    rank = _ranks(buckets)
+    least = _slide(rank, length - GRAM + 1, np.minimum)
     half, found = (length - GRAM) // 2, []
     for at, reach in ((left, np.arange(half, length - GRAM + 1)), (right, np.arange(half))):
         at = at.astype(np.int64)[:, None]
         starts = at - reach
         inside = (starts >= 0) & (starts <= len(text) - length)
-        found.append(starts[inside & (least[np.where(inside, starts, 0)] == gram[at])])
+        found.append(starts[inside & (least[np.where(inside, starts, 0)] == rank[at])])
     starts = np.unique(np.concatenate(found))
-    return starts, identifiers(np.lib.stride_tricks.sliding_window_view(data, length)[starts])
+    return starts, refined_buckets(buckets, starts, length)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
@@ -246,7 +255,10 @@ def without_repeats(
     UTF-8 bytes.  Strings are judged on the input, and never cross documents.  ``whole_characters`` shrinks spans
     that would cut a character.  Null texts are empty.  Rows that share an id don't remove from each other, and
     rows with a null id neither lose text nor take it from others.  Ids are whole numbers; other columns aren't read.
+    ``length`` is 20 or more.
     """
+    if length < GRAM:
+        raise ValueError(f"strings must have at least {GRAM} bytes, not {length}")
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"), (F.struct(*carry) if carry else F.struct(F.lit(0))).alias("carried"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from alertflow.llm.decontaminate import contaminated, tiles
@@ -110,6 +111,24 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("length", [20, 33, 300])
+def test_strings_of_any_length_are_found_in_regular_texts(spark, length):
+    rng = random.Random(length)
+    turns = "a"
+    while len(turns) < 2 * length:  # each half is the other one with its letters swapped
+        turns += turns.translate(str.maketrans("ab", "ba"))
+    texts = [turns, turns[length // 2 :], "ab" * length, "b" + "ab" * length, *("".join(rng.choices(["ab", "aab"], k=length)) for _ in range(60))]
+    texts += [rng.choice(texts)[length // 3 :] + rng.choice(texts)[: length + 5] for _ in range(40)]
+    found = without_repeats(spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], SCHEMA), length).collect()
+    wanted = _without_repeats([(i, text.encode()) for i, text in enumerate(texts)], length)
+    assert sorted((x.doc_id, x.n_bytes, bytes(x.kept), len(x.span_starts)) for x in found) == sorted(wanted)
+
+
+def test_strings_shorter_than_a_bucket_are_refused(spark):
+    with pytest.raises(ValueError):
+        without_repeats(spark.createDataFrame([], SCHEMA), 19)
+
+
 def test_ids_with_a_common_factor_spread_over_all_parts():
     found = np.bincount(part_of(np.arange(0, 64_000, 64), 64), minlength=64)
     assert found.min() > 0 and found.max() < 50
