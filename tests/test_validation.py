@@ -153,3 +153,9 @@ def test_non_string_customer_becomes_json_text(spark):
     m = D.mutations(df).collect()[0]
     assert m.customer_id == "7.0"
     assert "".join(m.customer_portfolio_region.split()) == '{"b":1,"a":1000.0}'
+
+
+def test_a_line_is_parsed_once_for_its_mutations(spark):
+    lines = spark.createDataFrame([("o", 1, "{}", "arrival")], "object_uri string, line_no long, line string, feed string")
+    plan = D.mutations(validate(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
