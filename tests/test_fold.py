@@ -160,3 +160,14 @@ def test_split_across_chunks_matches_single_chunk(spark, history):
     a = fold.current_state(empty_state(spark), to_frame(spark, one)).drop("updatedtimestamp").collect()
     b = fold.current_state(empty_state(spark), to_frame(spark, split)).drop("updatedtimestamp").collect()
     assert a == b
+
+
+def test_hot_keys_are_thinned_out_and_end_in_the_same_state(spark):
+    muts = [mutation("hot", i, ("arrival", "fraud", "operational")[i % 3], i % 50, chunk_no=i // 100) for i in range(1, 400)]
+    muts += [mutation("cold", i, "fraud", i) for i in range(1, 4)]
+    frame = to_frame(spark, muts)
+    thin = fold.thinned(frame, most=100)
+    counts = {r[KEY]: r["count"] for r in thin.groupBy(KEY).count().collect()}
+    assert counts["cold"] == 3 and counts["hot"] <= 4 * 7
+    states = [fold.current_state(empty_state(spark), m).drop("updatedtimestamp").orderBy(KEY).collect() for m in (frame, thin)]
+    assert states[0] == states[1]
