@@ -9,9 +9,12 @@ from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from alertflow.operators.documents import mutations_and_rejects
+from alertflow.operators.validation import validate
 from alertflow.plans import jobs
-from alertflow.schemas import KEY, STATE_COLUMNS, STATE_VALUE_COLUMNS
+from alertflow.schemas import KEY, PORTFOLIO, STATE_COLUMNS, STATE_VALUE_COLUMNS
 from alertflow.sinks.outputs import merge_statement
 from alertflow.streaming.pipeline import ReportingJob
 from tests import brute_force as bf
@@ -176,6 +179,42 @@ def test_days_are_counted_as_the_model_counts_them(spark, sf0001):
     assert found == {day: {"day": day} | {name: counts[name] for name in ReportingJob.COUNTS} for day, counts in days.items()}
 
 
+def _jobs_of(spark, name: str, run) -> int:
+    """How many Spark jobs ``run`` starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        run()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_another_day_adds_little_more_than_writing_its_state(spark, sf0001):
+    notices = jobs.tables(spark, sf0001).notices.where("event_type is not null").limit(8)
+
+    def run(days: int) -> None:
+        job = jobs.make_job(spark, sf0001, jobs.run_folder(spark, "days"), kind=ReportingJob)
+        job.run_batches(notices.withColumn("batch_id", F.pmod("notice_id", F.lit(days)).cast("long")))
+        assert job.report().count() == notices.select(F.pmod("notice_id", F.lit(days))).distinct().count()
+
+    one, more = _jobs_of(spark, "one day", lambda: run(1)), _jobs_of(spark, "more days", lambda: run(5))
+    days = notices.select(F.pmod("notice_id", F.lit(5))).distinct().count()
+    assert days > 2 and more - one <= 12 * (days - 1)
+
+
+def test_only_reported_texts_stay_beside_the_results(spark):
+    # Invented lines: a valid arrival, one without an identifier, and one that isn't JSON.
+    schema = {"alert_id": "A1", "customer_id": "C1"} | dict.fromkeys(PORTFOLIO)
+    entity = {"channelId": "web", "identifier": "e1", "payload": {"schema": schema}}
+    valid, keyless = (json.dumps({"alert": True, "id": entity | more}) for more in ({}, {"identifier": None}))
+    lines = spark.createDataFrame(
+        [("f", n, line, "arrival") for n, line in enumerate([valid, keyless, "{no json", json.dumps({"alert": False, "id": entity})])],
+        "object_uri string, line_no long, line string, feed string",
+    )
+    rows = {r.line_no: (r.kind, r[KEY], r.text, r.error is None) for r in mutations_and_rejects(validate(lines)).collect()}
+    assert rows == {0: ("arrival", "e1", None, True), 1: ("arrival", None, keyless, True), 2: (None, None, "{no json", False)}
+
+
 def test_merge_statement_upserts_by_key():
     duckdb = pytest.importorskip("duckdb")
     db = duckdb.connect()
