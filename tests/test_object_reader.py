@@ -6,6 +6,7 @@ import os
 import random
 import tempfile
 
+from alertflow.sources import objects
 from alertflow.sources.objects import read_object_lines
 
 
@@ -82,3 +83,19 @@ def test_job_reading_the_store_equals_job_reading_the_table(spark, sf0001):
         states.append(sorted(tuple(r) for r in job.state.current().drop("updatedtimestamp").collect()))
     assert states[0] == states[1]
     assert len(states[0]) > 0
+
+
+def test_lines_of_many_files_are_found_without_a_shuffle_of_the_lines(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(objects, "NAMED_FILES", 2)
+    lines = [(f"f{n % 9}", n, f"line {n}") for n in range(90)]
+    spark.createDataFrame(lines, "object_uri string, line_no long, line string").write.parquet(str(tmp_path / "lines"))
+    files = spark.createDataFrame([("f1",), ("f3",), ("f5",), ("none",)], "path string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the list were over it
+    try:
+        found = objects.lines_of_files(spark.read.parquet(str(tmp_path / "lines")), files)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, found.collect())) == sorted(row for row in lines if row[0] in ("f1", "f3", "f5"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning" not in plan
