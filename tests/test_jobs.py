@@ -15,7 +15,7 @@ from alertflow.operators.documents import mutations_and_rejects
 from alertflow.operators.validation import validate
 from alertflow.plans import jobs
 from alertflow.schemas import KEY, PORTFOLIO, STATE_COLUMNS, STATE_VALUE_COLUMNS
-from alertflow.sinks.outputs import merge_statement
+from alertflow.sinks.outputs import merge_statement, publish_batches_to_files, publish_messages_to_files
 from alertflow.streaming.pipeline import ReportingJob
 from tests import brute_force as bf
 
@@ -110,6 +110,17 @@ def test_messages_parse_and_carry_kind_key(spark, sf001):
         assert len(body) in (12, 14)
 
 
+def test_published_messages_take_little_space_and_read_back_whole(spark, tmp_path):
+    # Invented messages.
+    texts = [json.dumps({"entity": f"é{n}", "reasons": ["reason"] * 40}, ensure_ascii=False) for n in range(1000)]
+    messages = spark.createDataFrame([(text, n % 2) for n, text in enumerate(texts)], "value string, batch_id long")
+    publish_messages_to_files(messages, f"{tmp_path}/one", 0)
+    publish_batches_to_files(messages, f"{tmp_path}/more")
+    for root in (tmp_path / "one", tmp_path / "more"):
+        assert sum(f.stat().st_size for f in root.rglob("part-*")) * 5 < len("\n".join(texts).encode())
+        assert sorted(r.value for r in spark.read.text(str(root)).collect()) == sorted(texts)
+
+
 def test_serving_table_equals_current_state(spark, sf001):
     from alertflow.plans.state import alert_current_state
 
