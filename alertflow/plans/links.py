@@ -3,8 +3,8 @@
 Two entities are linked when one status line names both, or when they share a
 customer.  Instead of emitting every pair inside a line or a customer (which
 grows with the square of a hot customer's entities), each entity is joined to
-a *hub* (the line, or the customer), and components are found on that
-bipartite graph.
+a *hub* (the line, or the customer) and then linked to the hub's smallest
+entity.  Components are found on these links.
 """
 
 from __future__ import annotations
@@ -21,25 +21,20 @@ from alertflow.schemas import KEY
 
 def entity_hubs(muts: DataFrame) -> DataFrame:
     """(key, hub) links: each status line is a hub for its entities, each customer for theirs."""
-    keyed = muts.where(F.col(KEY).isNotNull())
-    line_hubs = keyed.where(F.col("kind") != "arrival").select(
-        KEY, F.concat(F.lit("line:"), F.col("object_uri"), F.lit("#"), F.col("line_no").cast("string")).alias("hub")
-    )
-    customer_hubs = keyed.where(F.col("customer_id").isNotNull()).select(
-        KEY, F.concat(F.lit("customer:"), F.col("customer_id")).alias("hub")
-    )
-    return line_hubs.unionByName(customer_hubs).distinct()
+    line = F.concat(F.lit("line:"), F.col("object_uri"), F.lit("#"), F.col("line_no").cast("string"))
+    hubs = F.array(F.when(F.col("kind") != "arrival", line), F.concat(F.lit("customer:"), F.col("customer_id")))
+    # Both links come from one row, so that the mutations are read once.
+    links = muts.where(F.col(KEY).isNotNull()).select(KEY, F.explode(hubs).alias("hub"))
+    return links.where(F.col("hub").isNotNull()).distinct()
 
 
 def entity_components(links: DataFrame) -> DataFrame:
     """(key, label) where label is the smallest key of the key's component (binary string order).
 
-    Names of entities sort before those of hubs, so a component's smallest node is its smallest key.
+    Each key is linked to the smallest key of its hubs.  That joins the same keys as the hubs do, with far fewer links.
     """
-    node = F.concat(F.lit("entity:"), F.col(KEY))
-    components = connected_components(links.select(node.alias("entity"), F.concat(F.lit("hub:"), F.col("hub")).alias("hub")))
-    keys = components.where(F.col("node").startswith("entity:"))
-    return keys.select(F.expr("substring(node, 8)").alias(KEY), F.expr("substring(component, 8)").alias("label"))
+    pairs = with_group_value(links, "hub", KEY, "least", F.min(KEY), F.min).select(KEY, "least")
+    return connected_components(pairs).select(F.col("node").alias(KEY), F.col("component").alias("label"))
 
 
 def linked_entity_groups(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:

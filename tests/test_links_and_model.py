@@ -51,6 +51,35 @@ def test_groups_match_union_find(spark, sf001, model):
     assert got == want
 
 
+def test_links_are_found_in_one_pass(spark):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            passed.add(len(part))
+            yield part
+
+    schema = "alert_entity_value string, kind string, object_uri string, line_no long, customer_id string"
+    rows = [("a", "fraud", "f", 1, None), ("b", "fraud", "f", 1, "c"), ("d", "arrival", "g", 1, "c"), ("e", "arrival", "g", 2, None)]
+    muts = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    found = links.entity_hubs(muts).collect()
+    assert sorted(map(tuple, found)) == [("a", "line:f#1"), ("b", "customer:c"), ("b", "line:f#1"), ("d", "customer:c")]
+    assert passed.value == len(rows)
+
+
+def test_only_keys_become_nodes(spark, monkeypatch):
+    nodes, find = [], links.connected_components
+
+    def watched(pairs):
+        nodes.extend(v for row in pairs.collect() for v in row)
+        return find(pairs)
+
+    monkeypatch.setattr(links, "connected_components", watched)
+    hubs = spark.createDataFrame([("b", "1"), ("c", "1"), ("c", "2"), ("a", "2"), ("d", "3")], "alert_entity_value string, hub string")
+    assert sorted(map(tuple, links.entity_components(hubs).collect())) == [("a", "a"), ("b", "a"), ("c", "a"), ("d", "d")]
+    assert set(nodes) == {"a", "b", "c", "d"}
+
+
 def test_features_know_nothing_of_the_decision(spark, sf001, model):
     want = {}
     for m in model["keyed"]:
