@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from alertflow.config import DEFAULT_CONFIG, JobConfig
-from alertflow.plans.common import all_mutations, tables
-from alertflow.plans.state import alert_current_state
+from alertflow.operators import fold
+from alertflow.plans.common import keyed_mutations, tables
 from alertflow.schemas import KEY, MUTATION_ID_COLUMNS, PORTFOLIO
 from alertflow.session import materialize
 
@@ -57,8 +57,10 @@ def entity_features(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT
 
     ``trains`` tells whether the decision lies within the feed.  What preceded older ones isn't known.
     """
-    known = features_before_decision(all_mutations(tables(spark, base_dir), cfg))
-    state = alert_current_state(spark, base_dir, cfg)
+    t = tables(spark, base_dir)
+    muts = keyed_mutations(t, cfg)  # parsed once for the features and the state
+    known = features_before_decision(muts)
+    state = fold.current_state(t.state, muts)
     label = F.when(F.col("alert_fraud_state") == "fraud", 1.0).when(F.col("alert_fraud_state").isin(*DECIDED), 0.0)
     stored = F.struct(*(state[c] for c in CATEGORICAL))
     return (

@@ -80,6 +80,10 @@ def test_only_keys_become_nodes(spark, monkeypatch):
     assert set(nodes) == {"a", "b", "c", "d"}
 
 
+def test_features_are_made_without_parsing_again(spark, sf0001):
+    assert not any("landed_lines" in file for file in outcome.entity_features(spark, sf0001).inputFiles())
+
+
 def test_features_know_nothing_of_the_decision(spark, sf001, model):
     want = {}
     for m in model["keyed"]:
