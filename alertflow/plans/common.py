serving_table_repair: parse the feed files once for the job and the rebuilt state

Symptom: The repair parsed every notified file twice: the continuous job parsed it, and then the rebuilt state did so again.
Evidence: For 70,301 feed lines it read 306,240 rows with 40 CPU seconds, and an executor took 2,401 MB; for 704,414 lines an executor went over its 3,000 MB and the run was stopped.
Fix: What the lines give is now parsed once and checkpointed. The job looks up the files that were notified there, and the rebuilt state is folded from the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2762 -> 1479 s, shuffle 2.56 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 5.52 GB, longest task 73 -> 50 s, peak JVM execution memory of a task 427 -> 427 MB; at 6 GB of input CPU 11246 -> 6862 s, shuffle 15.40 -> 15.37 GB, spill 0.28 -> 0.28 GB, read 57.45 -> 33.06 GB, longest task 152 -> 85 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 2919 -> 1666 s, shuffle 2.56 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 5.52 GB, longest task 88 -> 59 s, peak JVM execution memory of a task 427 -> 427 MB.

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertflow.config import DEFAULT_CONFIG, JobConfig
-from alertflow.operators.documents import mutations
+from alertflow.operators.documents import mutations, mutations_and_rejects
 from alertflow.operators.fold import ordered_mutations
 from alertflow.operators.validation import validate
 from alertflow.session import materialize, shared_work_dir
 from alertflow.sinks import outputs
 from alertflow.sinks.document_table import DocumentTable
-from alertflow.sources.files import route, routed_lines
+from alertflow.sources.files import route, routed_lines, spread
 from alertflow.sources.tables import FeedTables, load_feed_tables
 
 
@@ -56,6 +56,20 @@ def validated_lines(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG, reuse: bool
     return materialize(validated) if reuse else validated
 
 
+def parsed_files(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Mutations and rejected lines of all landed feed files, checkpointed, for plans that run a job and also rebuild the state.
+
+    A job routes a file by its path, and the batch plans by its listed name; where these differ, the file is parsed for both feeds.
+    ``landings`` has the ``created_at`` of each listing whose name routes the file to the row's feed.
+    """
+    by_name = route(F.col("name"), cfg)
+    feeds = F.explode(F.array_distinct(F.array(by_name, route(F.col("object_uri"), cfg)))).alias("feed")
+    listed = t.objects.select("object_uri", F.struct("created_at").alias("landing"), by_name.alias("by_name"), feeds)
+    landings = F.collect_list(F.when(F.col("by_name") == F.col("feed"), F.col("landing"))).alias("landings")
+    files = listed.where(F.col("feed") != "unmatched").groupBy("object_uri", "feed").agg(landings)
+    return materialize(mutations_and_rejects(validate(spread(t.lines, cfg).join(files, "object_uri")), cfg, keep=["landings"]))
+
+
 def valid_documents(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """The valid lines with their documents: from ``cfg.document_table`` if it is set, else parsed."""
     if cfg.document_table:
@@ -87,6 +101,12 @@ def object_order(muts: DataFrame, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     return ordered_mutations(muts, chunk, pos)
 
 
-def keyed_mutations(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Keyed mutations in landing order, checkpointed: the fold reads them in several branches."""
+def keyed_mutations(t: FeedTables, cfg: JobConfig = DEFAULT_CONFIG, parsed: DataFrame | None = None) -> DataFrame:
+    """Keyed mutations in landing order, checkpointed: the fold reads them in several branches.
+
+    They are taken from ``parsed``, the :func:`parsed_files`, if it is given.
+    """
+    if parsed is not None:
+        muts = parsed.where(F.col("kind").isNotNull()).select("*", F.inline("landings")).drop("landings", "feed", "text", "error")
+        return object_order(muts, cfg)
     return materialize(object_order(all_mutations(t, cfg), cfg))

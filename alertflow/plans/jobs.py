@@ -46,6 +46,7 @@ def make_job(
     between_sinks=None,
     state: DataFrame | None = None,
     kind: type[AlertJob] = AlertJob,
+    parsed: DataFrame | None = None,
 ) -> AlertJob:
     """A job over the tables of ``base_dir`` that writes under ``root``; it starts from ``state``, or the stored one."""
     t = tables(spark, base_dir)
@@ -55,7 +56,8 @@ def make_job(
         error_table=error_table,
         errors_root=None if error_table else f"{root}/errors",
     )
-    return kind(spark, t.objects, t.lines, t.state if state is None else state, outs, cfg, between_sinks=between_sinks)
+    start = t.state if state is None else state
+    return kind(spark, t.objects, t.lines, start, outs, cfg, between_sinks=between_sinks, parsed=parsed)
 
 
 # ---- streaming and bounded runs -----------------------------------------------------------
@@ -76,10 +78,15 @@ def notification_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return as_instants(spark.read.parquet(f"{root}/out"))
 
 
-def alert_stream_job(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Follow the notices as a stream to completion; return the final current-state table."""
+def alert_stream_job(
+    spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG, parsed: DataFrame | None = None
+) -> DataFrame:
+    """Follow the notices as a stream to completion; return the final current-state table.
+
+    With ``parsed``, the ``common.parsed_files``, the job doesn't parse the files again.
+    """
     root = run_folder(spark, "stream")
-    job = make_job(spark, base_dir, root, cfg, new_error_table(spark, root))
+    job = make_job(spark, base_dir, root, cfg, new_error_table(spark, root), parsed=parsed)
     job.run_stream(notice_glob(base_dir), f"{root}/checkpoint")
     return job.state.current()
 

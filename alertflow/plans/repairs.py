@@ -14,7 +14,7 @@ from alertflow.operators.contracts import ARRIVAL_CONTRACT, CONTRACTS, contract_
 from alertflow.operators.documents import mutations
 from alertflow.operators.messages import alert_messages
 from alertflow.operators.validation import keyless_mutations, quarantine_records, validate
-from alertflow.plans.common import all_mutations, new_error_table, object_order, run_folder, tables, validated_lines
+from alertflow.plans.common import all_mutations, new_error_table, object_order, parsed_files, run_folder, tables, validated_lines
 from alertflow.plans.jobs import alert_stream_job, make_job, notice_glob
 from alertflow.plans.state import alert_current_state
 from alertflow.schemas import ERROR_COLUMNS, KEY, STATE_VALUE_COLUMNS
@@ -55,8 +55,10 @@ def serving_table_repair(spark: SparkSession, base_dir: str, cfg: JobConfig = DE
     """What the continuous job's table has wrong compared with all landed files; merged into the serving table."""
     root = run_folder(spark, "repair")
     served = outputs.serving_table(spark, root, cfg)
-    served.create(alert_stream_job(spark, base_dir, cfg))
-    wrong = corrections(alert_current_state(spark, base_dir, cfg), served.read())
+    # Both the job and the rebuilt state need the files' mutations, unless the state is made from stored documents.
+    parsed = None if cfg.document_table else parsed_files(tables(spark, base_dir), cfg)
+    served.create(alert_stream_job(spark, base_dir, cfg, parsed))
+    wrong = corrections(alert_current_state(spark, base_dir, cfg, parsed), served.read())
     wrong.write.parquet(f"{root}/corrections")
     wrong = spark.read.parquet(f"{root}/corrections")
     served.merge(0, wrong.withColumn("updatedtimestamp", F.current_timestamp()))

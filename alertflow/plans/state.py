@@ -20,10 +20,12 @@ from alertflow.schemas import KEY, MUTATION_COLUMNS, STATE_COLUMNS, STATE_VALUE_
 from alertflow.session import materialize
 
 
-def alert_current_state(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One current row per entity after applying every routed line to the stored state."""
+def alert_current_state(
+    spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG, parsed: DataFrame | None = None
+) -> DataFrame:
+    """One current row per entity after applying every routed line to the stored state; ``parsed`` has the lines' mutations, if known."""
     t = tables(spark, base_dir)
-    return fold.current_state(t.state, keyed_mutations(t, cfg))
+    return fold.current_state(t.state, keyed_mutations(t, cfg, parsed))
 
 
 def _only(kind: str):

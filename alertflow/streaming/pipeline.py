@@ -75,6 +75,9 @@ class AlertJob:
     # Read line content from the objects themselves (paths of the batch only)
     # instead of from the ``lines`` table.
     read_store: bool = False
+    # Mutations and rejected lines of all feed files (see ``plans.common.parsed_files``), if they
+    # were parsed before; notified files are then looked up here.
+    parsed: DataFrame | None = None
     # Fields of each kind's messages, and where messages go: called with a batch's messages
     # (``value``, UTF-8 bytes) and its id.  Without it they are written as files.
     message_fields: dict[str, list[str]] = field(default_factory=lambda: ALL_FIELDS)
@@ -119,9 +122,13 @@ class AlertJob:
 
         A file is parsed once, however often it was notified, and its lines aren't moved: only what they gave meets the notices.
         """
-        lines = S.spread(self._lines_of(named.select("object_uri").distinct()), self.cfg)
-        lines = lines.withColumn("feed", S.route(F.col("object_uri"), self.cfg))
-        return mutations_and_rejects(validate(lines), self.cfg).join(for_every_task(named, n), "object_uri")
+        feed = S.route(F.col("object_uri"), self.cfg)
+        if self.parsed is not None:
+            results = self.parsed.where(F.col("feed") == feed).drop("landings")
+        else:
+            lines = S.spread(self._lines_of(named.select("object_uri").distinct()), self.cfg)
+            results = mutations_and_rejects(validate(lines.withColumn("feed", feed)), self.cfg)
+        return results.join(for_every_task(named, n), "object_uri")
 
     def _process_files(self, files: DataFrame, errors: list[DataFrame], batch_id: int) -> None:
         """Process listed feed files (``object_uri``), each once and in landing order."""

@@ -6,10 +6,13 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from alertflow.operators.contracts import contract_from_schema
 from alertflow.operators.validation import validate
-from alertflow.plans import investigations, jobs, repairs
+from alertflow.plans import common, investigations, jobs, repairs, state
+from alertflow.sources.tables import FEED_TABLES
+from alertflow.streaming import pipeline
 from tests import brute_force as bf
 from tests.test_jobs import model_stream_state, model_visits
 
@@ -131,6 +134,48 @@ def test_serving_table_repair(spark, sf001, model):
     assert {r[KEY]: ({c: r[c] for c in bf.STATE_VALUES}, r.change, r.changed_columns) for r in got} == want
 
 
+def test_repair_parses_the_files_once(spark, sf0001, monkeypatch):
+    parses = []
+
+    def counted(lines, *contracts):
+        parses.append(lines)
+        return validate(lines, *contracts)
+
+    for module in (common, pipeline):
+        monkeypatch.setattr(module, "validate", counted)
+    repairs.serving_table_repair(spark, sf0001)
+    assert len(parses) == 1
+
+
+def test_files_parsed_before_give_the_same_results(spark, sf0001, tmp_path):
+    tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in FEED_TABLES}
+    objects, lines = tables["landed_objects"], tables["landed_lines"]
+    notified = common.tables(spark, sf0001).notices.select(F.get_json_object("data", "$.name").alias("name"))
+    arrivals = objects.join(notified, "name", "left_semi").where(F.col("name").contains("CM_UPDATES_EVENTS-EVENT"))
+    other, unnamed, again = (uri for (uri,) in arrivals.select("object_uri").orderBy("object_uri").take(3))
+    uri = F.col("object_uri")
+    # Made up for the test: a name that routes elsewhere than its path, one that is missing, a file listed twice, and repeated lines.
+    name = F.when(uri == other, "CM_UPDATES_EVENTS-STATUS").when(uri != unnamed, F.col("name"))
+    later = objects.where(uri == again).withColumn("created_at", F.col("created_at") + F.expr("INTERVAL 9 DAYS"))
+    tables["landed_objects"] = objects.withColumn("name", name).unionByName(later)
+    tables["landed_lines"] = lines.unionByName(lines.where(uri.isin(other, again)))
+    for table, rows in tables.items():
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+
+    parsed = common.parsed_files(common.tables(spark, str(tmp_path)))
+    columns = [c for c in common.tables(spark, str(tmp_path)).state.columns if c != "updatedtimestamp"]
+    results = []
+    for known in (None, parsed):
+        job = jobs.make_job(spark, str(tmp_path), common.run_folder(spark, "parsed"), parsed=known)
+        job.run_bounded(common.tables(spark, str(tmp_path)).notices)
+        current = state.alert_current_state(spark, str(tmp_path), parsed=known)
+        muts = common.keyed_mutations(common.tables(spark, str(tmp_path)), parsed=known).select("object_uri", "line_no", "kind", "chunk")
+        written = spark.read.text(job.outputs.messages_root), spark.read.parquet(job.outputs.errors_root)
+        results.append([Counter(map(str, df.collect())) for df in (job.state.current().select(columns), current.select(columns), muts, *written)])
+    assert all(results[0])
+    assert results[0] == results[1]
+
+
 def test_replay_of_quarantined_arrivals(spark, sf001, model):
     feed_of = {o["object_uri"]: (bf.route(o["name"]), o["created_at"]) for o in model["objects"]}
     replayed = []
