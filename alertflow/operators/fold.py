landing_order_job: read each kept table once when keys are folded again

Symptom: To put late files in their place, a batch read the state, the initial rows and the stored mutations again and again, in nested joins with the same keys.
Evidence: For 70,301 feed lines the plans had 67 table scans, 43 exchanges and 30 sorts; the largest task took 392 MB, and 26.9 MB were shuffled. With the same number of lines dealt over 211 partitions, 339,077 rows were read.
Fix: The fold takes the rows that keys start from, and the keys, as arguments, so the state is no longer split twice. Where a table's newest rows are is looked up once a batch and kept for the write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2179 -> 2047 s, shuffle 3.50 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 14.30 -> 5.88 GB, longest task 64 -> 82 s, peak JVM execution memory of a task 1890 -> 862 MB; at 6 GB of input CPU 8764 -> 8182 s, shuffle 21.86 -> 19.82 GB, spill 3.06 -> 1.11 GB, read 85.42 -> 36.07 GB, longest task 109 -> 119 s, peak JVM execution memory of a task 3946 -> 2657 MB; with hot keys, at 1 GB of input CPU 3284 -> 1955 s, shuffle 3.50 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 14.34 -> 5.88 GB, longest task 114 -> 72 s, peak JVM execution memory of a task 1890 -> 862 MB.

@@ -195,12 +195,23 @@ def states_by_batch(state: DataFrame, muts: DataFrame, write_time: Column | None
     return rows.select(*STATE_COLUMNS, "batch_id", "stale", (~known).alias("inserted"), changed.alias("updated"))
 
 
-def current_state(state: DataFrame, muts: DataFrame, write_time: Column | None = None) -> DataFrame:
-    """The state table after applying ordered mutations: one row per key."""
-    keys = muts.select(KEY).distinct()
+def current_state(
+    state: DataFrame,
+    muts: DataFrame,
+    write_time: Column | None = None,
+    start: DataFrame | None = None,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """The state table after applying ordered mutations: one row per key.
+
+    They are applied to their keys' rows in ``state``, or in ``start`` if it is given, which then replace those in ``state``.
+    ``keys`` are the mutations' distinct keys, if they are known.
+    """
+    keys = muts.select(KEY).distinct() if keys is None else keys
     untouched = state.join(keys, KEY, "left_anti").select(*STATE_COLUMNS)
     # A key's rows come together once, and stay where they are for the group-by.
-    rows = _fold_input(state.join(keys, KEY, "left_semi"), thinned(muts), write_time)
+    touched = (state if start is None else start).join(keys, KEY, "left_semi")
+    rows = _fold_input(touched, thinned(muts), write_time)
     rows = _with_clocks(rows, [KEY], ["chunk", "pos"])
     judged = rows.withColumn("accepted", _accepted(F.col("local_prior"))).withColumn("is_first", F.col("rn") == 1)
     folded = judged.groupBy(KEY).agg(*_latest(F.col("rn"))).select(KEY, *_ungrouped())

@@ -186,8 +186,8 @@ class AlertJob:
 
     def _fold(self, keyed: DataFrame, batch_id: int) -> None:
         """Apply a batch's ordered mutations to the state before it."""
-        rows, buckets = self.state.buckets_before(batch_id, keyed)
-        self.state.commit(batch_id, fold.current_state(rows, keyed), buckets)
+        rows, buckets, slots = self.state.buckets_before(batch_id, keyed)
+        self.state.commit(batch_id, fold.current_state(rows, keyed), buckets, slots)
 
     def _write_errors(self, errors: DataFrame, batch_id: int) -> None:
         if self.outputs.error_table:
@@ -247,14 +247,14 @@ class LandingOrderJob(AlertJob):
         new = fold.lasting(keyed).select(*self.LOGGED)
         log = self._kept("mutations", new.schema, self.spark.createDataFrame([], new.schema))
         initial = self._kept("initial", STATE_SCHEMA, self.initial_state)
-        rows, buckets = self.state.buckets_before(batch_id, keyed)
+        rows, buckets, slots = self.state.buckets_before(batch_id, keyed)
+        logged = log.newest(batch_id, buckets)
         if buckets:
-            log.write(batch_id, log.read(batch_id, buckets).unionByName(new), buckets)
+            logged = log.write(batch_id, log.live(*logged).unionByName(new), buckets, logged)
         keys = keyed.select(KEY).distinct()
-        seeds = initial.read(buckets=buckets).join(keys, KEY, "left_semi")
-        others = rows.join(keys, KEY, "left_anti")
-        again = log.read(batch_id + 1, buckets).join(keys, KEY, "left_semi")
-        self.state.commit(batch_id, fold.current_state(others.unionByName(seeds), again), buckets)
+        again = log.live(*logged).join(keys, KEY, "left_semi")
+        state = fold.current_state(rows, again, start=initial.read(buckets=buckets), keys=keys)
+        self.state.commit(batch_id, state, buckets, slots)
 
 
 class ReportingJob(AlertJob):
