missed_file_sweep: sweep in the job's own state table and fill shared results once

Symptom: After the stream, the sweep copied the whole state into a second table. Within a batch, two outputs that start together could each parse the same lines.
Evidence: Event log for 70,301 feed lines on one machine: 242,072 rows read, 34 queries with 76 stages, 12.5 MB shuffled, 5.2 MB written, 45 CPU seconds.
Fix: The sweep goes on in the table that the stream wrote. A batch's parsed results are stored by one job before errors, messages and state are made from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2559 -> 2413 s, shuffle 1.77 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 10.28 -> 6.40 GB, longest task 93 -> 120 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 8763 -> 7728 s, shuffle 10.60 -> 9.84 GB, spill 0.21 -> 0.14 GB, read 58.83 -> 38.33 GB, longest task 125 -> 168 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2452 -> 1803 s, shuffle 1.77 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 6.40 GB, longest task 91 -> 78 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -26,12 +26,10 @@ from alertflow.sources.files import route
 def missed_file_sweep(spark: SparkSession, base_dir: str, cfg: JobConfig = DEFAULT_CONFIG) -> DataFrame:
     """The state after the continuous job and then every feed file that landed but was never notified."""
     root = run_folder(spark, "sweep")
-    errors = new_error_table(spark, root)
-    job = make_job(spark, base_dir, f"{root}/stream", cfg, errors)
+    job = make_job(spark, base_dir, root, cfg, new_error_table(spark, root))
     job.run_stream(notice_glob(base_dir), f"{root}/checkpoint")
-    sweeper = make_job(spark, base_dir, f"{root}/swept", cfg, errors, state=job.state.current())
-    sweeper.sweep(tables(spark, base_dir).notices)
-    return sweeper.state.current()
+    job.sweep(tables(spark, base_dir).notices)  # takes the id of the stream's next batch, so the stream can't go on from here
+    return job.state.current()
 
 
 def corrections(right: DataFrame, served: DataFrame) -> DataFrame:

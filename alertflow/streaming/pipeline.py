@@ -165,6 +165,7 @@ class AlertJob:
         # Read by the error, message and state sinks, and twice inside the fold.
         results = results.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            results.count()  # else the first sinks to read them, which run side by side, would each parse the lines
             self._emit_results(results, errors, batch_id, order)
         finally:
             results.unpersist()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from alertflow.operators.contracts import contract_from_schema
 from alertflow.operators.validation import validate
 from alertflow.plans import common, investigations, jobs, repairs, state
+from alertflow.sinks.keyed_table import KeyedTable
 from alertflow.sources.tables import FEED_TABLES
 from alertflow.streaming import pipeline
 from tests import brute_force as bf
@@ -123,6 +124,26 @@ def test_missed_files_are_swept_once(spark, sf001, model):
     assert spark.read.text(f"{job.outputs.messages_root}/batch_id=1").count() == 0
 
 
+def test_sweep_goes_on_in_one_state_table_and_parses_each_line_once(spark, sf0001, monkeypatch):
+    made, create = [], KeyedTable.create
+    filled, emit_results = [], pipeline.AlertJob._emit_results
+
+    def counted(table, rows):
+        made.append(table.path)
+        create(table, rows)
+
+    def seen(job, results, *args):
+        stored = results._jdf.queryExecution().withCachedData().cacheBuilder()
+        filled.append(stored.isCachedColumnBuffersLoaded())
+        emit_results(job, results, *args)
+
+    monkeypatch.setattr(KeyedTable, "create", counted)
+    monkeypatch.setattr(pipeline.AlertJob, "_emit_results", seen)
+    repairs.missed_file_sweep(spark, sf0001)
+    assert len(made) == 1
+    assert filled == [True, True]  # before errors, messages and state are made from them
+
+
 def test_serving_table_repair(spark, sf001, model):
     served = model_stream_state(sf001)
     want = {}
